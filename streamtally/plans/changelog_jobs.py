@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators.changelog import merge_counts, replayed_batches, snapshot
+from streamtally.plans.sql_fragments import SNAPSHOT_CTES, TOPIC_COUNTS_CTES
 from streamtally.plans.topic_jobs import topic_word_counts
 from streamtally.sources.tables import read_table
 
@@ -33,3 +34,39 @@ def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
     """The published snapshot plus the topic's word counts (batch form)."""
     state = snapshot(count_updates(spark, tables_dir)).select("word", "count")
     return merge_counts(state, topic_word_counts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+IDEMPOTENT_UPSERT_SQL = f"""
+WITH {SNAPSHOT_CTES}
+SELECT word, count, batch_id FROM snapshot"""
+
+SNAPSHOT_AS_OF_BATCH_SQL = f"""
+WITH {SNAPSHOT_CTES.replace('FROM count_updates', 'FROM (SELECT * FROM count_updates WHERE batch_id <= 1000)')}
+SELECT word, count, batch_id FROM snapshot"""
+
+REPLAYED_BATCHES_REPORT_SQL = """
+WITH pairs AS (SELECT DISTINCT batch_id, attempt, word, count FROM count_updates),
+bounds AS (
+  SELECT batch_id, count(DISTINCT attempt) AS attempts, min(attempt) AS lo, max(attempt) AS hi
+  FROM pairs GROUP BY batch_id HAVING count(DISTINCT attempt) > 1),
+firsts AS (SELECT p.batch_id, p.word, p.count FROM pairs p JOIN bounds b
+           ON p.batch_id = b.batch_id AND p.attempt = b.lo),
+lasts AS (SELECT p.batch_id, p.word, p.count FROM pairs p JOIN bounds b
+          ON p.batch_id = b.batch_id AND p.attempt = b.hi)
+SELECT b.batch_id, b.attempts::INTEGER AS attempts,
+       (SELECT count(*) FROM firsts f WHERE f.batch_id = b.batch_id) AS first_rows,
+       (SELECT count(*) FROM lasts l WHERE l.batch_id = b.batch_id) AS last_rows,
+       EXISTS (SELECT word, count FROM firsts f WHERE f.batch_id = b.batch_id
+               EXCEPT SELECT word, count FROM lasts l WHERE l.batch_id = b.batch_id)
+       OR EXISTS (SELECT word, count FROM lasts l WHERE l.batch_id = b.batch_id
+               EXCEPT SELECT word, count FROM firsts f WHERE f.batch_id = b.batch_id) AS changed
+FROM bounds b"""
+
+MERGE_COUNTS_INTO_SNAPSHOT_SQL = f"""
+WITH {SNAPSHOT_CTES},
+{TOPIC_COUNTS_CTES}
+SELECT coalesce(s.word, c.word) AS word,
+       (coalesce(s.count, 0) + coalesce(c.count, 0))::BIGINT AS count
+FROM snapshot s FULL OUTER JOIN topic_counts c ON s.word IS NOT DISTINCT FROM c.word"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.hashing import string_hash_key
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.sampling import sample_with_replacement as draw_rows
+from streamtally.plans.sql_fragments import java_hash_sql
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
 from streamtally.sources.topic import read_written_topic, write_topic_folder
@@ -68,3 +69,32 @@ def topic_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_topic_folder(rows, folder)
     back = read_written_topic(spark, folder, PHRASE_TOPIC)
     return back.select(decode_utf8("key").alias("key"), decode_utf8("value").alias("str"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+def _draws_sql(n: int, seed: int) -> str:
+    """Draw i picks the phrase of rank (first 60 bits of md5('seed:i')) mod size."""
+    return f"""
+WITH ranked AS (
+  SELECT phrase_id, phrase, row_number() OVER (ORDER BY phrase_id) - 1 AS idx FROM phrase_pool),
+draws AS (
+  SELECT range AS draw,
+         ('0x' || substr(md5(concat('{seed}', ':', range)), 1, 15))::BIGINT
+           % (SELECT count(*) FROM phrase_pool) AS idx
+  FROM range({n}))"""
+
+
+SAMPLE_WITH_REPLACEMENT_SQL = _draws_sql(5000, 42) + """
+SELECT d.draw, r.phrase_id, r.phrase FROM draws d JOIN ranked r USING (idx)"""
+
+PUBLISH_PHRASES_SQL = _draws_sql(10000, 42) + """
+SELECT d.draw, '1' AS key, r.phrase AS value, 'phrases.out' AS topic
+FROM draws d JOIN ranked r USING (idx)"""
+
+PUBLISH_HASHED_PHRASES_SQL = f"""
+SELECT phrase_id, ({java_hash_sql('phrase')})::VARCHAR AS key, phrase AS value,
+       'phrases.out' AS topic
+FROM phrase_pool"""
+
+TOPIC_ROUND_TRIP_SQL = "SELECT phrase_id::VARCHAR AS key, phrase AS str FROM phrase_pool"

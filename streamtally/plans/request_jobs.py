@@ -14,6 +14,12 @@ from streamtally.operators import requests as req
 from streamtally.operators.changelog import snapshot
 from streamtally.operators.rows import project as project_columns
 from streamtally.operators.sketches import count_min_sketch, sketch_lookup
+from streamtally.plans.sql_fragments import (
+    COUNT_REQUEST_WORDS_CTE,
+    SNAPSHOT_CTES,
+    TOPIC_COUNTS_CTES,
+    split_sql,
+)
 from streamtally.plans.topic_jobs import TEXT_TOPIC, topic_records, topic_word_counts
 from streamtally.sources.tables import read_table
 
@@ -70,3 +76,41 @@ def sketch_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     asked = req.request_words(word_requests(spark, tables_dir, COUNT_WORDS))
     answered = sketch_lookup(asked, sketch, keys=["request_id", "pos"])
     return answered.select("request_id", "pos", "word", "estimate")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+PROJECT_SQL = "SELECT args, request_id, function FROM word_requests"
+
+SPLIT_REQUESTS_SQL = f"""
+SELECT request_id, (generate_subscripts(w, 1) - 1)::INTEGER AS pos, unnest(w) AS word
+FROM (SELECT request_id, {split_sql('args')} AS w FROM word_requests
+      WHERE function = 'split-words')"""
+
+COLLECT_RESPONSES_SQL = f"""
+SELECT request_id,
+       coalesce(to_json(list_transform({split_sql('args')}, lambda w: [w]))::VARCHAR, '[]') AS response
+FROM word_requests WHERE function = 'split-words'"""
+
+WORD_COUNT_LOOKUP_SQL = f"""
+WITH {SNAPSHOT_CTES},
+{COUNT_REQUEST_WORDS_CTE}
+SELECT r.request_id, r.pos, r.word, s.count
+FROM request_words r LEFT JOIN snapshot s ON r.word = s.word"""
+
+TOPIC_WORD_COUNT_RESPONSES_SQL = f"""
+WITH {TOPIC_COUNTS_CTES},
+{COUNT_REQUEST_WORDS_CTE},
+answers AS (
+  SELECT r.request_id, to_json(list(json_array(r.word, c.count) ORDER BY r.pos))::VARCHAR AS response
+  FROM request_words r LEFT JOIN topic_counts c ON r.word = c.word
+  GROUP BY r.request_id)
+SELECT q.request_id, coalesce(a.response, '[]') AS response
+FROM word_requests q LEFT JOIN answers a USING (request_id)
+WHERE q.function = 'count-words'"""
+
+TOPIC_WORD_COUNT_LOOKUP_SQL = f"""
+WITH {TOPIC_COUNTS_CTES},
+{COUNT_REQUEST_WORDS_CTE}
+SELECT r.request_id, r.pos, r.word, c.count
+FROM request_words r LEFT JOIN topic_counts c ON r.word = c.word"""

@@ -9,6 +9,7 @@ from streamtally.functions.hashing import string_hash_key
 from streamtally.operators.rows import drop_null
 from streamtally.operators.timeline import running_count_changelog as changelog_of
 from streamtally.operators.words import count_words, explode_words
+from streamtally.plans.sql_fragments import java_hash_sql, split_sql
 from streamtally.sources.tables import read_table
 from streamtally.sources.topic import to_topic_rows
 
@@ -73,3 +74,42 @@ def kafka_write_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_topic_rows(sentence_lines(spark, tables_dir), "source_file", "sentence",
                          LINES_TOPIC)
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+SENTENCE_WORDS_CTE = f"""line_words AS (
+  SELECT line_id, landed_at, (generate_subscripts(w, 1) - 1)::INTEGER AS pos, unnest(w) AS word
+  FROM (SELECT line_id, landed_at, {split_sql('sentence')} AS w FROM sentence_lines))"""
+
+SPLIT_WORDS_SQL = f"""
+WITH {SENTENCE_WORDS_CTE}
+SELECT line_id, pos, word FROM line_words"""
+
+SENTENCE_WORD_COUNT_SQL = f"""
+WITH {SENTENCE_WORDS_CTE}
+SELECT word, count(*) AS count FROM line_words GROUP BY word"""
+
+DROP_NULL_INPUT_SQL = """
+SELECT line_id, sentence FROM sentence_lines WHERE sentence IS NOT NULL"""
+
+CONTENT_HASH_KEY_SQL = f"""
+SELECT line_id, ({java_hash_sql('sentence')})::VARCHAR AS key FROM sentence_lines"""
+
+SENTENCE_LINES_LAND_SQL = """
+SELECT line_id, source_file, line_no, sentence, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no
+                               ORDER BY landed_at, line_id) AS rn
+  FROM sentence_lines) WHERE rn = 1"""
+
+RUNNING_COUNT_CHANGELOG_SQL = f"""
+WITH {SENTENCE_WORDS_CTE},
+per_hour AS (
+  SELECT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+         word, count(*) AS n
+  FROM line_words GROUP BY ALL)
+SELECT hour, word, sum(n) OVER (PARTITION BY word ORDER BY hour)::BIGINT AS count
+FROM per_hour"""
+
+KAFKA_WRITE_RECORDS_SQL = """
+SELECT source_file AS key, sentence AS value, 'lines.raw' AS topic FROM sentence_lines"""

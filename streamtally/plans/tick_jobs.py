@@ -11,6 +11,7 @@ from streamtally.operators.rows import rebalance as spread
 from streamtally.operators.rows import suffix_words, union_all as union_frames
 from streamtally.operators.words import count_keys, explode_words
 from streamtally.plans.request_jobs import published_counts
+from streamtally.plans.sql_fragments import SNAPSHOT_CTES, split_sql
 from streamtally.sources.tables import read_table
 
 # Parallel suffix workers of the branching dataflow.
@@ -57,3 +58,27 @@ def state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = word_ticks(spark, tables_dir).select("tick_id", "word")
     state = published_counts(spark, tables_dir).select("word", "count")
     return lookup(ticks, state, key="word", value="count", null_keys_match=True)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+GROUP_COUNT_SQL = "SELECT spout, word, count(*) AS count FROM word_ticks GROUP BY spout, word"
+
+APPEND_SUFFIX_SQL = "SELECT tick_id, word || '!!!' AS word FROM word_ticks"
+
+BRANCHING_SUFFIX_SQL = """
+SELECT tick_id, word || '!!!' AS word FROM word_ticks
+UNION ALL
+SELECT tick_id, word || '!!!!!!' FROM word_ticks"""
+
+REBALANCE_SQL = "SELECT tick_id, word, spout, task, emitted_at FROM word_ticks"
+
+UNION_ALL_SQL = f"""
+SELECT 'ticks' AS source, word FROM word_ticks
+UNION ALL
+SELECT 'lines', unnest({split_sql('sentence')}) FROM sentence_lines"""
+
+STATE_LOOKUP_SQL = f"""
+WITH {SNAPSHOT_CTES}
+SELECT t.tick_id, t.word, s.count
+FROM word_ticks t LEFT JOIN snapshot s ON t.word IS NOT DISTINCT FROM s.word"""

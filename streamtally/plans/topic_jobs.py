@@ -14,6 +14,7 @@ from streamtally.operators import records as rec
 from streamtally.operators.sketches import approx_distinct_words as approx_distinct
 from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.words import count_words
+from streamtally.plans.sql_fragments import TOPIC_COUNTS_CTES, utf8_text_sql
 from streamtally.sources.tables import table_path
 from streamtally.sources.topic import read_topic_folder
 
@@ -61,7 +62,8 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     partition; no full sort of the word counts happens.
     """
     counts = topic_word_counts(spark, tables_dir)
-    ordered = [F.col("count").desc(), F.col("word").cast("binary").asc()]
+    # Spark orders strings by their UTF-8 bytes.
+    ordered = [F.col("count").desc(), F.col("word").asc()]
     top = counts.orderBy(*ordered).limit(k)
     # At most k rows remain, so numbering them in one partition is cheap.
     rank = F.row_number().over(Window.orderBy(*ordered)).cast("int")
@@ -72,3 +74,51 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per topic (HyperLogLog sketches)."""
     words = rec.topic_words(topic_records(spark, tables_dir), None, keep=("topic",))
     return approx_distinct(words, "topic", "word")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+TOPIC_WORD_COUNTS_SQL = f"""
+WITH {TOPIC_COUNTS_CTES}
+SELECT word, count FROM topic_counts"""
+
+RECORD_KEY_COUNTS_SQL = f"""
+WITH recs AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key
+  FROM topic_records GROUP BY topic, "partition", "offset"),
+per_key AS (
+  SELECT topic, {utf8_text_sql('key')} AS key, count(*) AS records FROM recs GROUP BY ALL)
+SELECT topic, key, records,
+       records / sum(records) OVER (PARTITION BY topic) AS share
+FROM per_key"""
+
+PARTITION_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS redelivered,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records GROUP BY topic, "partition\""""
+
+LATE_TOPIC_RECORDS_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", any_value("timestamp") AS ts
+  FROM topic_records GROUP BY topic, "partition", "offset"),
+scanned AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM recs)
+SELECT topic, "partition", "offset", ts AS "timestamp",
+       epoch_us(prior) - epoch_us(ts) AS lateness_us
+FROM scanned WHERE ts < prior"""
+
+HOURLY_WORD_COUNTS_SQL = f"""
+WITH {TOPIC_COUNTS_CTES}
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       word, count(*) AS count
+FROM topic_words GROUP BY ALL"""
+
+TOP_WORDS_SQL = f"""
+WITH {TOPIC_COUNTS_CTES}
+SELECT (row_number() OVER (ORDER BY count DESC, encode(word)))::INTEGER AS rank, word, count
+FROM topic_counts ORDER BY count DESC, encode(word) LIMIT 100"""

@@ -31,3 +31,21 @@ def fan_out_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten copies of each triple, each rendered as ``receive a,b,c,d``."""
     fanned = fan(number_triples(spark, tables_dir), COPIES, "d")
     return fanned.withColumn("line", trace_line("a", "b", "c", "d"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+def _trace_sql(*cols: str) -> str:
+    parts = " || ',' || ".join(f"coalesce({c}::VARCHAR, 'null')" for c in cols)
+    return f"'receive ' || {parts}"
+
+
+FAN_OUT_SQL = """
+SELECT triple_id, a, b, c, d::INTEGER AS d FROM number_triples, range(10) t(d)"""
+
+FORMAT_ROWS_SQL = f"""
+SELECT triple_id, a, b, c, {_trace_sql('a', 'b', 'c')} AS line FROM number_triples"""
+
+FAN_OUT_TRACE_SQL = f"""
+SELECT triple_id, a, b, c, d, {_trace_sql('a', 'b', 'c', 'd')} AS line
+FROM (SELECT triple_id, a, b, c, d::INTEGER AS d FROM number_triples, range(10) t(d))"""
