@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.operators.lookup import state_lookup as lookup
 from streamtally.operators.rows import branching_suffix as suffix_branches
 from streamtally.operators.rows import rebalance as spread
 from streamtally.operators.rows import suffix_words, union_all as union_frames
+from streamtally.operators.udf import flat_map_replace as replace_rows
 from streamtally.operators.words import count_keys, explode_words
 from streamtally.plans.request_jobs import published_counts
 from streamtally.plans.sql_fragments import SNAPSHOT_CTES, split_sql
@@ -82,3 +84,31 @@ STATE_LOOKUP_SQL = f"""
 WITH {SNAPSHOT_CTES}
 SELECT t.tick_id, t.word, s.count
 FROM word_ticks t LEFT JOIN snapshot s ON t.word IS NOT DISTINCT FROM s.word"""
+
+
+# ------------------------------------------------------- user-function jobs
+
+def _load_suffix() -> str:
+    """Setup step of the suffix function: runs once per worker."""
+    return "!!!"
+
+
+def _suffix_row(row: dict, suffix: str):
+    word = row["word"]
+    yield (row["tick_id"], row["spout"], None if word is None else word + suffix)
+
+
+FLAT_MAP_REPLACE_SCHEMA = T.StructType([
+    T.StructField("tick_id", T.LongType()),
+    T.StructField("spout", T.StringType()),
+    T.StructField("word", T.StringType()),
+])
+
+
+def flat_map_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(tick_id, spout, word + suffix) emitted by a user function with a setup step."""
+    ticks = word_ticks(spark, tables_dir).select("tick_id", "spout", "word")
+    return replace_rows(ticks, _suffix_row, FLAT_MAP_REPLACE_SCHEMA, setup=_load_suffix)
+
+
+FLAT_MAP_REPLACE_SQL = "SELECT tick_id, spout, word || '!!!' AS word FROM word_ticks"

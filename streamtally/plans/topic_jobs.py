@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import records as rec
 from streamtally.operators.sketches import approx_distinct_words as approx_distinct
+from streamtally.operators.sketches import heavy_hitters
 from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.words import count_words
 from streamtally.plans.sql_fragments import TOPIC_COUNTS_CTES, utf8_text_sql
@@ -70,6 +71,17 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return top.select(rank.alias("rank"), "word", "count")
 
 
+def heavy_hitter_words(spark: SparkSession, tables_dir: str, phi: float = 0.001,
+                       eps: float = 0.0002) -> DataFrame:
+    """Words of ``lines.raw`` making up at least ``phi`` of all its words.
+
+    Every word at or above the share is returned, none below ``phi - eps``,
+    and each count is within ``eps`` of all words below the true count.
+    """
+    words = rec.topic_words(topic_records(spark, tables_dir), TEXT_TOPIC)
+    return heavy_hitters(words, phi, eps)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per topic (HyperLogLog sketches)."""
     words = rec.topic_words(topic_records(spark, tables_dir), None, keep=("topic",))

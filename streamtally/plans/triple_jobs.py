@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from streamtally.functions.formatting import trace_line
+from streamtally.operators.udf import Combiner, combine_by_key
+from streamtally.operators.udf import flat_map_append as flat_map
 from streamtally.operators.rows import fan_out as fan
 from streamtally.sources.tables import read_table
 
@@ -49,3 +53,39 @@ SELECT triple_id, a, b, c, {_trace_sql('a', 'b', 'c')} AS line FROM number_tripl
 FAN_OUT_TRACE_SQL = f"""
 SELECT triple_id, a, b, c, d, {_trace_sql('a', 'b', 'c', 'd')} AS line
 FROM (SELECT triple_id, a, b, c, d::INTEGER AS d FROM number_triples, range(10) t(d))"""
+
+
+# ------------------------------------------------------- user-function jobs
+
+def _count_up_to(b):
+    """Emit 0, 1, ..., b-1 (nothing for b <= 0 or null)."""
+    return range(b) if b is not None and b > 0 else ()
+
+
+def flat_map_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each triple with d appended, for every d a user function emits from b."""
+    return flat_map(number_triples(spark, tables_dir), _count_up_to, ["b"],
+                    T.StructField("d", T.IntegerType()))
+
+
+# Sum of c as a 64-bit integer, with null c counted as 0.
+C_TOTAL = Combiner(
+    init=lambda row: int(row["c"]) if row["c"] is not None else 0,
+    combine=lambda x, y: x + y,
+    zero=lambda: 0,
+)
+
+
+def combiner_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(a, total): the sum of c per a, computed by a user combiner."""
+    result = T.StructType([T.StructField("total", T.LongType())])
+    return combine_by_key(number_triples(spark, tables_dir).select("a", "c"), ["a"],
+                          C_TOTAL, result)
+
+
+FLAT_MAP_APPEND_SQL = """
+SELECT triple_id, a, b, c, d::INTEGER AS d
+FROM number_triples, range(greatest(coalesce(b, 0), 0)) t(d)"""
+
+COMBINER_AGGREGATE_SQL = """
+SELECT a, sum(coalesce(c, 0))::BIGINT AS total FROM number_triples GROUP BY a"""
