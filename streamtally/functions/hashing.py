@@ -25,25 +25,18 @@ def string_hash_code(text: Column | str) -> Column:
     both give 2112. Null text gives null.
     """
     text = as_column(text)
-    # Four hex digits per UTF-16 code unit.
-    units_hex = F.hex(F.encode(text, "UTF-16BE"))
-    n_units = F.length(units_hex) / 4
-    units = F.transform(
-        F.sequence(F.lit(0), (n_units - 1).cast("int")),
-        lambda i: F.conv(F.substring(units_hex, i * 4 + 1, 4), 16, 10).cast("bigint"),
-    )
-    unsigned = F.aggregate(
+    # Four hex digits per UTF-16 code unit, cut in one linear regex pass
+    # (positional substrings would rescan the text for every unit).
+    units_hex = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("(....)"), 1)
+    units = F.transform(units_hex, lambda u: F.conv(u, 16, 10).cast("bigint"))
+    # Horner's rule modulo 2^32, then shifted into the signed range; null
+    # text gives null and the empty text an empty fold, 0.
+    return F.aggregate(
         units,
         F.lit(0).cast("bigint"),
         lambda h, u: F.pmod(h * 31 + u, F.lit(_TWO_32)),
-    )
-    signed = F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned)
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when(F.length(text) == 0, F.lit(0))
-        .otherwise(signed)
-        .cast("int")
-    )
+        lambda h: F.pmod(h + _TWO_31, F.lit(_TWO_32)) - _TWO_31,
+    ).cast("int")
 
 
 def string_hash_key(text: Column | str) -> Column:

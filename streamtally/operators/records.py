@@ -1,10 +1,10 @@
 """Operators over topic records: deduplication, decoding, audits.
 
 Redelivered copies of a record share (topic, partition, offset) and are
-identical, so every operator that must count a record once first keeps one
-row per record id. The deduplication is an aggregation with a map-side
-partial step: a record redelivered many times collapses to one row per input
-partition before the shuffle.
+identical in every column, so every operator that must count a record once
+first keeps one row per record id. The deduplication is an aggregation with
+a map-side partial step: a record redelivered many times collapses to one
+row per input partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +23,15 @@ LATE_SCAN_BUCKET_OFFSETS = 1 << 20
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per (topic, partition, offset), with ``columns`` kept."""
+    """One row per (topic, partition, offset), with ``columns`` kept.
+
+    Redelivered copies are identical in every column, so a distinct over the
+    kept columns leaves one row per record id. Unlike a first-value
+    aggregate, a distinct plans as a hash aggregate even with text and byte
+    columns, with a map-side partial step that collapses copies early.
+    """
     keep = list(dict.fromkeys([*RECORD_ID, *columns]))
-    return records.select(*keep).dropDuplicates(RECORD_ID)
+    return records.select(*keep).distinct()
 
 
 def topic_texts(records: DataFrame, topic: str | None = None,

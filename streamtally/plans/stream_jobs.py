@@ -38,6 +38,11 @@ from streamtally.streaming.running import (
 )
 
 
+# Landing files per micro-batch when sentence files are streamed into a
+# running job: bounds each batch's input while keeping per-batch overhead low.
+SENTENCE_FILES_PER_BATCH = 16
+
+
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``topic_records`` table of ``tables_dir`` read as a record stream."""
     return read_topic_folder_stream(spark, tables_dir, file_glob="topic_records.parquet")
@@ -198,7 +203,7 @@ def replay_table(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
 def sentence_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, count): running word count over sentence files as they land."""
     root = new_run_dir(spark, "sentence_word_count_stream")
-    stream = replayed_sentence_stream(spark, tables_dir, root)
+    stream = replayed_sentence_stream(spark, tables_dir, root, SENTENCE_FILES_PER_BATCH)
     table = RunningTable(f"{root}/counts")
     running_word_count(stream, "sentence", table)
     return word_count_state(spark, table)
@@ -212,7 +217,7 @@ def sentence_lines_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     a second time never replaces its first arrival.
     """
     root = new_run_dir(spark, "sentence_lines_land")
-    stream = replayed_sentence_stream(spark, tables_dir, root, files_per_batch=4)
+    stream = replayed_sentence_stream(spark, tables_dir, root, SENTENCE_FILES_PER_BATCH)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         write_batch(landed_lines(batch), f"{root}/landed", batch_id)
