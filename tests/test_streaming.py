@@ -36,6 +36,17 @@ def _stage(table: pa.Table, folder: str, chunks: int, start: int = 0) -> list[st
     return paths
 
 
+def _withhold_commit(checkpoint: str, batch: int | None = None) -> None:
+    """Delete a batch's commit record (and its local checksum file) so a restart replays it."""
+    commits = os.path.join(checkpoint, "commits")
+    if batch is None:
+        batch = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(batch), f".{batch}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
 def _topic_table(tables_dir: str) -> pa.Table:
     table = pq.read_table(os.path.join(tables_dir, "topic_records.parquet"))
     # Redeliver some records in a later file, as a consumer re-read would.
@@ -80,9 +91,7 @@ def test_topic_word_count_restart_and_replay(spark, odd, scratch):
     expected = _batch_counts(spark, inbox)
     assert _as_dict(word_count_state(spark, table)) == expected
     # Withhold the last batch's commit: the restart replays that batch.
-    commits = os.path.join(table.checkpoint, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(os.path.join(commits, str(last)))
+    _withhold_commit(table.checkpoint)
     run()
     assert _as_dict(word_count_state(spark, table)) == expected
 
@@ -123,7 +132,7 @@ def test_persist_batches_replay_replaces_batch(spark, scratch):
                             output_mode="append")
 
     run()
-    os.remove(os.path.join(checkpoint, "commits", "2"))
+    _withhold_commit(checkpoint, 2)
     run()
     got = sorted((r.tick_id, r.word) for r in committed_batches(spark, out).collect())
     want = sorted(zip(rows.column("tick_id").to_pylist(), rows.column("word").to_pylist()))
