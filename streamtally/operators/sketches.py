@@ -89,8 +89,12 @@ def heavy_hitters(words: DataFrame, phi: float, eps: float,
     eps*N below the true count. Uses ``ceil(1/eps)`` counters per partition.
     """
     capacity = math.ceil(1.0 / eps)
+    # The summaries (at most ``capacity`` rows per partition) are written once
+    # to the checkpoint folder, so the Python pass over the words runs once
+    # for the totals, the cut and the final filter.
     summaries = (words.select(F.col(word_col).alias("word"))
-                 .mapInPandas(_partition_summary(capacity), _MG_SCHEMA))
+                 .mapInPandas(_partition_summary(capacity), _MG_SCHEMA)
+                 .checkpoint(eager=True))
     merged = (summaries.where(~F.col("is_total"))
               .groupBy("word").agg(F.sum("count").alias("count")))
     # Two scalars: the number of words and the (capacity+1)-th largest merged
