@@ -34,11 +34,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
     """Per key (null keys included), the values of the row with the largest batch id.
 
     Within one batch a key has one value (identical copies aside), so the
-    winner is unique.
+    winner is unique and every value column can take its own ``max_by``.
+    With fixed-width values this plans as a hash aggregate with a map-side
+    partial step.
     """
-    winner = F.max_by(F.struct(*values, batch_col), F.col(batch_col)).alias("_w")
-    return (rows.groupBy(*keys).agg(winner)
-            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*values, batch_col]]))
+    picks = [F.max_by(F.col(v), F.col(batch_col)).alias(v) for v in values]
+    return (rows.groupBy(*keys).agg(*picks, F.max(batch_col).alias(batch_col))
+            .select(*keys, *values, batch_col))
 
 
 def snapshot(changelog: DataFrame, key: str = "word", value: str = "count",
