@@ -8,7 +8,9 @@ Function names match exactly (case-sensitive); other functions are ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamtally.functions.text import split_words as split_words_expr
 from streamtally.operators import records as rec
 from streamtally.operators import requests as req
 from streamtally.operators.changelog import snapshot
@@ -65,6 +67,27 @@ def topic_word_count_responses(spark: SparkSession, tables_dir: str) -> DataFram
                                topic_word_counts(spark, tables_dir))
 
 
+def request_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: count-words requests, words asked, words found in the state.
+
+    Shows how often lookups against the published word-count state find a
+    row; a null client is its own group and requests without words count as
+    requests with no words. ``hit_rate`` is null for clients that asked no words.
+    """
+    requests = word_requests(spark, tables_dir, COUNT_WORDS)
+    words = requests.select("request_id", "client",
+                            F.posexplode_outer(split_words_expr("args")).alias("pos", "word"))
+    state = published_counts(spark, tables_dir).select(F.col("word").alias("_w"),
+                                                       F.lit(True).alias("_hit"))
+    joined = words.join(state, words["word"] == state["_w"], "left")
+    per_client = joined.groupBy("client").agg(
+        F.countDistinct("request_id").alias("requests"),
+        F.count("pos").alias("words"),
+        F.count(F.when(F.col("_hit") & F.col("pos").isNotNull(), 1)).alias("hits"))
+    rate = F.when(F.col("words") > 0, F.col("hits") / F.col("words"))
+    return per_client.select("client", "requests", "words", "hits", rate.alias("hit_rate"))
+
+
 def sketch_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-words requests answered from a count-min sketch of the topic's words.
 
@@ -114,3 +137,18 @@ WITH {TOPIC_COUNTS_CTES},
 {COUNT_REQUEST_WORDS_CTE}
 SELECT r.request_id, r.pos, r.word, c.count
 FROM request_words r LEFT JOIN topic_counts c ON r.word = c.word"""
+
+REQUEST_HIT_RATE_SQL = f"""
+WITH {SNAPSHOT_CTES},
+asked AS (
+  SELECT request_id, client, unnest({split_sql('args')}) AS word
+  FROM word_requests WHERE function = 'count-words'),
+found AS (
+  SELECT a.client, count(*) AS words, count(s.word) AS hits
+  FROM asked a LEFT JOIN snapshot s ON a.word = s.word GROUP BY a.client),
+requests AS (
+  SELECT client, count(DISTINCT request_id) AS requests
+  FROM word_requests WHERE function = 'count-words' GROUP BY client)
+SELECT r.client, r.requests, coalesce(f.words, 0) AS words, coalesce(f.hits, 0) AS hits,
+       CASE WHEN coalesce(f.words, 0) > 0 THEN f.hits / f.words END AS hit_rate
+FROM requests r LEFT JOIN found f ON r.client IS NOT DISTINCT FROM f.client"""

@@ -11,7 +11,8 @@ from streamtally.operators.timeline import running_count_changelog as changelog_
 from streamtally.operators.words import count_words, explode_words
 from streamtally.plans.sql_fragments import java_hash_sql, split_sql
 from streamtally.sources.tables import read_table
-from streamtally.sources.topic import to_topic_rows
+from streamtally.session import new_run_dir
+from streamtally.sources.topic import to_topic_rows, write_topic_folder
 
 LINES_TOPIC = "lines.raw"
 
@@ -64,16 +65,29 @@ def sentence_lines_land(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changelog of a running word count fed with hourly batches of sentence lines."""
-    return changelog_of(sentence_lines(spark, tables_dir), "sentence", "landed_at",
-                        period="1 hour", period_col="hour")
+    """Changelog of a running word count fed with hourly batches of sentence lines.
+
+    The rows are written once, tagged with their hour (the batch), as a table
+    partitioned by hour; the job returns that table.
+    """
+    changes = changelog_of(sentence_lines(spark, tables_dir), "sentence", "landed_at",
+                           period="1 hour", period_col="hour")
+    folder = new_run_dir(spark, "running_count_changelog")
+    changes.write.partitionBy("hour").parquet(folder)
+    written = spark.read.parquet(folder)
+    return written.select("hour", "word", "count")
 
 
 def kafka_write_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentence lines as records for topic ``lines.raw``: key = file, value = sentence."""
-    return to_topic_rows(sentence_lines(spark, tables_dir), "source_file", "sentence",
-                         LINES_TOPIC)
+    """Sentence lines as records for topic ``lines.raw``: key = file, value = sentence.
 
+    The records are written to a record folder (Kafka's row layout, UTF-8
+    bytes); the job returns the rows handed over.
+    """
+    rows = to_topic_rows(sentence_lines(spark, tables_dir), "source_file", "sentence",
+                         LINES_TOPIC)
+    write_topic_folder(rows, new_run_dir(spark, "kafka_write_records"))
+    return rows
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

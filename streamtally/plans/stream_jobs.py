@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from streamtally.operators import requests as req
 from streamtally.operators.changelog import merge_counts, snapshot
+from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.udf import Combiner
 from streamtally.plans.request_jobs import COUNT_WORDS, word_requests
 from streamtally.plans.sentence_jobs import landed_lines
@@ -94,6 +95,18 @@ def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/snapshot")
 
 
+def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(window_start, word, count): words per UTC hour of each record's timestamp.
+
+    Runs as a stream over the topic with no watermark, so a late record is
+    still counted in its own hour; the published state holds every hour.
+    """
+    table = RunningTable(new_run_dir(spark, "hourly_word_counts"))
+    texts = ts.decoded_stream(topic_stream(spark, tables_dir), TEXT_TOPIC)
+    run_running_aggregate(hourly_counts(texts, "str", "timestamp"), table)
+    return published_state(spark, table, ["window_start", "word"], ["count"])
+
+
 # ---------------------------------------------------------- topic landing
 
 def kafka_read_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,22 @@ def group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_keys(word_ticks(spark, tables_dir), ["spout", "word"])
 
 
+def spout_task_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (spout, task): distinct ticks, deliveries, and the task's share of its spout.
+
+    Shows whether the emitting tasks of each source share the load and where
+    redeliveries come from (``deliveries`` above ``ticks``).
+    """
+    ticks = word_ticks(spark, tables_dir)
+    per_tick = ticks.groupBy("spout", "task", "tick_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_task = per_tick.groupBy("spout", "task").agg(
+        F.count(F.lit(1)).alias("ticks"), F.sum("_n").alias("deliveries"))
+    totals = per_task.groupBy("spout").agg(F.sum("ticks").alias("_spout_ticks"))
+    return (per_task.join(totals, "spout")
+            .select("spout", "task", "ticks", "deliveries",
+                    (F.col("ticks") / F.col("_spout_ticks")).alias("share")))
+
+
 def append_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(tick_id, word + "!!!") for every tick."""
     return suffix_words(word_ticks(spark, tables_dir).select("tick_id", "word"))
@@ -112,3 +128,10 @@ def flat_map_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FLAT_MAP_REPLACE_SQL = "SELECT tick_id, spout, word || '!!!' AS word FROM word_ticks"
+
+SPOUT_TASK_BALANCE_SQL = """
+WITH per_task AS (
+  SELECT spout, task, count(DISTINCT tick_id) AS ticks, count(*) AS deliveries
+  FROM word_ticks GROUP BY spout, task)
+SELECT spout, task, ticks, deliveries, ticks / sum(ticks) OVER (PARTITION BY spout) AS share
+FROM per_task"""

@@ -10,6 +10,7 @@ from streamtally.functions.formatting import trace_line
 from streamtally.operators.udf import Combiner, combine_by_key
 from streamtally.operators.udf import flat_map_append as flat_map
 from streamtally.operators.rows import fan_out as fan
+from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
 
 COPIES = 10
@@ -25,16 +26,24 @@ def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fan(number_triples(spark, tables_dir), COPIES, "d")
 
 
+def write_trace(rows: DataFrame, folder: str) -> None:
+    """Write the ``line`` column of ``rows`` to a text sink."""
+    rows.select("line").write.text(folder)
+
+
 def format_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each triple with its trace line ``receive a,b,c``."""
-    triples = number_triples(spark, tables_dir)
-    return triples.withColumn("line", trace_line("a", "b", "c"))
+    """Each triple with its trace line ``receive a,b,c``; the lines also go to a text sink."""
+    traced = number_triples(spark, tables_dir).withColumn("line", trace_line("a", "b", "c"))
+    write_trace(traced, new_run_dir(spark, "format_rows"))
+    return traced
 
 
 def fan_out_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten copies of each triple, each rendered as ``receive a,b,c,d``."""
+    """Ten copies of each triple, each rendered as ``receive a,b,c,d`` and written as text."""
     fanned = fan(number_triples(spark, tables_dir), COPIES, "d")
-    return fanned.withColumn("line", trace_line("a", "b", "c", "d"))
+    traced = fanned.withColumn("line", trace_line("a", "b", "c", "d"))
+    write_trace(traced, new_run_dir(spark, "fan_out_trace"))
+    return traced
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

@@ -53,8 +53,8 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id")
      .parquet(f"{folder}/{_DATA}"))
-    spark = rows.sparkSession
-    (spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.LongType())]))
+    # One row, built on the JVM side (no Python data to ship).
+    (rows.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
      .write.mode("append").parquet(f"{folder}/{_COMMITS}"))
 
 
