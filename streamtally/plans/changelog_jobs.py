@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.operators.changelog import merge_counts, replayed_batches, snapshot
 from streamtally.plans.sql_fragments import SNAPSHOT_CTES, TOPIC_COUNTS_CTES
 from streamtally.plans.topic_jobs import topic_word_counts
+from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
 
 
@@ -31,9 +32,18 @@ def replayed_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published snapshot plus the topic's word counts (batch form)."""
+    """The published snapshot plus the topic's word counts, written as a new snapshot.
+
+    Counting resumes from the state rebuilt from the changelog: each word's
+    count is its snapshot count plus its count in the topic's records. The
+    merged state is written to a fresh folder and read back; the same inputs
+    always give the same snapshot.
+    """
     state = snapshot(count_updates(spark, tables_dir)).select("word", "count")
-    return merge_counts(state, topic_word_counts(spark, tables_dir))
+    merged = merge_counts(state, topic_word_counts(spark, tables_dir))
+    folder = new_run_dir(spark, "merge_counts_into_snapshot")
+    merged.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

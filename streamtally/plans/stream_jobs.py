@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.operators import requests as req
-from streamtally.operators.changelog import merge_counts, snapshot
 from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.udf import Combiner
 from streamtally.plans.request_jobs import COUNT_WORDS, word_requests
@@ -24,7 +23,7 @@ from streamtally.plans.sql_fragments import TOPIC_TEXTS_CTE, utf8_text_sql
 from streamtally.plans.topic_jobs import TEXT_TOPIC, TOPIC_WORD_COUNTS_SQL
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table, read_table_stream
-from streamtally.sources.topic import read_topic_folder_stream
+from streamtally.sources.topic import TOPIC_RECORD_SCHEMA
 from streamtally.streaming import topic_streams as ts
 from streamtally.streaming.publish import BatchFolderSink, committed_batches, write_batch
 from streamtally.streaming.replay import replay_stream, spool_by_file
@@ -46,7 +45,7 @@ SENTENCE_FILES_PER_BATCH = 16
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``topic_records`` table of ``tables_dir`` read as a record stream."""
-    return read_topic_folder_stream(spark, tables_dir, file_glob="topic_records.parquet")
+    return read_table_stream(spark, tables_dir, "topic_records", schema=TOPIC_RECORD_SCHEMA)
 
 
 # ------------------------------------------------------------- topic counts
@@ -82,19 +81,6 @@ def topic_word_count_responses(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/responses")
 
 
-def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published snapshot plus the topic's running counts, written as a new snapshot.
-
-    The same inputs always give the same snapshot.
-    """
-    root = new_run_dir(spark, "merge_counts_into_snapshot")
-    table = run_topic_word_count(spark, tables_dir, f"{root}/counts")
-    state = snapshot(read_table(spark, tables_dir, "count_updates")).select("word", "count")
-    merged = merge_counts(state, word_count_state(spark, table))
-    merged.write.parquet(f"{root}/snapshot")
-    return spark.read.parquet(f"{root}/snapshot")
-
-
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(window_start, word, count): words per UTC hour of each record's timestamp.
 

@@ -1,8 +1,13 @@
-"""Stored tables: one Parquet dataset per table name inside a folder."""
+"""Stored tables: one Parquet dataset per table name inside a folder.
+
+A table is either a single Parquet file ``<name>.parquet`` or a folder of
+that name holding part files; both read the same way.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,15 +21,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      schema: T.StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream, with the schema of the stored table.
+    """Read table ``name`` as a stream, with ``schema`` or the stored table's schema.
 
-    The folder is scanned with a file filter, so only this table's files are
-    taken even when other tables share the folder.
+    A table stored as a folder is streamed as that folder. A table stored as
+    one file is streamed from ``tables_dir`` with a file filter, because a
+    file stream source reads folders, so only this table's file is taken.
     """
-    schema = read_table(spark, tables_dir, name).schema
-    reader = (spark.readStream.schema(schema).format("parquet")
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path)
+    files = stored.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema or stored.schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(tables_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir)
+    return reader.load(path)

@@ -25,13 +25,13 @@ def test_sentence_word_count(spark):
 
 
 def _topic_state(spark):
-    values = ["abc", "xyz", "hello world", "hello storm", "abc xyz", "big data"]
+    values = ["abc", "xyz", "hello world", "hello stream", "abc xyz", "big data"]
     return count_words(spark.createDataFrame([(v,) for v in values], "str string"), "str")
 
 
 def test_topic_value_counts(spark):
     assert _counts(_topic_state(spark)) == {
-        "abc": 2, "xyz": 2, "hello": 2, "world": 1, "storm": 1, "big": 1, "data": 1}
+        "abc": 2, "xyz": 2, "hello": 2, "world": 1, "stream": 1, "big": 1, "data": 1}
 
 
 def test_count_responses(spark):

@@ -72,7 +72,7 @@ def test_split_words_property(spark):
 
 HASH_CASES = [
     ("abc", 96354), ("xyz", 119193), ("hello world", 1794106052),
-    ("hello storm", 1790558235), ("abc xyz", -1208298277), ("big data", 676758218),
+    ("hello stream", -327192946), ("abc xyz", -1208298277), ("big data", 676758218),
     ("", 0), ("é", 233), ("😀", 1772899), ("Aa", 2112), ("BB", 2112),
     ("polygenelubricants", -2147483648),
 ]

@@ -175,3 +175,18 @@ def test_sentence_landing_keeps_first_arrival(spark, scratch):
     got = sorted((r.line_id, r.source_file, r.line_no) for r in landed_lines(lines).collect())
     assert got == [(1, "inbox/1/f1", 1), (2, "inbox/1/f1", 2), (3, "inbox/1/f2", 1),
                    (4, "inbox/2/f1", 1)]
+
+
+def test_hourly_counts_stream_equals_batch(spark, odd, scratch):
+    from streamtally.operators.timeline import hourly_word_counts
+    from streamtally.streaming.running import published_state, run_running_aggregate
+
+    inbox = os.path.join(scratch, "inbox")
+    _stage(_topic_table(odd), inbox, chunks=3)
+    batch = hourly_word_counts(rec.topic_texts(read_topic_folder(spark, inbox), "lines.raw"))
+    table = RunningTable(os.path.join(scratch, "hourly"))
+    texts = ts.decoded_stream(read_topic_folder_stream(spark, inbox, max_files_per_trigger=1),
+                              "lines.raw")
+    run_running_aggregate(hourly_word_counts(texts), table)
+    streamed = published_state(spark, table, ["window_start", "word"], ["count"])
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
