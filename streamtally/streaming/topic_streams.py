@@ -1,10 +1,16 @@
 """Streaming jobs over topic records: decode, land, quarantine, count words.
 
 Records are deduplicated in the stream on (topic, partition, offset) with
-state kept in the checkpoint, so a record redelivered in a later batch, or
+state kept in the checkpoint, so a record copied into a later batch, or
 re-read after a restart, is counted once. That state holds one small entry
-per record id; with the RocksDB state store it lives on local disk and in the
-checkpoint, not in executor memory.
+per record id and never expires; with the RocksDB state store it lives on
+local disk and in the checkpoint, not in executor memory.
+
+A live Kafka source never hands the same (partition, offset) to a query
+twice (each batch reads a new offset range, and a replayed batch re-reads the
+same range in place of the failed one), so jobs fed directly from Kafka pass
+``dedupe=False`` and keep no per-record state. The state is needed for
+landed record folders, which can hold copies.
 """
 
 from __future__ import annotations
@@ -20,19 +26,21 @@ from streamtally.streaming.running import RunningTable, running_word_count
 from streamtally.streaming.runner import run_until_caught_up
 
 
-def distinct_record_stream(records: DataFrame, topic: str | None = None) -> DataFrame:
+def distinct_record_stream(records: DataFrame, topic: str | None = None,
+                           dedupe: bool = True) -> DataFrame:
     """The record stream with each (topic, partition, offset) once."""
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return records.dropDuplicates(RECORD_ID)
+    return records.dropDuplicates(RECORD_ID) if dedupe else records
 
 
-def decoded_stream(records: DataFrame, topic: str | None = None) -> DataFrame:
+def decoded_stream(records: DataFrame, topic: str | None = None,
+                   dedupe: bool = True) -> DataFrame:
     """(partition, offset, str): distinct records with the value decoded.
 
     Invalid UTF-8 is repaired with U+FFFD; a null value gives null text.
     """
-    return (distinct_record_stream(records, topic)
+    return (distinct_record_stream(records, topic, dedupe)
             .select("topic", "partition", "offset", "timestamp",
                     decode_utf8("value").alias("str")))
 
@@ -93,6 +101,7 @@ def quarantined_records(spark: SparkSession, tables: LandingTables) -> DataFrame
     return committed_batches(spark, tables.quarantine).drop("batch_id")
 
 
-def run_topic_word_count(records: DataFrame, topic: str, table: RunningTable) -> None:
+def run_topic_word_count(records: DataFrame, topic: str, table: RunningTable,
+                         dedupe: bool = True) -> None:
     """Running word count of ``topic``'s distinct records, published per batch."""
-    running_word_count(decoded_stream(records, topic), "str", table)
+    running_word_count(decoded_stream(records, topic, dedupe), "str", table)

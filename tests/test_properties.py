@@ -14,7 +14,7 @@ from streamtally.operators.words import count_words
 # Text drawn from characters that exercise the rules: spaces, tabs, newlines,
 # no-break and zero-width spaces, accents, CJK and characters outside the BMP.
 ALPHABET = st.sampled_from(list("ab  \t\n") + [" ", "​", "é", "é", "貳", "😀"])
-TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=40)
+TEXTS = st.lists(st.lists(ALPHABET, max_size=12).map("".join), min_size=1, max_size=40)
 
 SETTINGS = settings(max_examples=15, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -190,3 +190,16 @@ def test_hourly_counts_stream_equals_batch(spark, odd, scratch):
     run_running_aggregate(hourly_word_counts(texts), table)
     streamed = published_state(spark, table, ["window_start", "word"], ["count"])
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_word_count_without_dedupe_state_on_copy_free_input(spark, odd, scratch):
+    # A copy-free folder stands in for a source that never repeats an offset.
+    inbox = os.path.join(scratch, "inbox")
+    table = pq.read_table(os.path.join(odd, "topic_records.parquet"))
+    distinct = spark.read.parquet(os.path.join(odd, "topic_records.parquet")).distinct()
+    _stage(pa.Table.from_pandas(distinct.toPandas(), schema=table.schema, preserve_index=False),
+           inbox, chunks=2)
+    run = RunningTable(os.path.join(scratch, "run"))
+    stream = read_topic_folder_stream(spark, inbox, max_files_per_trigger=1)
+    ts.run_topic_word_count(stream, "lines.raw", run, dedupe=False)
+    assert _as_dict(word_count_state(spark, run)) == _batch_counts(spark, inbox)
