@@ -32,10 +32,13 @@ def lookup_request_words(requests: DataFrame, state: DataFrame,
     """(request_id, pos, word, count): each requested word's state value.
 
     A word without a state row gets null, not 0. Words are never null here, so
-    the join is a plain equi-join; the empty word matches the empty key.
+    the join is a plain equi-join; the empty word matches the empty key. The
+    state is first cut to the requested words, so a large state is scanned
+    but never shuffled whole.
     """
     words = request_words(requests)
-    return (state_lookup(words, state, key=key, value=value, null_keys_match=False)
+    return (state_lookup(words, state, key=key, value=value, null_keys_match=False,
+                         prune_state=True)
             .select("request_id", "pos", "word", F.col(value).alias("count")))
 
 
@@ -62,7 +65,7 @@ def count_responses(requests: DataFrame, state: DataFrame,
         "request_id",
         F.posexplode_outer(split_words("args")).alias("pos", "word"))
     looked = state_lookup(words, state, key="word", value=value, state_key=key,
-                          null_keys_match=False)
+                          null_keys_match=False, prune_state=True)
     item = F.when(F.col("pos").isNotNull(),
                   F.struct(F.col("pos"), json_tuple_array("word", value).alias("json")))
     gathered = (looked.groupBy("request_id")
