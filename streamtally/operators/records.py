@@ -9,7 +9,7 @@ row per input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8, is_valid_utf8
@@ -55,6 +55,51 @@ def topic_words(records: DataFrame, topic: str | None = None,
     return explode_words(texts, "str", keep=keep, pos_col=pos_col)
 
 
+def copied_records(records: DataFrame) -> DataFrame:
+    """(topic, partition, offset, copies) of record ids delivered more than once.
+
+    Only the id columns are shuffled, after a map-side partial count.
+    """
+    return (records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
+def record_word_counts(records: DataFrame, topic: str | None = None,
+                       by: dict[str, Column] | None = None) -> DataFrame:
+    """(…by, word, count): occurrences of each word over the distinct records.
+
+    Exact, with each (topic, partition, offset) counted once, but without
+    shuffling record values. Words are counted over all rows (map-side
+    partial counts, then a shuffle of (word, count) pairs), and the extra
+    copies of redelivered records are subtracted. Finding those needs only a
+    shuffle of the id columns; the rows of copied ids are picked with a join
+    against that usually small set, which adaptive execution broadcasts.
+
+    ``by`` maps extra grouping columns (for example the hour of the record
+    time) to expressions over the record; copies are identical, so they
+    agree on them.
+    """
+    if topic is not None:
+        records = records.where(F.col("topic") == topic)
+    by = by or {}
+    keys = [*by, "word"]
+
+    def words_of(rows: DataFrame, *extra: str) -> DataFrame:
+        texts = rows.select(*[expr.alias(name) for name, expr in by.items()], *extra,
+                            decode_utf8("value").alias("str"))
+        return explode_words(texts, "str", keep=(*by, *extra), pos_col=None)
+
+    all_counts = words_of(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("_all"))
+    copied = (records.join(copied_records(records), RECORD_ID)
+              .select(*RECORD_ID, "value", "timestamp", "copies")
+              .distinct())
+    extra = (words_of(copied, "copies").groupBy(*keys)
+             .agg(F.sum(F.col("copies") - 1).alias("_extra")))
+    return (all_counts.join(extra, keys, "left")
+            .select(*keys, (F.col("_all") - F.coalesce(F.col("_extra"), F.lit(0)))
+                    .alias("count")))
+
+
 def decoded_key(col: str = "key"):
     """The record key decoded as UTF-8 (invalid bytes to U+FFFD)."""
     return decode_utf8(col)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from streamtally.operators import records as rec
 from streamtally.operators.sketches import approx_distinct_words as approx_distinct
 from streamtally.operators.sketches import heavy_hitters
-from streamtally.operators.timeline import hourly_word_counts as hourly_counts
-from streamtally.operators.words import count_words
+from streamtally.functions.text import decode_utf8
+from streamtally.operators.timeline import hour_of
+from streamtally.operators.words import explode_words
 from streamtally.plans.sql_fragments import TOPIC_COUNTS_CTES, utf8_text_sql
 from streamtally.sources.tables import table_path
 from streamtally.sources.topic import read_topic_folder
@@ -30,8 +31,7 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_word_counts(spark: SparkSession, tables_dir: str,
                       topic: str = TEXT_TOPIC) -> DataFrame:
     """(word, count) over the distinct records of ``topic`` (batch form)."""
-    texts = rec.topic_texts(topic_records(spark, tables_dir), topic)
-    return count_words(texts, "str")
+    return rec.record_word_counts(topic_records(spark, tables_dir), topic)
 
 
 def record_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +50,12 @@ def late_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of ``lines.raw`` records per UTC hour of each record's timestamp."""
-    texts = rec.topic_texts(topic_records(spark, tables_dir), TEXT_TOPIC)
-    return hourly_counts(texts, "str", "timestamp")
+    """Words of ``lines.raw`` records per UTC hour of each record's timestamp.
+
+    Every record counts in its own hour, however late it arrived.
+    """
+    return rec.record_word_counts(topic_records(spark, tables_dir), TEXT_TOPIC,
+                                  by={"window_start": hour_of("timestamp")})
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -83,8 +86,13 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str, phi: float = 0.001,
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct words per topic (HyperLogLog sketches)."""
-    words = rec.topic_words(topic_records(spark, tables_dir), None, keep=("topic",))
+    """Estimated distinct words per topic (HyperLogLog sketches).
+
+    Redelivered copies add no new words, so the records need no dedup here.
+    """
+    records = topic_records(spark, tables_dir)
+    texts = records.select("topic", decode_utf8("value").alias("str"))
+    words = explode_words(texts, "str", keep=("topic",), pos_col=None)
     return approx_distinct(words, "topic", "word")
 
 
