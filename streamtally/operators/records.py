@@ -64,37 +64,60 @@ def copied_records(records: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def _copied_texts(records: DataFrame) -> DataFrame:
+    """One row per redelivered record: its id, value, timestamp and copies."""
+    return (records.join(copied_records(records), RECORD_ID)
+            .select(*RECORD_ID, "value", "timestamp", "copies")
+            .distinct())
+
+
+def _words_of(rows: DataFrame, by: dict[str, Column], *extra: Column) -> DataFrame:
+    texts = rows.select(*[expr.alias(name) for name, expr in by.items()], *extra,
+                        decode_utf8("value").alias("str"))
+    kept = (*by, *[c for c in texts.columns if c not in by and c != "str"])
+    return explode_words(texts, "str", keep=kept, pos_col=None)
+
+
+def weighted_record_words(records: DataFrame, topic: str | None = None,
+                          by: dict[str, Column] | None = None) -> DataFrame:
+    """(…by, word, weight) rows whose weights sum to counts over distinct records.
+
+    Every row's words come with weight 1; the words of each redelivered
+    record come once more with weight -(copies - 1). Any additive summary
+    (counts, count-min counters) of these rows equals that summary over the
+    distinct records, yet record values are never shuffled: finding the
+    copied ids needs only a shuffle of the id columns, and their rows are
+    picked with a join against that usually small set, which adaptive
+    execution broadcasts.
+
+    ``by`` maps extra columns (for example the hour of the record time) to
+    expressions over the record; copies are identical, so they agree on them.
+    """
+    if topic is not None:
+        records = records.where(F.col("topic") == topic)
+    by = by or {}
+    ones = _words_of(records, by, F.lit(1).cast("bigint").alias("weight"))
+    cancels = _words_of(_copied_texts(records), by,
+                        (1 - F.col("copies")).cast("bigint").alias("weight"))
+    return ones.unionByName(cancels)
+
+
 def record_word_counts(records: DataFrame, topic: str | None = None,
                        by: dict[str, Column] | None = None) -> DataFrame:
     """(…by, word, count): occurrences of each word over the distinct records.
 
-    Exact, with each (topic, partition, offset) counted once, but without
-    shuffling record values. Words are counted over all rows (map-side
-    partial counts, then a shuffle of (word, count) pairs), and the extra
-    copies of redelivered records are subtracted. Finding those needs only a
-    shuffle of the id columns; the rows of copied ids are picked with a join
-    against that usually small set, which adaptive execution broadcasts.
-
-    ``by`` maps extra grouping columns (for example the hour of the record
-    time) to expressions over the record; copies are identical, so they
-    agree on them.
+    Exact, with each (topic, partition, offset) counted once, without
+    shuffling record values (see :func:`weighted_record_words`): the words of
+    all rows are counted with a map-side partial count, the words of the
+    extra copies are counted apart, and the second count is subtracted.
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
     by = by or {}
     keys = [*by, "word"]
-
-    def words_of(rows: DataFrame, *extra: str) -> DataFrame:
-        texts = rows.select(*[expr.alias(name) for name, expr in by.items()], *extra,
-                            decode_utf8("value").alias("str"))
-        return explode_words(texts, "str", keep=(*by, *extra), pos_col=None)
-
-    all_counts = words_of(records).groupBy(*keys).agg(F.count(F.lit(1)).alias("_all"))
-    copied = (records.join(copied_records(records), RECORD_ID)
-              .select(*RECORD_ID, "value", "timestamp", "copies")
-              .distinct())
-    extra = (words_of(copied, "copies").groupBy(*keys)
-             .agg(F.sum(F.col("copies") - 1).alias("_extra")))
+    all_counts = _words_of(records, by).groupBy(*keys).agg(F.count(F.lit(1)).alias("_all"))
+    extra = (_words_of(_copied_texts(records), by, F.col("copies"))
+             .groupBy(*keys).agg(F.sum(F.col("copies") - 1).alias("_extra")))
     return (all_counts.join(extra, keys, "left")
             .select(*keys, (F.col("_all") - F.coalesce(F.col("_extra"), F.lit(0)))
                     .alias("count")))

@@ -117,14 +117,19 @@ def _cms_cells(word: str, depth: int, width: int):
 
 
 def count_min_sketch(words: DataFrame, word_col: str = "word",
-                     depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
+                     depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
+                     weight_col: str | None = None) -> DataFrame:
     """A count-min sketch of the words as a table (row, bucket, count).
 
     At most ``depth * width`` rows whatever the data size; the map-side
-    partial aggregation holds at most that many counters per task.
+    partial aggregation holds at most that many counters per task. With
+    ``weight_col`` each word adds its weight instead of 1 (counters are
+    additive, so negative weights may cancel copies).
     """
-    cells = words.select(F.posexplode(_cms_cells(word_col, depth, width)).alias("row", "bucket"))
-    return cells.groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count"))
+    weight = F.col(weight_col) if weight_col else F.lit(1).cast("bigint")
+    cells = words.select(weight.alias("_w"),
+                         F.posexplode(_cms_cells(word_col, depth, width)).alias("row", "bucket"))
+    return cells.groupBy("row", "bucket").agg(F.sum("_w").alias("count"))
 
 
 def sketch_lookup(rows: DataFrame, sketch: DataFrame, keys: list[str],

@@ -94,8 +94,8 @@ def sketch_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Estimates never fall below the true count; the sketch is a fixed-size
     table however many distinct words the topic holds.
     """
-    words = rec.topic_words(topic_records(spark, tables_dir), TEXT_TOPIC)
-    sketch = count_min_sketch(words)
+    words = rec.weighted_record_words(topic_records(spark, tables_dir), TEXT_TOPIC)
+    sketch = count_min_sketch(words, weight_col="weight")
     asked = req.request_words(word_requests(spark, tables_dir, COUNT_WORDS))
     answered = sketch_lookup(asked, sketch, keys=["request_id", "pos"])
     return answered.select("request_id", "pos", "word", "estimate")

@@ -167,3 +167,19 @@ def test_flat_map_replace_setup_runs_once_per_worker(spark):
     assert len(rows) == 40
     assert {r.word for r in rows if r.tick_id % 3 == 0} == {None}
     assert all(r.word == f"w{r.tick_id}!!!" for r in rows if r.tick_id % 3)
+
+
+def test_sketch_word_lookup_job_bounds(spark, odd):
+    from streamtally.plans import request_jobs
+
+    estimates = {(r.request_id, r.pos): r.estimate
+                 for r in request_jobs.sketch_word_lookup(spark, odd).collect()}
+    counts = request_jobs.req.lookup_request_words(
+        request_jobs.word_requests(spark, odd, request_jobs.COUNT_WORDS),
+        topic_jobs.topic_word_counts(spark, odd))
+    exact = {(r.request_id, r.pos): r["count"] or 0 for r in counts.collect()}
+    n = sum(r["count"] for r in topic_jobs.topic_word_counts(spark, odd).collect())
+    assert set(estimates) == set(exact)
+    over = sum(estimates[k] - exact[k] > 0.0001 * n for k in exact)
+    assert all(estimates[k] >= exact[k] for k in exact)
+    assert over <= 0.01 * len(exact)
