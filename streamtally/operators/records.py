@@ -34,6 +34,23 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*keep).distinct()
 
 
+def distinct_rows(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per record id with ``columns``, shuffling only copied records.
+
+    Rows whose id occurs once pass through an anti join against the set of
+    copied ids (found with a shuffle of the id columns alone); only the rows
+    of copied ids are deduplicated with a shuffle. While copies are few the
+    id set is small and adaptive execution broadcasts it, so record values
+    of the other rows never cross the network.
+    """
+    keep = list(dict.fromkeys([*RECORD_ID, *columns]))
+    copied = copied_records(records).select(*RECORD_ID)
+    rows = records.select(*keep)
+    once = rows.join(copied, RECORD_ID, "left_anti")
+    deduped = rows.join(copied, RECORD_ID, "left_semi").distinct()
+    return once.unionByName(deduped)
+
+
 def topic_texts(records: DataFrame, topic: str | None = None,
                 text_col: str = "str") -> DataFrame:
     """Distinct records of ``topic`` with their value decoded to text.
@@ -43,7 +60,7 @@ def topic_texts(records: DataFrame, topic: str | None = None,
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return (distinct_records(records, "value", "timestamp")
+    return (distinct_rows(records, "value", "timestamp")
             .withColumn(text_col, decode_utf8("value"))
             .drop("value"))
 
@@ -78,38 +95,19 @@ def _words_of(rows: DataFrame, by: dict[str, Column], *extra: Column) -> DataFra
     return explode_words(texts, "str", keep=kept, pos_col=None)
 
 
-def weighted_record_words(records: DataFrame, topic: str | None = None,
-                          by: dict[str, Column] | None = None) -> DataFrame:
-    """(…by, word, weight) rows whose weights sum to counts over distinct records.
-
-    Every row's words come with weight 1; the words of each redelivered
-    record come once more with weight -(copies - 1). Any additive summary
-    (counts, count-min counters) of these rows equals that summary over the
-    distinct records, yet record values are never shuffled: finding the
-    copied ids needs only a shuffle of the id columns, and their rows are
-    picked with a join against that usually small set, which adaptive
-    execution broadcasts.
-
-    ``by`` maps extra columns (for example the hour of the record time) to
-    expressions over the record; copies are identical, so they agree on them.
-    """
-    if topic is not None:
-        records = records.where(F.col("topic") == topic)
-    by = by or {}
-    ones = _words_of(records, by, F.lit(1).cast("bigint").alias("weight"))
-    cancels = _words_of(_copied_texts(records), by,
-                        (1 - F.col("copies")).cast("bigint").alias("weight"))
-    return ones.unionByName(cancels)
-
-
 def record_word_counts(records: DataFrame, topic: str | None = None,
                        by: dict[str, Column] | None = None) -> DataFrame:
     """(…by, word, count): occurrences of each word over the distinct records.
 
     Exact, with each (topic, partition, offset) counted once, without
-    shuffling record values (see :func:`weighted_record_words`): the words of
-    all rows are counted with a map-side partial count, the words of the
-    extra copies are counted apart, and the second count is subtracted.
+    shuffling record values: the words of all rows are counted with a
+    map-side partial count, the words of the extra copies of redelivered
+    records are counted apart (their ids come from a shuffle of the id
+    columns alone), and the second count is subtracted.
+
+    ``by`` maps extra grouping columns (for example the hour of the record
+    time) to expressions over the record; copies are identical, so they
+    agree on them.
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
@@ -135,7 +133,7 @@ def split_landable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     value decoded exactly. Quarantined: null or invalid value, with a reason
     (``null_value`` or ``invalid_utf8``) and the raw bytes.
     """
-    distinct = distinct_records(records, "key", "value", "timestamp")
+    distinct = distinct_rows(records, "key", "value", "timestamp")
     valid = is_valid_utf8("value")
     landed = (distinct.where(F.col("value").isNotNull() & valid)
               .select(*RECORD_ID, "timestamp",
