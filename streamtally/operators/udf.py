@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Results of setup steps, kept per Python worker process and keyed by call.
-WORKER_CONTEXTS: dict[str, Any] = {}
+# Name of the per-worker registry that keeps the results of setup steps.
+_WORKER_REGISTRY = "streamtally_worker_contexts"
 
 
 # ------------------------------------------------------------------ flat map
@@ -73,11 +73,13 @@ def flat_map_replace(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]],
     token = uuid.uuid4().hex
 
     def run(batches):
-        # The imported module lives as long as the Python worker process, so
-        # its cache survives across the tasks that worker runs.
-        from streamtally.operators import udf as worker_module
+        # A registry kept in the worker's module table lives as long as the
+        # Python worker process, so it survives across the tasks it runs.
+        import sys
+        import types
 
-        contexts = worker_module.WORKER_CONTEXTS
+        registry = sys.modules.setdefault(_WORKER_REGISTRY, types.ModuleType(_WORKER_REGISTRY))
+        contexts = registry.__dict__.setdefault("contexts", {})
         if token not in contexts:
             contexts[token] = setup() if setup else None
         context = contexts[token]

@@ -94,7 +94,7 @@ def sketch_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Estimates never fall below the true count; the sketch is a fixed-size
     table however many distinct words the topic holds.
     """
-    words = rec.topic_words(topic_records(spark, tables_dir), TEXT_TOPIC)
+    words = rec.topic_words(topic_records(spark, tables_dir, spread=True), TEXT_TOPIC)
     sketch = count_min_sketch(words)
     asked = req.request_words(word_requests(spark, tables_dir, COUNT_WORDS))
     answered = sketch_lookup(asked, sketch, keys=["request_id", "pos"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import string_hash_key
-from streamtally.operators.rows import drop_null
+from streamtally.operators.rows import drop_null, spread_if_few_splits
 from streamtally.operators.timeline import running_count_changelog as changelog_of
 from streamtally.operators.words import count_words, explode_words
 from streamtally.plans.sql_fragments import java_hash_sql, split_sql
@@ -40,8 +40,8 @@ def drop_null_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, key): each sentence keyed by its 32-bit base-31 string hash."""
-    return sentence_lines(spark, tables_dir).select(
-        "line_id", string_hash_key("sentence").alias("key"))
+    lines = spread_if_few_splits(sentence_lines(spark, tables_dir))
+    return lines.select("line_id", string_hash_key("sentence").alias("key"))
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:
