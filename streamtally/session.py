@@ -10,6 +10,7 @@ session (tests, local runs) set one first with :func:`ensure_checkpoint_dir`.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -72,15 +73,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, local_dir: str) -> str:
-    """Name ``local_dir`` as the checkpoint folder only where none is set.
+def ensure_checkpoint_dir(spark: SparkSession, make_local_dir: Callable[[], str]) -> str:
+    """Name a checkpoint folder only where the session names none.
 
-    Meant for local sessions such as tests; a cluster names its own folder.
+    ``make_local_dir`` is called only in that case; it is meant for local
+    sessions such as tests, while a cluster names its own shared folder.
     """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        spark.sparkContext.setCheckpointDir(local_dir)
+        spark.sparkContext.setCheckpointDir(make_local_dir())
         return checkpoint_root(spark)
 
 

@@ -1,0 +1 @@
+"""Structured Streaming: running aggregates, replay-safe publication, landing and replay."""

@@ -20,7 +20,7 @@ def spark():
     session = build_session("local[8]", app_name="streamtally-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="streamtally-ckpt-"))
+    ensure_checkpoint_dir(session, lambda: tempfile.mkdtemp(prefix="streamtally-ckpt-"))
     yield session
 
 
