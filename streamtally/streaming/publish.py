@@ -77,4 +77,5 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType | N
         fields = [*schema.fields, T.StructField("batch_id", T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
     data = spark.read.parquet(f"{folder}/{_DATA}")
-    return data.join(commits, "batch_id", "left_semi")
+    columns = [c for c in data.columns if c != "batch_id"]
+    return data.join(commits, "batch_id", "left_semi").select(*columns, "batch_id")

@@ -203,3 +203,17 @@ def test_word_count_without_dedupe_state_on_copy_free_input(spark, odd, scratch)
     stream = read_topic_folder_stream(spark, inbox, max_files_per_trigger=1)
     ts.run_topic_word_count(stream, "lines.raw", run, dedupe=False)
     assert _as_dict(word_count_state(spark, run)) == _batch_counts(spark, inbox)
+
+
+def test_replay_table_job_columns_and_laws(spark, odd):
+    from streamtally.plans import stream_jobs
+
+    got = stream_jobs.replay_table(spark, odd)
+    assert got.columns == ["line_id", "sentence", "batch_id"]
+    lines = spark.read.parquet(os.path.join(odd, "sentence_lines.parquet"))
+    assert got.count() == lines.count() == got.select("line_id").distinct().count()
+    files = got.join(lines.select("line_id", "source_file"), "line_id")
+    assert files.groupBy("source_file").agg(F.countDistinct("batch_id").alias("n")) \
+        .where("n > 1").count() == 0
+    per_batch = files.groupBy("batch_id").agg(F.countDistinct("source_file").alias("n"))
+    assert per_batch.agg(F.max("n")).first()[0] == 1
