@@ -74,8 +74,8 @@ def running_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
                            period="1 hour", period_col="hour")
     folder = new_run_dir(spark, "running_count_changelog")
     changes.write.partitionBy("hour").parquet(folder)
-    written = spark.read.parquet(folder)
-    return written.select("hour", "word", "count")
+    # Read back with the written schema, so the hour is not left to inference.
+    return spark.read.schema(changes.schema).parquet(folder).select("hour", "word", "count")
 
 
 def kafka_write_records(spark: SparkSession, tables_dir: str) -> DataFrame:

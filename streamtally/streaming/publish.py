@@ -78,4 +78,6 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType | N
         return spark.createDataFrame([], T.StructType(fields))
     data = spark.read.parquet(f"{folder}/{_DATA}")
     columns = [c for c in data.columns if c != "batch_id"]
-    return data.join(commits, "batch_id", "left_semi").select(*columns, "batch_id")
+    # Partition values are read back by type inference; batch ids are BIGINT.
+    return (data.join(commits, "batch_id", "left_semi")
+            .select(*columns, F.col("batch_id").cast("bigint").alias("batch_id")))
