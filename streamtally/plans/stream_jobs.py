@@ -208,23 +208,36 @@ def sentence_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return word_count_state(spark, table)
 
 
-def sentence_lines_land(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentence files landed once per (source_file, line_no), first arrival kept.
+def run_sentence_landing(lines: DataFrame, root: str) -> None:
+    """Land a stream of sentence files under ``root``, resuming from its checkpoint.
 
-    Each batch writes the first copy of each of its lines; the landed table
-    keeps, per line, the earliest copy over all batches, so a file that lands
-    a second time never replaces its first arrival.
+    Each batch writes the first copy of each of its lines; a restart takes
+    only files the checkpoint has not seen.
     """
-    root = new_run_dir(spark, "sentence_lines_land")
-    stream = replayed_sentence_stream(spark, tables_dir, root, SENTENCE_FILES_PER_BATCH)
-
     def land(batch: DataFrame, batch_id: int) -> None:
         write_batch(landed_lines(batch), f"{root}/landed", batch_id)
 
-    run_until_caught_up(stream, f"{root}/checkpoint", land, output_mode="append")
+    run_until_caught_up(lines, f"{root}/checkpoint", land, output_mode="append")
+
+
+def landed_sentence_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table: per line, the earliest copy over all committed batches."""
     return landed_lines(committed_batches(spark, f"{root}/landed").drop("batch_id"))
 
 
+def sentence_lines_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence files landed once per (source_file, line_no), first arrival kept.
+
+    The landed table keeps, per line, the earliest copy over all batches, so a
+    file that lands a second time never replaces its first arrival, in
+    whatever order the files are taken.
+    """
+    root = new_run_dir(spark, "sentence_lines_land")
+    stream = replayed_sentence_stream(spark, tables_dir, root, SENTENCE_FILES_PER_BATCH)
+    run_sentence_landing(stream, root)
+    return landed_sentence_lines(spark, root)
+
+
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.
 
 TOPIC_WORD_COUNT_SQL = TOPIC_WORD_COUNTS_SQL

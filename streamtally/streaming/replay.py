@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 _LANDING = "_landing"
 
 
-def spool_by_file(df: DataFrame, file_col: str, folder: str) -> None:
+def spool_by_file(df: DataFrame, file_col: str, folder: str, mode: str = "errorifexists") -> None:
     """Write ``df`` to ``folder`` as one file per distinct ``file_col`` value.
 
     Rows are shuffled by landing file so each file is written by one task.
+    ``mode="append"`` adds newly landed files to an existing spool.
     """
     (df.withColumn(_LANDING, F.col(file_col))
      .repartition(_LANDING)
-     .write.mode("errorifexists")
+     .write.mode(mode)
      .partitionBy(_LANDING)
      .parquet(folder))
 

@@ -217,3 +217,34 @@ def test_replay_table_job_columns_and_laws(spark, odd):
         .where("n > 1").count() == 0
     per_batch = files.groupBy("batch_id").agg(F.countDistinct("source_file").alias("n"))
     assert per_batch.agg(F.max("n")).first()[0] == 1
+
+
+def test_sentence_landing_restart_takes_only_new_files(spark, scratch):
+    from streamtally.plans.stream_jobs import landed_sentence_lines, run_sentence_landing
+
+    # File f1 lands twice under the same path: on day 1, then on day 3 with new ids.
+    def lines(rows):
+        return spark.createDataFrame(rows, "line_id long, sentence string, source_file string, "
+                                           "line_no int, landed_at string") \
+            .withColumn("landed_at", F.to_timestamp("landed_at"))
+
+    first = lines([(1, "a b", "inbox/1/f1", 1, "2026-03-02 01:00:00"),
+                   (2, "c", "inbox/1/f1", 2, "2026-03-02 01:00:00"),
+                   (3, None, "inbox/1/f2", 1, "2026-03-02 02:00:00")])
+    later = lines([(4, "a b!", "inbox/1/f1", 1, "2026-03-04 01:00:00"),
+                   (5, "d", "inbox/3/f3", 1, "2026-03-04 02:00:00")])
+    spool, root = os.path.join(scratch, "spool"), os.path.join(scratch, "land")
+    spool_by_file(first, "source_file", spool)
+
+    def run():
+        run_sentence_landing(replay_stream(spark, spool, first.schema, 2), root)
+
+    run()
+    assert sorted(r.line_id for r in landed_sentence_lines(spark, root).collect()) == [1, 2, 3]
+    spool_by_file(later, "source_file", spool, mode="append")
+    run()
+    got = sorted((r.line_id, r.source_file) for r in landed_sentence_lines(spark, root).collect())
+    assert got == [(1, "inbox/1/f1"), (2, "inbox/1/f1"), (3, "inbox/1/f2"), (5, "inbox/3/f3")]
+    # The restart took only the new files: lines 1-3 were written once.
+    batches = committed_batches(spark, os.path.join(root, "landed"))
+    assert sorted(r.line_id for r in batches.collect()) == [1, 2, 3, 4, 5]
