@@ -126,20 +126,20 @@ def decoded_key(col: str = "key"):
     return decode_utf8(col)
 
 
-def split_landable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct records into (landed, quarantined).
+def landable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records (one row per id) into (landed, quarantined).
 
     Landed: value present and valid UTF-8 (empty is valid), with the key and
     value decoded exactly. Quarantined: null or invalid value, with a reason
-    (``null_value`` or ``invalid_utf8``) and the raw bytes.
+    (``null_value`` or ``invalid_utf8``) and the raw bytes. Works on a table
+    or on one micro-batch.
     """
-    distinct = distinct_rows(records, "key", "value", "timestamp")
     valid = is_valid_utf8("value")
-    landed = (distinct.where(F.col("value").isNotNull() & valid)
+    landed = (rows.where(F.col("value").isNotNull() & valid)
               .select(*RECORD_ID, "timestamp",
                       decoded_key("key").alias("key"),
                       F.col("value").cast("string").alias("str")))
-    quarantined = (distinct.where(F.col("value").isNull() | ~valid)
+    quarantined = (rows.where(F.col("value").isNull() | ~valid)
                    .select(*RECORD_ID,
                            F.when(F.col("value").isNull(), F.lit("null_value"))
                            .otherwise(F.lit("invalid_utf8")).alias("reason"),
@@ -147,6 +147,11 @@ def split_landable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, quarantined
 
 
+def split_landable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`landable` over the distinct records of a table."""
+    return landable(distinct_rows(records, "key", "value", "timestamp"))
+
+
 def key_counts(records: DataFrame) -> DataFrame:
     """Distinct records per (topic, decoded key) and their share of the topic.
 

@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import decode_utf8, is_valid_utf8
-from streamtally.operators.records import decoded_key
+from streamtally.functions.text import decode_utf8
+from streamtally.operators.records import landable
 from streamtally.sources.topic import RECORD_ID
-from streamtally.streaming.publish import BatchFolderSink, committed_batches
+from streamtally.streaming.publish import BatchFolderSink, committed_batches, write_batch
 from streamtally.streaming.running import RunningTable, running_word_count
 from streamtally.streaming.runner import run_until_caught_up
 
@@ -52,18 +52,8 @@ def run_decoded_topic(records: DataFrame, topic: str, folder: str, checkpoint: s
 
 
 def _land_batch(landed_folder: str, quarantine_folder: str):
-    from streamtally.streaming.publish import write_batch
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        valid = is_valid_utf8("value")
-        landed = (batch.where(F.col("value").isNotNull() & valid)
-                  .select(*RECORD_ID, "timestamp", decoded_key("key").alias("key"),
-                          F.col("value").cast("string").alias("str")))
-        quarantined = (batch.where(F.col("value").isNull() | ~valid)
-                       .select(*RECORD_ID,
-                               F.when(F.col("value").isNull(), F.lit("null_value"))
-                               .otherwise(F.lit("invalid_utf8")).alias("reason"),
-                               "value"))
+        landed, quarantined = landable(batch)
         write_batch(landed, landed_folder, batch_id)
         write_batch(quarantined, quarantine_folder, batch_id)
 
