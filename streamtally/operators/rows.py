@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +62,13 @@ def spread_if_few_splits(df: DataFrame) -> DataFrame:
     there alone. Large inputs have more splits than cores and pass through
     unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def suffix_words(df: DataFrame, word_col: str = "word", suffix: str = "!!!") -> DataFrame:
