@@ -2,9 +2,13 @@
 
 Redelivered copies of a record share (topic, partition, offset) and are
 identical in every column, so every operator that must count a record once
-first keeps one row per record id. The deduplication is an aggregation with
-a map-side partial step: a record redelivered many times collapses to one
-row per input partition before the shuffle.
+keeps one row per record id. Two ways are used:
+
+* narrow rows (ids, keys, timestamps): a distinct, planned as a hash
+  aggregate with a map-side step that collapses copies before the shuffle;
+* rows with record values: only copied ids are shuffled, everything else
+  passes an anti join against the (usually small, broadcast) copied-id set,
+  and word counts subtract the copies' extra words instead.
 """
 
 from __future__ import annotations

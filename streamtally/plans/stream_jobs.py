@@ -33,6 +33,7 @@ from streamtally.streaming.running import (
     published_state,
     run_running_aggregate,
     running_combiner,
+    WORD_COUNT_SCHEMA,
     running_word_count,
     word_count_state,
 )
@@ -100,7 +101,7 @@ def kafka_read_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "kafka_read_strings")
     ts.run_decoded_topic(topic_stream(spark, tables_dir), TEXT_TOPIC,
                          f"{root}/strings", f"{root}/checkpoint")
-    return committed_batches(spark, f"{root}/strings").drop("batch_id")
+    return committed_batches(spark, f"{root}/strings", ts.DECODED_SCHEMA).drop("batch_id")
 
 
 def run_topic_landing(spark: SparkSession, tables_dir: str, root: str) -> ts.LandingTables:
@@ -136,7 +137,7 @@ def running_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = tick_stream(spark, tables_dir).dropDuplicates(["tick_id"])
     counts = ticks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_running_aggregate(counts, table)
-    return published_state(spark, table, ["word"], ["count"])
+    return published_state(spark, table, ["word"], ["count"], WORD_COUNT_SCHEMA)
 
 
 def _earliest(x, y):
@@ -168,7 +169,8 @@ def running_combiner_aggregate(spark: SparkSession, tables_dir: str) -> DataFram
     ticks = (tick_stream(spark, tables_dir).dropDuplicates(["tick_id"])
              .select("word", "emitted_at"))
     running_combiner(ticks, ["word"], TICK_SPAN, TICK_SPAN_RESULT, table)
-    return published_state(spark, table, ["word"], ["ticks", "first_at", "last_at"])
+    schema = T.StructType([T.StructField("word", T.StringType()), *TICK_SPAN_RESULT.fields])
+    return published_state(spark, table, ["word"], ["ticks", "first_at", "last_at"], schema)
 
 
 def persist_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +179,9 @@ def persist_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = BatchFolderSink(f"{root}/ticks", columns=["tick_id", "word"])
     run_until_caught_up(tick_stream(spark, tables_dir), f"{root}/checkpoint", sink,
                         output_mode="append")
-    return committed_batches(spark, f"{root}/ticks").drop("batch_id")
+    schema = T.StructType([T.StructField("tick_id", T.LongType()),
+                           T.StructField("word", T.StringType())])
+    return committed_batches(spark, f"{root}/ticks", schema).drop("batch_id")
 
 
 # --------------------------------------------------------------- sentences
@@ -196,7 +200,9 @@ def replay_table(spark: SparkSession, tables_dir: str, files_per_batch: int = 1)
     stream = replayed_sentence_stream(spark, tables_dir, root, files_per_batch)
     sink = BatchFolderSink(f"{root}/replayed", columns=["line_id", "sentence"])
     run_until_caught_up(stream, f"{root}/checkpoint", sink, output_mode="append")
-    return committed_batches(spark, f"{root}/replayed")
+    schema = T.StructType([T.StructField("line_id", T.LongType()),
+                           T.StructField("sentence", T.StringType())])
+    return committed_batches(spark, f"{root}/replayed", schema)
 
 
 def sentence_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +228,12 @@ def run_sentence_landing(lines: DataFrame, root: str) -> None:
 
 def landed_sentence_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed table: per line, the earliest copy over all committed batches."""
-    return landed_lines(committed_batches(spark, f"{root}/landed").drop("batch_id"))
+    schema = T.StructType([T.StructField("line_id", T.LongType()),
+                           T.StructField("source_file", T.StringType()),
+                           T.StructField("line_no", T.IntegerType()),
+                           T.StructField("sentence", T.StringType()),
+                           T.StructField("landed_at", T.TimestampType())])
+    return landed_lines(committed_batches(spark, f"{root}/landed", schema).drop("batch_id"))
 
 
 def sentence_lines_land(spark: SparkSession, tables_dir: str) -> DataFrame:

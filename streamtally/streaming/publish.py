@@ -62,21 +62,20 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType | N
                       ) -> DataFrame:
     """Rows of all committed batches in ``folder``, with their ``batch_id``.
 
-    Batches without a recorded commit are left out. Empty when nothing was
-    committed yet (``schema`` then gives the columns).
+    Batches without a recorded commit are left out. When nothing (or only
+    empty batches) was published yet the result is empty, with the columns
+    of ``schema``.
     """
     folder = folder.rstrip("/")
     try:
         commits = spark.read.parquet(f"{folder}/{_COMMITS}").distinct()
+        data = spark.read.parquet(f"{folder}/{_DATA}")
     except AnalysisException:
-        # No commit table yet: nothing was published.
-        commits = None
-    if commits is None:
+        # No commit table or no data folder yet: nothing with rows was published.
         if schema is None:
-            raise FileNotFoundError(f"no committed batches in {folder}")
+            raise FileNotFoundError(f"no published rows in {folder}") from None
         fields = [*schema.fields, T.StructField("batch_id", T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
-    data = spark.read.parquet(f"{folder}/{_DATA}")
     columns = [c for c in data.columns if c != "batch_id"]
     # Partition values are read back by type inference; batch ids are BIGINT.
     return (data.join(commits, "batch_id", "left_semi")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators.records import landable
@@ -51,6 +52,30 @@ def run_decoded_topic(records: DataFrame, topic: str, folder: str, checkpoint: s
     run_until_caught_up(stream, checkpoint, BatchFolderSink(folder), output_mode="append")
 
 
+DECODED_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("str", T.StringType()),
+])
+
+LANDED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("str", T.StringType()),
+])
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+
 def _land_batch(landed_folder: str, quarantine_folder: str):
     def land(batch: DataFrame, batch_id: int) -> None:
         landed, quarantined = landable(batch)
@@ -83,12 +108,12 @@ def run_topic_landing(records: DataFrame, tables: LandingTables) -> None:
 
 def landed_records(spark: SparkSession, tables: LandingTables) -> DataFrame:
     """(topic, partition, offset, timestamp, key, str) of committed batches."""
-    return committed_batches(spark, tables.landed).drop("batch_id")
+    return committed_batches(spark, tables.landed, LANDED_SCHEMA).drop("batch_id")
 
 
 def quarantined_records(spark: SparkSession, tables: LandingTables) -> DataFrame:
     """(topic, partition, offset, reason, value) of committed batches."""
-    return committed_batches(spark, tables.quarantine).drop("batch_id")
+    return committed_batches(spark, tables.quarantine, QUARANTINE_SCHEMA).drop("batch_id")
 
 
 def run_topic_word_count(records: DataFrame, topic: str, table: RunningTable,

@@ -248,3 +248,18 @@ def test_sentence_landing_restart_takes_only_new_files(spark, scratch):
     # The restart took only the new files: lines 1-3 were written once.
     batches = committed_batches(spark, os.path.join(root, "landed"))
     assert sorted(r.line_id for r in batches.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_stream_jobs_on_empty_tables(spark, sf001, scratch):
+    from streamtally.plans import stream_jobs
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("topic_records", "word_ticks", "sentence_lines"):
+        empty = pq.read_table(os.path.join(sf001, f"{name}.parquet")).slice(0, 0)
+        pq.write_table(empty, os.path.join(tables, f"{name}.parquet"))
+    for job in (stream_jobs.topic_word_count, stream_jobs.kafka_read_strings,
+                stream_jobs.topic_records_land, stream_jobs.topic_records_quarantine,
+                stream_jobs.running_aggregate, stream_jobs.persist_batches,
+                stream_jobs.sentence_lines_land):
+        assert job(spark, tables).count() == 0
