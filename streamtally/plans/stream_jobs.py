@@ -29,16 +29,15 @@ from streamtally.streaming.publish import BatchFolderSink, committed_batches, wr
 from streamtally.streaming.replay import replay_stream, spool_by_file
 from streamtally.streaming.runner import run_until_caught_up
 from streamtally.streaming.running import (
+    WORD_COUNT_SCHEMA,
     RunningTable,
     published_state,
     run_running_aggregate,
     running_combiner,
-    WORD_COUNT_SCHEMA,
     running_word_count,
     word_count_state,
 )
 
-
 # Landing files per micro-batch when sentence files are streamed into a
 # running job: bounds each batch's input while keeping per-batch overhead low.
 SENTENCE_FILES_PER_BATCH = 16
