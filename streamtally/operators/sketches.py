@@ -45,37 +45,42 @@ _MG_SCHEMA = T.StructType([
 ])
 
 
-def _mg_reduce(counters: dict, capacity: int) -> dict:
-    """Cut a weighted Misra-Gries summary to ``capacity`` counters.
+def _mg_reduce(counters, capacity: int):
+    """Cut a weighted Misra-Gries summary (a pandas Series) to ``capacity`` counters.
 
     Subtracts the (capacity+1)-th largest counter from all and drops the
     counters that are no longer positive.
     """
     if len(counters) <= capacity:
         return counters
-    values = sorted(counters.values(), reverse=True)
-    cut = values[capacity]
-    return {w: c - cut for w, c in counters.items() if c > cut}
+    cut = counters.nlargest(capacity + 1).iloc[-1]
+    kept = counters[counters > cut]
+    return kept - cut
 
 
 def _partition_summary(capacity: int):
-    """mapInPandas function: one Misra-Gries summary per partition."""
+    """mapInPandas function: one Misra-Gries summary per partition.
+
+    Each Arrow batch is counted with ``value_counts`` and added to the
+    running counters by index alignment, so no Python loop runs per word.
+    """
     import pandas as pd
 
     def summarize(batches):
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
             words = batch["word"]
             total += len(words)
-            for word, n in words.value_counts(sort=False, dropna=False).items():
-                counters[word] = counters.get(word, 0) + int(n)
+            counters = counters.add(words.value_counts(sort=False), fill_value=0)
             if len(counters) > 4 * capacity:
                 counters = _mg_reduce(counters, capacity)
         counters = _mg_reduce(counters, capacity)
-        rows = [(w, c, False) for w, c in counters.items()]
-        rows.append((None, total, True))
-        yield pd.DataFrame(rows, columns=["word", "count", "is_total"])
+        out = pd.DataFrame({"word": counters.index.astype(object),
+                            "count": counters.to_numpy().astype("int64"),
+                            "is_total": False})
+        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [total],
+                                            "is_total": [True]})], ignore_index=True)
 
     return summarize
 
