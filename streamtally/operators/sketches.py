@@ -5,8 +5,8 @@ summary size, not by the data, so the shuffle carries at most one summary per
 input partition:
 
 * distinct words: HyperLogLog sketches (built-in, mergeable);
-* heavy hitters: Misra-Gries summaries of ``ceil(1/eps)`` counters, one per
-  partition, merged by key and cut by the (k+1)-th largest counter;
+* heavy hitters: Spark's frequent-items sketch (a mergeable Misra-Gries-type
+  summary) sized from the error bound;
 * count-min: a ``depth x width`` table of counters; point queries take the
   minimum over the rows and never under-estimate.
 """
@@ -17,7 +17,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # HyperLogLog precision: 2^14 registers, relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -38,51 +37,8 @@ def approx_distinct_words(words: DataFrame, group_col: str, word_col: str = "wor
 
 # ---------------------------------------------------------------- heavy hitters
 
-_MG_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType(), True),
-    T.StructField("count", T.LongType(), False),
-    T.StructField("is_total", T.BooleanType(), False),
-])
-
-
-def _mg_reduce(counters, capacity: int):
-    """Cut a weighted Misra-Gries summary (a pandas Series) to ``capacity`` counters.
-
-    Subtracts the (capacity+1)-th largest counter from all and drops the
-    counters that are no longer positive.
-    """
-    if len(counters) <= capacity:
-        return counters
-    cut = counters.nlargest(capacity + 1).iloc[-1]
-    kept = counters[counters > cut]
-    return kept - cut
-
-
-def _partition_summary(capacity: int):
-    """mapInPandas function: one Misra-Gries summary per partition.
-
-    Each Arrow batch is counted with ``value_counts`` and added to the
-    running counters by index alignment, so no Python loop runs per word.
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counters = counters.add(words.value_counts(sort=False), fill_value=0)
-            if len(counters) > 4 * capacity:
-                counters = _mg_reduce(counters, capacity)
-        counters = _mg_reduce(counters, capacity)
-        out = pd.DataFrame({"word": counters.index.astype(object),
-                            "count": counters.to_numpy().astype("int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [total],
-                                            "is_total": [True]})], ignore_index=True)
-
-    return summarize
+# Largest number of items the frequent-items sketch may track.
+MAX_TRACKED_ITEMS = 1_000_000
 
 
 def heavy_hitters(words: DataFrame, phi: float, eps: float,
@@ -90,27 +46,28 @@ def heavy_hitters(words: DataFrame, phi: float, eps: float,
     """(word, count): words making up at least ``phi`` of all words.
 
     Guarantees, with N the number of words: every word with count >= phi*N is
-    returned; none with count < (phi - eps)*N is; each estimate is within
-    eps*N below the true count. Uses ``ceil(1/eps)`` counters per partition.
+    returned; none with count < (phi - eps)*N is; each count is within eps*N
+    of the true count.
+
+    Uses Spark's frequent-items sketch (``approx_top_k``), a mergeable
+    Misra-Gries-type summary built with a map-side partial step, so each task
+    sends one bounded sketch. It tracks enough items (a power of two, at
+    least 3.5 / (eps / 2)) to keep each estimate within eps/2 * N, and words
+    are kept from (phi - eps/2) * N up, so the bounds hold whether an
+    estimate errs high or low. At most 1 / (phi - eps) words can pass that
+    threshold, so that many are asked for.
     """
-    capacity = math.ceil(1.0 / eps)
-    # The summaries (at most ``capacity`` rows per partition) are written once
-    # to the checkpoint folder, so the Python pass over the words runs once
-    # for the totals, the cut and the final filter.
-    summaries = (words.select(F.col(word_col).alias("word"))
-                 .mapInPandas(_partition_summary(capacity), _MG_SCHEMA)
-                 .checkpoint(eager=True))
-    merged = (summaries.where(~F.col("is_total"))
-              .groupBy("word").agg(F.sum("count").alias("count")))
-    # Two scalars: the number of words and the (capacity+1)-th largest merged
-    # counter (0 when there are fewer counters).
-    n = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0
-    top = (merged.orderBy(F.col("count").desc()).limit(capacity + 1)
-           .agg(F.count(F.lit(1)), F.min("count")).first())
-    cut = top[1] if top[0] > capacity else 0
-    estimate = F.col("count") - F.lit(cut)
-    return (merged.where((estimate > 0) & (estimate >= F.lit((phi - eps) * n)))
-            .select("word", estimate.cast("bigint").alias("count")))
+    tracked = 1 << math.ceil(math.log2(3.5 / (eps / 2)))
+    top = math.ceil(1.0 / (phi - eps)) + 1
+    if tracked > MAX_TRACKED_ITEMS:
+        raise ValueError(f"eps={eps} needs {tracked} tracked items, over {MAX_TRACKED_ITEMS}")
+    tracked = max(tracked, top)
+    summary = words.agg(
+        F.expr(f"approx_top_k(`{word_col}`, {top}, {tracked})").alias("_top"),
+        F.count(F.lit(1)).alias("_n"))
+    items = summary.select(F.explode("_top").alias("_t"), "_n")
+    return (items.where(F.col("_t.count") >= F.lit(phi - eps / 2) * F.col("_n"))
+            .select(F.col("_t.item").alias("word"), F.col("_t.count").cast("bigint").alias("count")))
 
 
 # ------------------------------------------------------------------ count-min

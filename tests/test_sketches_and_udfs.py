@@ -44,7 +44,7 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_heavy_hitters_with_small_summaries(spark, sf001):
-    # Few counters and many partitions force the summaries to be cut.
+    # A loose bound means a small sketch, and many partitions mean many merges.
     words = _topic_words(spark, sf001).repartition(16)
     exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
     n = sum(exact.values())
@@ -53,7 +53,7 @@ def test_heavy_hitters_with_small_summaries(spark, sf001):
     assert {w for w, c in exact.items() if c >= phi * n} <= set(got)
     for word, estimate in got.items():
         assert exact[word] >= (phi - eps) * n
-        assert 0 <= exact[word] - estimate <= eps * n
+        assert abs(exact[word] - estimate) <= eps * n
 
 
 def test_count_min_never_under_and_rarely_over(spark, sf001):
