@@ -1,8 +1,8 @@
 """User functions: row expansion, row replacement and combiners in Python.
 
 These run user Python code, so they use Arrow-batched execution
-(``pandas_udf``, ``mapInArrow``, ``mapInPandas``, ``applyInArrow``) rather
-than row-at-a-time UDFs. Where a built-in expression can say the same thing,
+(``arrow_udf`` and ``mapInArrow``; ``applyInPandasWithState`` for running
+combiners on streams) rather than row-at-a-time UDFs. Where a built-in expression can say the same thing,
 prefer it; these exist for logic only Python can express.
 
 Combiners are evaluated in two phases like a built-in aggregate: each input
