@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import line_dedup, substring_dedup
+from streamtally.llm import line_dedup, ngram_join, substring_dedup
 from streamtally.sources.tables import read_table
 
 
@@ -30,3 +30,9 @@ def substring_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
     return kept.select("doc_id", (n_kept + F.col("n_removed")).cast("long").alias("n_words"), "n_removed",
                        F.sha2(words, 256).alias("kept_sha256"))
+
+
+def ngram_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its 3-word shingles and the class of documents 90% alike or more."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return ngram_join.near_duplicate_classes(docs, n=3, percent=90)
