@@ -7,10 +7,12 @@ SHA-256 digests of the operator's output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import line_dedup, ngram_join, substring_dedup
+from streamtally.llm import line_dedup, ngram_join, pieces, substring_dedup
 from streamtally.sources.tables import read_table
 
 
@@ -36,3 +38,16 @@ def ngram_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its 3-word shingles and the class of documents 90% alike or more."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return ngram_join.near_duplicate_classes(docs, n=3, percent=90)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, digest of the text they decode to.
+
+    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    codec = pieces.PieceCodec(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
