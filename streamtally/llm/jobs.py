@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import line_dedup, ngram_join, pieces, substring_dedup
+from streamtally.llm import line_dedup, ngram_join, pieces, substring_dedup, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -51,3 +51,13 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, model_path: str | Non
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents, by hashed id, is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.learn(docs.join(labels, "doc_id").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
