@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import line_dedup, ngram_join, pieces, substring_dedup, toxicity
+from streamtally.llm import line_dedup, lm_scoring, ngram_join, pieces, substring_dedup, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -61,3 +61,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs.join(labels, "doc_id").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents, by hashed id, is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
