@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import line_dedup, lm_scoring, ngram_join, pieces, substring_dedup, toxicity
+from streamtally.llm import embedding_dedup, line_dedup, lm_scoring, ngram_join, pieces, substring_dedup, top_k_search, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -70,3 +70,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = lm_scoring.train(docs.where(~held_out))
     return lm_scoring.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: others at a cosine of 0.95 or more, its class, and whether dedup keeps it."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth vector with all others."""
+    return top_k_search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
-from streamtally.llm.storage import saved
+from streamtally.llm.storage import saved, summed_array
 from streamtally.llm.texts import WordHashes, ngram_hashes, text_chunks
 
 ORDER_SLOTS = 1 << 18
-_SLICES = 16
 TILE_SHINGLES = 1_000_000
 
 
@@ -43,25 +42,14 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
 def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
     """Number of shingles per hash slot over all documents: a table of fixed size."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total, hashes = np.zeros(ORDER_SLOTS, np.int64), WordHashes()
         for _, chunk in text_chunks(batches):
             words = hashes.of([text.lower().split() for text in chunk])
             total += np.bincount((ngram_hashes(words, n) % np.uint64(ORDER_SLOTS)).astype(np.int64), minlength=ORDER_SLOTS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()),
-                                          pa.array([part.tobytes() for part in np.split(total.astype(np.uint32), _SLICES)])],
-                                         names=["slice", "counts"])
+        return total
 
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ORDER_SLOTS // _SLICES, np.int64)
-        for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["slice", "counts"])
-
-    parts = texts.mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary")
-    slots = {row["slice"]: np.frombuffer(row["counts"], np.int64) for row in parts.collect()}
-    return np.concatenate([slots[i] for i in range(_SLICES)]) if slots else np.zeros(ORDER_SLOTS, np.int64)
+    return summed_array(texts, ORDER_SLOTS, count)
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:

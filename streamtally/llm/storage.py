@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streamtally.session import new_run_dir
@@ -16,3 +20,30 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SLICES = 16
+
+
+def summed_array(df: DataFrame, length: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum over all tasks of an array of fixed ``length`` that ``partial`` computes from a task's rows.
+
+    Tasks add the slices up; the caller's process gets one array of that length.
+    """
+    bounds = np.linspace(0, length, _SLICES + 1).astype(int)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.asarray(partial(batches), np.float64)
+        parts = [total[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "part"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: np.ndarray | float = 0.0
+        for batch in batches:
+            for part in batch.column("part"):
+                total = total + np.frombuffer(part.as_py(), np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "part"])
+
+    schema = "slice int, part binary"
+    found = {row["slice"]: np.frombuffer(row["part"]) for row in df.mapInArrow(emit, schema).groupBy("slice").applyInArrow(add, schema).collect()}
+    return np.concatenate([found[i] for i in range(_SLICES)]) if found else np.zeros(length)
