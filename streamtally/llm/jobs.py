@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import embedding_dedup, line_dedup, lm_scoring, ngram_join, pieces, substring_dedup, top_k_search, toxicity
+from streamtally.llm import (
+    embedding_dedup,
+    licence_scan,
+    line_dedup,
+    lm_scoring,
+    ngram_join,
+    packing,
+    pieces,
+    substring_dedup,
+    top_k_search,
+    toxicity,
+)
 from streamtally.sources.tables import read_table
 
 
@@ -80,3 +91,13 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 highest integer inner products of every hundredth vector with all others."""
     return top_k_search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def licence_scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are, or state on a line of their own, a known licence."""
+    return licence_scan.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document, whole or in pieces, in sequences of 512 to 8192 words."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
