@@ -4,125 +4,115 @@ Runs of ``window`` successive words are the edges of a de Bruijn graph over
 the corpus. A word is removed from a document when some edge covering it also
 starts in a document with a smaller id.
 
-1. Anchors. Each edge is represented by its least ``gram``-word hash, so equal
-   edges share an anchor and most text yields one anchor per several words.
-   Only anchors that occur in two or more documents go on.
-2. Paths. Successive edges with the same anchor form a nonbranching path. A
-   path is compacted into one row keyed by its content; copies of a path meet
-   in one group, whose smallest document is the path's source.
-3. Branches. Where documents diverge, different paths share single edges.
-   Distinct paths are expanded once and each edge takes the smallest source
-   of all paths through it.
-4. Sources go back to the paths' coordinates in each document, and every edge
-   whose source is an earlier document is cut from the text.
-
-An edge is identified by the 64-bit hash of its words together with that of
-its anchor. Work between documents is by hash joins and partial aggregates;
-documents of one text chunk that share an anchor travel as one row, so an
-anchor in a third of all documents does not make a task of their size.
+1. Compaction. Each edge has an anchor, its least ``gram``-word hash. Successive
+   edges with the same anchor form a nonbranching path, which becomes one row:
+   anchor, document, start and the edges' hashes. Equal edges have equal
+   anchors, so all copies of an edge are in rows of one anchor.
+2. Copies of a whole path in one chunk of documents are settled there; only
+   the first of them goes on. A passage in a third of all documents therefore
+   costs a row per chunk, not per document.
+3. Rows meet by anchor, earliest document first. The first document in which
+   an edge appears is its source; later ones lose it. Only the distinct edges
+   of one anchor are held at a time.
+4. The lost runs go back to their documents' coordinates and are cut.
+
+An edge is identified by the 64-bit hash of its anchor with 48 bits of its own.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.llm.texts import WordHashes, ngram_hashes, sliding, text_chunks
 
+_EDGE_BYTES = 6
+_PATH = "anchor long, doc long, start int, run int, edges binary"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _path_rows(ids: list, flat: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> pa.RecordBatch:
+    """The paths of some documents; a copy of a path in an earlier one of them has no edges left to check."""
+    edges = ngram_hashes(flat, window)
+    least = sliding(ngram_hashes(flat, gram), window - gram + 1, np.minimum)
+    owner = np.repeat(np.arange(len(lengths)), lengths)[:len(edges)]
+    inside = np.flatnonzero(np.cumsum(lengths)[owner] - np.arange(len(edges)) >= window)
+    edges, least, owner = edges[inside], least[inside], owner[inside]
+    heads = np.flatnonzero(np.r_[True, (np.diff(inside) != 1) | (least[1:] != least[:-1])][:len(inside)])
+    runs = np.diff(np.r_[heads, len(inside)])
+    doc = np.array(ids, np.int64)[owner[heads]]
+    start = inside[heads] - (np.cumsum(lengths) - lengths)[owner[heads]]
+    # A path's key mixes its edges with their places in it.
+    places = (np.arange(len(inside)) - np.repeat(heads, runs)).astype(np.uint64)
+    keys = np.add.reduceat(edges * (np.uint64(2) * places + _STEP), heads) if len(heads) else edges
+    order = np.lexsort((doc, keys))
+    first = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0][:len(order)])
+    source = np.empty(len(order), np.int64)
+    source[order] = np.repeat(doc[order][first], np.diff(np.r_[first, len(order)]))
+    settled = source < doc
+    cut = edges.view(np.uint8).reshape(-1, 8)[:, :_EDGE_BYTES]
+    sizes = np.where(settled, 0, runs)
+    data = pa.py_buffer(cut[np.repeat(~settled, runs)].tobytes())
+    offsets = pa.py_buffer(np.r_[0, np.cumsum(sizes * _EDGE_BYTES)].astype(np.int32).tobytes())
+    anchors = np.where(settled, doc.view(np.uint64) * _STEP, least[heads])  # settled rows only need to spread
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchors.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(runs.astype(np.int32)),
+         pa.Array.from_buffers(pa.binary(), len(heads), [None, offsets, data])], names=["anchor", "doc", "start", "run", "edges"])
+
+
+def _lost_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of edges that an earlier document holds, from rows sorted by anchor and document."""
+    seen_keys, seen_docs, seen_anchor = np.empty(0, np.uint64), np.empty(0, np.int64), None
+    for batch in batches:
+        anchor, doc, start, run = (batch.column(i).to_numpy() for i in range(4))
+        raw = b"".join(batch.column(4).to_pylist())
+        sizes = np.array(pc.binary_length(batch.column(4))) // _EDGE_BYTES
+        edges = np.zeros((len(raw) // _EDGE_BYTES, 8), np.uint8)
+        edges[:, :_EDGE_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, _EDGE_BYTES)
+        row = np.repeat(np.arange(len(doc)), sizes)
+        keys = edges.view(np.uint64).ravel() ^ (anchor.view(np.uint64)[row] * _STEP)
+        if seen_anchor is None or not len(anchor) or anchor[0] != seen_anchor:
+            seen_keys, seen_docs = seen_keys[:0], seen_docs[:0]
+        known = len(seen_keys)
+        every, at, back = np.unique(np.r_[seen_keys, keys], return_index=True, return_inverse=True)
+        docs = np.r_[seen_docs, doc[row]]
+        lost = (docs[at][back] < docs)[known:]
+        if len(anchor):
+            last = np.r_[np.full(known, anchor[0]), anchor[row]][at] == anchor[-1]
+            seen_keys, seen_docs, seen_anchor = every[last], docs[at][last], anchor[-1]
+        place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        row, place = row[lost], place[lost]
+        heads = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(place) != 1)][:len(row)])
+        whole = np.flatnonzero(sizes == 0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[doc[row[heads]], doc[whole]]), pa.array(np.r_[place[heads], start[whole]].astype(np.int32)),
+             pa.array(np.r_[np.diff(np.r_[heads, len(row)]), run[whole]].astype(np.int32))], names=["cut_doc", "start", "run"])
+
+
+def repeated_runs(texts: DataFrame, window: int = 13, gram: int = 4) -> DataFrame:
+    """(cut_doc, starts, runs): where runs of successive edges begin that an earlier document holds.
 
-def _anchor_rows(ids: list, flat: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> pa.RecordBatch:
-    """One row per anchor of these documents: its first document and the others."""
-    grams = ngram_hashes(flat, gram)
-    width = window - gram + 1
-    least = sliding(grams, width, np.minimum)
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    least = np.where(ends[:len(least)] - np.arange(len(least)) >= window, least, np.uint64(0))
-    pad = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero((sliding(np.concatenate([pad, least, pad]), width, np.maximum) == grams) & (grams != 0))
-    owner = np.repeat(np.array(ids, np.int64), lengths)[chosen]
-    order = np.lexsort((owner, grams[chosen]))
-    hashes, owner = grams[chosen][order], owner[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])][:len(hashes)]
-    hashes, owner = hashes[new], owner[new]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
-    counts = np.diff(np.r_[first, len(hashes)]) - 1
-    rest = np.ones(len(hashes), bool)
-    rest[first] = False
-    others = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(owner[rest]),
-                                      mask=pa.array(counts == 0))
-    return pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(owner[first]), others],
-                                      names=["anchor", "doc", "others"])
-
-
-def _shared_anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """(doc, anchors): the anchors of each document that other documents hold too."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``texts`` has the columns doc (long) and text (string).
+    """
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for ids, chunk in text_chunks(batches):
             words = [text.split() for text in chunk]
             lengths = np.array([len(w) for w in words])
-            if lengths.sum() >= window:
-                yield _anchor_rows(ids, hashes.of(words), lengths, window, gram)
-
-    rows = texts.where("doc is not null").mapInArrow(emit, "anchor long, doc long, others array<long>")
-    seen = rows.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 or others is not null")
-    docs = F.concat(F.array("doc"), F.coalesce("others", F.array().cast("array<long>")))
-    return (seen.select("anchor", F.explode(docs).alias("doc"))
-            .groupBy(F.col("doc").alias("marked")).agg(F.collect_list("anchor").alias("anchors")))
+            if lengths.max() >= window:
+                yield _path_rows(ids, hashes.of(words), lengths, window, gram)
 
+    rows = texts.where("doc is not null").mapInArrow(paths, _PATH).repartition("anchor").sortWithinPartitions("anchor", "doc")
+    lost = rows.mapInArrow(_lost_runs, "cut_doc long, start int, run int")
+    return lost.groupBy("cut_doc").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
 
-def _paths(marked: DataFrame, window: int, gram: int) -> DataFrame:
-    """Rows (doc, start, anchor, path, edges): runs of edges that share a shared anchor."""
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            anchors = batch.column(2)
-            for i in np.flatnonzero(np.array(anchors.is_valid())):
-                words = hashes.of([batch.column(1)[i].as_py().encode().split()])
-                least = sliding(ngram_hashes(words, gram), window - gram + 1, np.minimum)
-                shared = np.flatnonzero(np.isin(least, anchors[i].values.to_numpy(zero_copy_only=False).view(np.uint64)))
-                if not len(shared):
-                    continue
-                edges, least = ngram_hashes(words, window)[shared], least[shared]
-                heads = np.flatnonzero(np.r_[True, (np.diff(shared) != 1) | (least[1:] != least[:-1])])
-                # A path's key mixes its edges with their places in it.
-                places = np.arange(len(shared)) - np.repeat(heads, np.diff(np.r_[heads, len(shared)]))
-                keys = np.add.reduceat(edges * (2 * places.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)), heads)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(heads), batch.column(0)[i].as_py())), pa.array(shared[heads].astype(np.int32)),
-                     pa.array(least[heads].view(np.int64)), pa.array(keys.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.r_[heads, len(shared)], pa.int32()), pa.array(edges.view(np.int64)))],
-                    names=["doc", "start", "anchor", "path", "edges"])
-
-    return marked.mapInArrow(emit, "doc long, start int, anchor long, path long, edges array<long>")
-
-
-def repeated_windows(texts: DataFrame, window: int = 13, gram: int = 4) -> DataFrame:
-    """(cut_doc, starts): word positions at which a window of an earlier document starts.
-
-    ``texts`` has the columns doc (long) and text (string).
-    """
-    anchors = _shared_anchors(texts, window, gram)
-    marked = texts.join(anchors, F.col("doc") == F.col("marked"), "left").select(
-        "doc", F.when(F.col("anchors").isNotNull(), F.coalesce("text", F.lit(""))).alias("text"), "anchors")
-    paths = _paths(marked, window, gram)
-    distinct = paths.groupBy("anchor", "path").agg(F.min("doc").alias("source"), F.first("edges").alias("edges"))
-    edges = distinct.select("anchor", "path", "source", F.posexplode("edges").alias("place", "edge"))
-    sources = edges.groupBy("anchor", "edge").agg(F.min("source").alias("source"))
-    resolved = (edges.drop("source").join(sources, ["anchor", "edge"]).groupBy("anchor", "path")
-                .agg(F.array_sort(F.collect_list(F.struct("place", "source"))).alias("sources")))
-    earlier = F.transform(F.filter("sources", lambda s: s["source"] < F.col("doc")), lambda s: s["place"] + F.col("start"))
-    return (paths.select("doc", "start", "anchor", "path").join(resolved, ["anchor", "path"])
-            .select("doc", earlier.alias("starts")).where(F.size("starts") > 0)
-            .groupBy(F.col("doc").alias("cut_doc")).agg(F.flatten(F.collect_list("starts")).alias("starts")))
-
-
-def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
+def _cut(texts: pa.Array, runs: pa.Array, window: int) -> pa.Array:
     kept, removed = [], []
     for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
         if text is None:
@@ -130,10 +120,10 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
             removed.append(None)
             continue
         words = text.split()
+        start, run = (column.to_numpy(zero_copy_only=False) for column in runs[i].values.flatten())
         covered = np.zeros(len(words) + 1, np.int64)
-        at = np.unique(starts[i].values.to_numpy(zero_copy_only=False))
-        covered[at] += 1
-        covered[at + window] -= 1
+        np.add.at(covered, np.minimum(start, len(words)), 1)
+        np.add.at(covered, np.minimum(start + run + window - 1, len(words)), -1)
         gone = np.cumsum(covered)[:-1] > 0
         kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]))
         removed.append(int(gone.sum()))
@@ -149,16 +139,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``text_col`` holds the remaining words joined by one space, elsewhere it
     is unchanged. The column ``n_removed`` is added (a column of that name is
     replaced). Windows are judged on the input. Null and short texts lose
-    nothing, nor do rows without an id. Rows that repeat an id count as one
-    document for the comparison with others.
+    nothing, nor do rows without an id. Rows that repeat an id all lose the
+    places found in any of them.
     """
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        return _cut(texts, starts, window)
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return _cut(texts, runs, window)
 
     cut_udf = F.arrow_udf(cut, T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    windows = repeated_windows(texts, window, gram)
-    joined = docs.join(windows, F.col(id_col) == F.col("cut_doc"), "left")
-    rewritten = joined.withColumn("_cut", cut_udf(F.when(F.col("starts").isNotNull(), F.col(text_col)), F.col("starts")))
+    joined = docs.join(repeated_runs(texts, window, gram).withColumnRenamed("runs", "_runs"), F.col(id_col) == F.col("cut_doc"), "left")
+    rewritten = joined.withColumn("_cut", cut_udf(F.when(F.col("_runs").isNotNull(), F.col(text_col)), F.col("_runs")))
     return (rewritten.withColumn(text_col, F.coalesce("_cut.text", text_col))
-            .withColumn("n_removed", F.coalesce("_cut.n_removed", F.lit(0)).cast("long")).drop("_cut", "cut_doc", "starts"))
+            .withColumn("n_removed", F.coalesce("_cut.n_removed", F.lit(0)).cast("long")).drop("_cut", "cut_doc", "_runs"))
