@@ -1,14 +1,15 @@
 """N-gram Jaccard join: documents whose word-shingle sets are nearly equal.
 
-1. A fixed-size table counts shingles by hash slot over all documents. It
-   orders shingles from rare to frequent; any order gives the same links, a
-   good one keeps frequent passages out of the prefixes.
+1. A fixed-size table counts words by hash slot over all documents. A
+   shingle ranks by its rarest word. Any order gives the same links; this one
+   fills the prefixes with shingles that hardly ever meet by chance.
 2. Documents with equal sets collapse into one. Of each set, the rarest
    shingles form the prefix: two sets above the threshold share a prefix
    shingle, and their sizes differ by at most the threshold.
-3. Sets with the same prefix and size form a group. Groups that share a
-   prefix shingle within a size band are chained to the smallest of them, so a
-   list of any length gives as many rows as it has members, not pairs.
+3. Sets with the same prefix and size form a group. Groups that share a prefix
+   shingle are chained in order of size while the next one is near enough in
+   size, so a list of any length gives as many rows as it has members, not
+   pairs.
 4. Chained groups are expanded into families. A family is compared in tiles
    of bounded size, with exact intersections, and each tile returns only a
    spanning forest of its links.
@@ -20,77 +21,75 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.storage import saved, summed_array
-from streamtally.llm.texts import WordHashes, ngram_hashes, text_chunks
+from streamtally.llm.texts import WordHashes, ngram_hashes, sliding, text_chunks
 
-ORDER_SLOTS = 1 << 18
+ORDER_SLOTS = 1 << 20
 TILE_SHINGLES = 1_000_000
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
-    """Distinct ``n``-word shingle hashes, sorted; a shorter text is one shingle, no words none."""
-    if not len(words):
-        return words
-    return np.unique(ngram_hashes(words, min(n, len(words)))) if len(words) >= n else ngram_hashes(
-        np.r_[words, np.uint64(len(words))], len(words) + 1)
+    """Hash of each run of ``n`` words; a shorter text is one shingle, no words none."""
+    if 0 < len(words) < n:
+        return ngram_hashes(np.r_[words, np.uint64(len(words))], len(words) + 1)
+    return ngram_hashes(words, n)
 
 
-def _slot_counts(texts: DataFrame, n: int) -> np.ndarray:
-    """Number of shingles per hash slot over all documents: a table of fixed size."""
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """Number of words per hash slot over all documents: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total, hashes = np.zeros(ORDER_SLOTS, np.int64), WordHashes()
         for _, chunk in text_chunks(batches):
             words = hashes.of([text.lower().split() for text in chunk])
-            total += np.bincount((ngram_hashes(words, n) % np.uint64(ORDER_SLOTS)).astype(np.int64), minlength=ORDER_SLOTS)
+            total += np.bincount((words % np.uint64(ORDER_SLOTS)).astype(np.int64), minlength=ORDER_SLOTS)
         return total
 
-    return summed_array(texts, ORDER_SLOTS, count)
+    return summed_array(texts, ORDER_SLOTS, count, np.uint32)
 
 
 def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of the set, and its prefix (rarest shingles)."""
-    slots = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts, n))
+    """Per document: set size, digests of the set and of its prefix, and the prefix (rarest shingles)."""
+    slots = texts.sparkSession.sparkContext.broadcast(_word_counts(texts))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), slots.value
         for ids, chunk in text_chunks(batches):
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, groups, prefixes = [], [], [], []
             for text in chunk:
-                found = shingles(hashes.of([text.lower().split()]), n)
+                words = hashes.of([text.lower().split()])
+                found, at = np.unique(shingles(words, n), return_index=True)
                 keep = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                rank = np.lexsort((found, counts[(found % np.uint64(ORDER_SLOTS)).astype(np.int64)]))[:keep]
+                rarest = sliding(counts[(words % np.uint64(ORDER_SLOTS)).astype(np.int64)], min(n, len(words)) or 1, np.minimum)
+                prefix = found[np.lexsort((found, rarest[at]))[:keep]]
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                prefixes.append(found[rank].view(np.int64))
+                groups.append(xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(found)))
+                prefixes.append(prefix.view(np.int64))
             lengths = np.r_[0, np.cumsum([len(p) for p in prefixes])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes)))],
-                names=["doc", "n_shingles", "digest", "prefix"])
+                names=["doc", "n_shingles", "digest", "prefix_group", "prefix"])
 
-    return texts.mapInArrow(emit, "doc long, n_shingles long, digest binary, prefix array<long>")
+    return texts.mapInArrow(emit, "doc long, n_shingles long, digest binary, prefix_group binary, prefix array<long>")
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc, family): sets chained by shared prefix shingles of like-sized groups."""
-    groups = sets.groupBy("n_shingles", F.sha2(F.col("prefix").cast("string"), 256).alias("prefix_key")).agg(
-        F.min("doc").alias("head"), F.first("prefix").alias("prefix"))
-    members = sets.select("doc", "n_shingles", F.sha2(F.col("prefix").cast("string"), 256).alias("prefix_key")).join(
-        groups.select("n_shingles", "prefix_key", "head"), ["n_shingles", "prefix_key"]).where("doc != head")
-    # Sizes within the threshold of each other fall into the same band or the next one.
-    band = F.floor(F.log("n_shingles") / F.lit(float(np.log(100 / percent) * (1 + 1e-9)))).cast("long")
-    keys = groups.select("head", F.explode("prefix").alias("shingle"), band.alias("band")).select(
-        "head", "shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-    lists = saved(keys.groupBy("shingle", "band").agg(F.min("head").alias("least"), F.max("head").alias("most"))
-                  .where("least != most"), "ngram-lists")
-    chained = keys.join(lists, ["shingle", "band"]).where("head != least").select(F.col("head").alias("doc"), "least")
-    links = members.select("doc", F.col("head").alias("least")).unionByName(chained).distinct()
-    return connected_components(links, "doc", "least").select(F.col("id").alias("doc"), F.col("component_id").alias("family"))
+def _families(filled: DataFrame, percent: int) -> DataFrame:
+    """(doc, family): the first document of each set, chained by shared prefix shingles of like-sized groups."""
+    groups = filled.groupBy("prefix_group").agg(F.min("doc").alias("head"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
+    by_size = Window.partitionBy("shingle").orderBy("size", "head")
+    chained = groups.select("head", "size", F.explode("prefix").alias("shingle")).select(
+        F.col("head").alias("doc"), "size", F.lag("head").over(by_size).alias("before"), F.lag("size").over(by_size).alias("smaller"))
+    near = chained.where(F.lit(100) * F.col("smaller") >= F.lit(percent) * F.col("size")).select("doc", "before")
+    heads = filled.groupBy("prefix_group").agg(F.min("doc").alias("before"))
+    members = filled.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("prefix_group").alias("prefix_group")).join(heads, "prefix_group")
+    links = members.where("doc != before").select("doc", "before").unionByName(near).distinct()
+    return connected_components(links, "doc", "before").select(F.col("id").alias("doc"), F.col("component_id").alias("family"))
 
 
 def _forest(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
@@ -126,13 +125,12 @@ def _family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) -
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(hashes.of([(t or "").encode().lower().split()]), n).tobytes() for t in batch.column(1).to_pylist()]
+            sets = [np.unique(shingles(hashes.of([(t or "").encode().lower().split()]), n)).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) // 8 for s in sets], pa.int64()),
                                               pa.array(sets, pa.binary())], names=["doc", "family", "size", "shingles"])
 
     members = saved(texts.join(families, "doc").select("doc", "text", "family")
                     .mapInArrow(read, "doc long, family long, size long, shingles binary"), "ngram-families")
-    # Tiles hold like-sized sets, so that most pairs of tiles are out of reach of each other.
     total = members.groupBy("family").agg(F.sum("size").alias("total"))
     tiles = F.ceil(F.col("total") / TILE_SHINGLES).cast("int")
     dealt = members.join(total, "family").withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int"))
@@ -168,11 +166,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     found = saved(_prefixes(texts, n, percent), "ngram-prefixes")
     filled = found.where("n_shingles > 0")
-    sets = filled.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"),
-                                        F.first("prefix").alias("prefix"))
-    links = _family_links(texts, _families(sets, percent), n, percent)
+    links = _family_links(texts, _families(filled, percent), n, percent)
     classes = connected_components(links, "doc", "other").select(F.col("id").alias("head"), "component_id")
     heads = filled.groupBy("digest").agg(F.min("doc").alias("head")).join(classes, "head", "left").select(
         F.col("digest").alias("set"), F.coalesce("component_id", "head").alias("component_id"))
-    return (found.drop("prefix").join(heads, (F.col("digest") == F.col("set")) & (F.col("n_shingles") > 0), "left")
+    return (found.drop("prefix", "prefix_group").join(heads, (F.col("digest") == F.col("set")) & (F.col("n_shingles") > 0), "left")
             .select(F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")))

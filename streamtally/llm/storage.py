@@ -25,15 +25,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 _SLICES = 16
 
 
-def summed_array(df: DataFrame, length: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+def summed_array(df: DataFrame, length: int, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+                 kind: type = np.float64) -> np.ndarray:
     """Sum over all tasks of an array of fixed ``length`` that ``partial`` computes from a task's rows.
 
-    Tasks add the slices up; the caller's process gets one array of that length.
+    Tasks send their part as numbers of ``kind`` and add the slices up; the caller's process gets one array of that length.
     """
     bounds = np.linspace(0, length, _SLICES + 1).astype(int)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.asarray(partial(batches), np.float64)
+        total = np.asarray(partial(batches), kind)
         parts = [total[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "part"])
 
@@ -41,7 +42,7 @@ def summed_array(df: DataFrame, length: int, partial: Callable[[Iterator[pa.Reco
         total: np.ndarray | float = 0.0
         for batch in batches:
             for part in batch.column("part"):
-                total = total + np.frombuffer(part.as_py(), np.float64)
+                total = total + np.frombuffer(part.as_py(), kind).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "part"])
 
     schema = "slice int, part binary"
