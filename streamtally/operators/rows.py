@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,23 +53,6 @@ def rebalance(df: DataFrame, workers: int) -> DataFrame:
     return df.repartition(workers)
 
 
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    A small or unsplittable input (for example one Parquet row group) is read
-    by one or two tasks, and per-row work that no shuffle precedes would run
-    there alone. Large inputs have more splits than cores and pass through
-    unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Sessions without RDD access (Spark Connect) keep the input as read.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def suffix_words(df: DataFrame, word_col: str = "word", suffix: str = "!!!") -> DataFrame:
     """Replace ``word_col`` by the word followed by ``suffix`` (null stays null)."""
     return df.withColumn(word_col, append_suffix(word_col, suffix))

@@ -29,9 +29,12 @@ CMS_DEPTH = 5
 
 def approx_distinct_words(words: DataFrame, group_col: str, word_col: str = "word",
                           lg_k: int = HLL_LG_K) -> DataFrame:
-    """(group, distinct_words): HyperLogLog estimate of distinct words per group."""
+    """(group, distinct_words): HyperLogLog estimate of distinct words per group.
+
+    The empty word counts as a word; null rows keep their group and add none.
+    """
     return (words.groupBy(group_col)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(word_col), lg_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("_"), word_col), lg_k))
                  .cast("double").alias("distinct_words")))
 
 

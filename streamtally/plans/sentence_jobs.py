@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import string_hash_key
-from streamtally.operators.rows import drop_null, spread_if_few_splits
+from streamtally.operators.rows import drop_null
 from streamtally.operators.timeline import running_count_changelog as changelog_of
 from streamtally.operators.words import count_words, explode_words
 from streamtally.plans.sql_fragments import java_hash_sql, split_sql
@@ -40,7 +40,7 @@ def drop_null_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, key): each sentence keyed by its 32-bit base-31 string hash."""
-    lines = spread_if_few_splits(sentence_lines(spark, tables_dir))
+    lines = sentence_lines(spark, tables_dir)
     return lines.select("line_id", string_hash_key("sentence").alias("key"))
 
 
@@ -68,14 +68,15 @@ def running_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changelog of a running word count fed with hourly batches of sentence lines.
 
     The rows are written once, tagged with their hour (the batch), as a table
-    partitioned by hour; the job returns that table.
+    partitioned by hours since 1970, which no time zone repeats; the job returns
+    that table.
     """
     changes = changelog_of(sentence_lines(spark, tables_dir), "sentence", "landed_at",
                            period="1 hour", period_col="hour")
     folder = new_run_dir(spark, "running_count_changelog")
-    changes.write.partitionBy("hour").parquet(folder)
-    # Read back with the written schema, so the hour is not left to inference.
-    return spark.read.schema(changes.schema).parquet(folder).select("hour", "word", "count")
+    batches = changes.withColumn("epoch_hour", F.floor(F.unix_seconds("hour") / 3600).cast("bigint"))
+    batches.write.partitionBy("epoch_hour").parquet(folder)
+    return spark.read.schema(batches.schema).parquet(folder).select("hour", "word", "count")
 
 
 def kafka_write_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,10 +42,15 @@ from streamtally.streaming.running import (
 # running job: bounds each batch's input while keeping per-batch overhead low.
 SENTENCE_FILES_PER_BATCH = 16
 
+# Files of stored records or ticks per micro-batch: bounds each batch's input.
+RECORD_FILES_PER_BATCH = 64
 
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def topic_stream(spark: SparkSession, tables_dir: str,
+                 files_per_batch: int = RECORD_FILES_PER_BATCH) -> DataFrame:
     """The ``topic_records`` table of ``tables_dir`` read as a record stream."""
-    return read_table_stream(spark, tables_dir, "topic_records", schema=TOPIC_RECORD_SCHEMA)
+    return read_table_stream(spark, tables_dir, "topic_records", schema=TOPIC_RECORD_SCHEMA,
+                             max_files_per_trigger=files_per_batch)
 
 
 # ------------------------------------------------------------- topic counts
@@ -125,9 +130,10 @@ def topic_records_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- ticks
 
-def tick_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tick_stream(spark: SparkSession, tables_dir: str,
+                files_per_batch: int = RECORD_FILES_PER_BATCH) -> DataFrame:
     """The ``word_ticks`` table read as a stream."""
-    return read_table_stream(spark, tables_dir, "word_ticks")
+    return read_table_stream(spark, tables_dir, "word_ticks", max_files_per_trigger=files_per_batch)
 
 
 def running_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:

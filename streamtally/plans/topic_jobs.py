@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from streamtally.operators import records as rec
 from streamtally.operators.sketches import approx_distinct_words as approx_distinct
 from streamtally.operators.sketches import heavy_hitters
-from streamtally.functions.text import decode_utf8
+from streamtally.functions.text import decode_utf8, split_words
 from streamtally.operators.timeline import hour_of
-from streamtally.operators.rows import spread_if_few_splits
-from streamtally.operators.words import explode_words
 from streamtally.plans.sql_fragments import TOPIC_COUNTS_CTES, utf8_text_sql
 from streamtally.sources.tables import table_path
 from streamtally.sources.topic import read_topic_folder
@@ -24,14 +22,9 @@ from streamtally.sources.topic import read_topic_folder
 TEXT_TOPIC = "lines.raw"
 
 
-def topic_records(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    """The landed topic records of ``tables_dir``.
-
-    ``spread`` is for jobs whose heavy per-row work comes before any
-    shuffle: rows are spread over all cores when the table has fewer splits.
-    """
-    records = read_topic_folder(spark, table_path(tables_dir, "topic_records"))
-    return spread_if_few_splits(records) if spread else records
+def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic records of ``tables_dir``."""
+    return read_topic_folder(spark, table_path(tables_dir, "topic_records"))
 
 
 def topic_word_counts(spark: SparkSession, tables_dir: str,
@@ -87,7 +80,7 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str, phi: float = 0.001,
     Every word at or above the share is returned, none below ``phi - eps``,
     and each count is within ``eps`` of all words below the true count.
     """
-    words = rec.topic_words(topic_records(spark, tables_dir, spread=True), TEXT_TOPIC)
+    words = rec.topic_words(topic_records(spark, tables_dir), TEXT_TOPIC)
     return heavy_hitters(words, phi, eps)
 
 
@@ -96,9 +89,10 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Redelivered copies add no new words, so the records need no dedup here.
     """
-    records = topic_records(spark, tables_dir, spread=True)
+    records = topic_records(spark, tables_dir)
     texts = records.select("topic", decode_utf8("value").alias("str"))
-    words = explode_words(texts, "str", keep=("topic",), pos_col=None)
+    # A topic whose texts hold no word keeps its rows, with a null word.
+    words = texts.select("topic", F.explode_outer(split_words(F.col("str"))).alias("word"))
     return approx_distinct(words, "topic", "word")
 
 

@@ -14,6 +14,7 @@ is reachable.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,12 +111,12 @@ def write_kafka_stream(rows: DataFrame, bootstrap_servers: str, checkpoint: str,
     return writer.start()
 
 
-def as_topic_records(rows: DataFrame, partitions: int) -> DataFrame:
+def as_topic_records(rows: DataFrame, partitions: int, first_offset: int = 0) -> DataFrame:
     """Give ``key``, ``value``, ``topic`` rows Kafka's record layout.
 
     Records with equal keys go to the same partition (a hash of the key);
     keyless records spread over all partitions. Offsets are unique within each
-    partition and increase in write order within a task. The timestamp is the
+    partition, start at ``first_offset`` and increase in write order within a task. The timestamp is the
     append time. No shuffle is needed.
     """
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(partitions))
@@ -125,7 +126,7 @@ def as_topic_records(rows: DataFrame, partitions: int) -> DataFrame:
         encode_utf8("value").alias("value"),
         F.col("topic"),
         F.when(F.col("key").isNull(), spread).otherwise(by_key).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
@@ -135,9 +136,16 @@ def write_topic_folder(rows: DataFrame, path: str, partitions: int = 8) -> None:
     """Append ``key``, ``value``, ``topic`` rows to a record folder.
 
     The folder is partitioned by topic and holds records in Kafka's row
-    layout, readable with :func:`read_topic_folder`.
+    layout, readable with :func:`read_topic_folder`. Offsets go on after the
+    largest one stored. One writer at a time may append.
     """
-    (as_topic_records(rows, partitions)
+    try:
+        stored = rows.sparkSession.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    (as_topic_records(rows, partitions, 0 if stored is None else stored + 1)
      .write.mode("append").partitionBy("topic").parquet(path))
 
 

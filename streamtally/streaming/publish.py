@@ -1,7 +1,7 @@
 """Replay-safe publication of micro-batch output.
 
 A sink of this module receives each micro-batch with its batch id, writes
-the batch under ``batch_id=<id>`` with dynamic partition overwrite, and then
+the batch into its own folder ``batch_id=<id>``, and then
 records the id in a commit table. A replayed batch (same id after a restart)
 replaces its own earlier output instead of adding to it, and readers only see
 batches whose commit was recorded, so a half-written batch is never read.
@@ -44,15 +44,10 @@ class BatchFolderSink:
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows under ``folder`` and record its commit.
 
-    The data write replaces only the ``batch_id`` partition it writes
-    (dynamic partition overwrite), so a replay of the same batch overwrites
-    its earlier rows.
+    The write replaces the batch's own folder, so a replay overwrites its
+    earlier rows, also when it has none itself.
     """
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(f"{folder}/{_DATA}"))
+    rows.write.mode("overwrite").parquet(f"{folder}/{_DATA}/batch_id={batch_id}")
     # One row, built on the JVM side (no Python data to ship).
     (rows.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
      .write.mode("append").parquet(f"{folder}/{_COMMITS}"))
@@ -70,7 +65,9 @@ def committed_batches(spark: SparkSession, folder: str, schema: T.StructType | N
     try:
         commits = spark.read.parquet(f"{folder}/{_COMMITS}").distinct()
         data = spark.read.parquet(f"{folder}/{_DATA}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         # No commit table or no data folder yet: nothing with rows was published.
         if schema is None:
             raise FileNotFoundError(f"no published rows in {folder}") from None

@@ -1,4 +1,4 @@
-"""The hard-coded demo inputs of the original word-stream jobs, with their results."""
+"""Small worked examples of the word-stream operators, with their results."""
 
 from __future__ import annotations
 
@@ -25,28 +25,28 @@ def test_sentence_word_count(spark):
 
 
 def _topic_state(spark):
-    values = ["abc", "xyz", "hello world", "hello stream", "abc xyz", "big data"]
+    values = ["red", "blue", "green tea", "green leaf", "red blue", "old map"]
     return count_words(spark.createDataFrame([(v,) for v in values], "str string"), "str")
 
 
 def test_topic_value_counts(spark):
     assert _counts(_topic_state(spark)) == {
-        "abc": 2, "xyz": 2, "hello": 2, "world": 1, "stream": 1, "big": 1, "data": 1}
+        "red": 2, "blue": 2, "green": 2, "tea": 1, "leaf": 1, "old": 1, "map": 1}
 
 
 def test_count_responses(spark):
     requests = spark.createDataFrame(
-        [(1, "hello data big"), (2, "hello nope hello"), (3, " "), (4, None)],
+        [(1, "green map old"), (2, "green nope green"), (3, " "), (4, None)],
         "request_id long, args string")
     got = {r.request_id: json.loads(r.response)
            for r in count_responses(requests, _topic_state(spark)).collect()}
-    assert got == {1: [["hello", 2], ["data", 1], ["big", 1]],
-                   2: [["hello", 2], ["nope", None], ["hello", 2]],
+    assert got == {1: [["green", 2], ["map", 1], ["old", 1]],
+                   2: [["green", 2], ["nope", None], ["green", 2]],
                    3: [], 4: []}
     rows = lookup_request_words(requests, _topic_state(spark)).orderBy("request_id", "pos").collect()
     assert [(r.request_id, r.pos, r.word, r["count"]) for r in rows] == [
-        (1, 0, "hello", 2), (1, 1, "data", 1), (1, 2, "big", 1),
-        (2, 0, "hello", 2), (2, 1, "nope", None), (2, 2, "hello", 2)]
+        (1, 0, "green", 2), (1, 1, "map", 1), (1, 2, "old", 1),
+        (2, 0, "green", 2), (2, 1, "nope", None), (2, 2, "green", 2)]
 
 
 def test_split_responses(spark):

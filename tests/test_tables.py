@@ -1,24 +1,17 @@
-"""Stored tables as a single file or a folder, and spreading narrow inputs."""
+"""Stored tables as a single file or a folder."""
 
 from __future__ import annotations
 
 import os
 
-from streamtally.operators.rows import spread_if_few_splits
+from streamtally.operators.sampling import dense_index, sample_with_replacement
+from streamtally.plans.topic_jobs import approx_distinct_words
 from streamtally.sources.tables import read_table, read_table_stream
-from streamtally.streaming.publish import BatchFolderSink, committed_batches
+from streamtally.sources.topic import read_topic_folder, write_topic_folder
+from streamtally.streaming.publish import BatchFolderSink, committed_batches, write_batch
 from streamtally.streaming.runner import run_until_caught_up
 
 
-def test_spread_only_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_if_few_splits(narrow).rdd.getNumPartitions() == cores
-    assert spread_if_few_splits(wide) is wide
-    assert sorted(r.id for r in spread_if_few_splits(narrow).collect()) == list(range(100))
-
-
 def test_stream_a_table_stored_as_folder(spark, scratch):
     tables = os.path.join(scratch, "tables")
     rows = spark.range(30).selectExpr("id AS tick_id", "concat('w', id % 4) AS word")
@@ -31,3 +24,40 @@ def test_stream_a_table_stored_as_folder(spark, scratch):
     got = committed_batches(spark, out)
     assert sorted(r.tick_id for r in got.collect()) == list(range(30))
     assert got.select("batch_id").distinct().count() >= 3
+
+
+def test_a_replay_without_rows_clears_its_batch(spark, scratch):
+    rows = spark.range(5).selectExpr("id AS tick_id")
+    for batch, batch_id in ((rows, 0), (rows, 1), (rows.limit(0), 1)):
+        write_batch(batch, scratch, batch_id)
+    assert {r.batch_id for r in committed_batches(spark, scratch).collect()} == {0}
+
+
+def test_appended_records_get_new_offsets(spark, scratch):
+    rows = spark.range(10).selectExpr("CAST(id AS STRING) AS key", "'v' AS value", "'t' AS topic")
+    write_topic_folder(rows, scratch)
+    write_topic_folder(rows, scratch)
+    stored = read_topic_folder(spark, scratch)
+    assert stored.select("partition", "offset").distinct().count() == stored.count() == 20
+
+
+def test_index_of_a_large_table_is_dense(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        keys = spark.range(2_000_000).selectExpr("id * 3 AS k", "repeat('x', 20) AS extra")
+        got = dense_index(keys, "k").selectExpr("count(*)", "count(distinct _idx)", "min(_idx)", "max(_idx)", "max(abs(k - 3 * _idx))").first()
+        assert tuple(got) == (2_000_000, 2_000_000, 0, 1_999_999, 0)
+        assert sample_with_replacement(spark, keys, 20_000, 1, "k").count() == 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_distinct_words_count_the_empty_word_and_keep_empty_topics(spark, scratch):
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", "   "), ("d", "x y x")], "topic string, value string")
+    write_topic_folder(rows.selectExpr("CAST(NULL AS STRING) AS key", "value", "topic"), f"{scratch}/topic_records.parquet")
+    got = {r.topic: round(r.distinct_words) for r in approx_distinct_words(spark, scratch).collect()}
+    assert got == {"a": 1, "b": 0, "c": 0, "d": 2}
