@@ -29,7 +29,7 @@ from streamtally.llm.storage import saved, summed_array
 from streamtally.llm.texts import WordHashes, ngram_hashes, sliding, text_chunks
 
 ORDER_SLOTS = 1 << 20
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 400_000
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -129,7 +129,7 @@ def _family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) -
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) // 8 for s in sets], pa.int64()),
                                               pa.array(sets, pa.binary())], names=["doc", "family", "size", "shingles"])
 
-    members = saved(texts.join(families, "doc").select("doc", "text", "family")
+    members = saved(texts.join(families.hint("shuffle_merge"), "doc").select("doc", "text", "family")
                     .mapInArrow(read, "doc long, family long, size long, shingles binary"), "ngram-families")
     total = members.groupBy("family").agg(F.sum("size").alias("total"))
     tiles = F.ceil(F.col("total") / TILE_SHINGLES).cast("int")

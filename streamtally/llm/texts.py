@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 
 CHUNK_BYTES = 4 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from streamtally.llm.texts import text_chunks
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 250_000
 CONTEXT_WORDS = 6
 STEM_CHARS = range(4, 9)
 EDGE = "\"'`.,;:!?()[]{}<>*_-~/\\|“”„‘’«»…¡¿"
@@ -148,22 +148,23 @@ def _pure(counts: DataFrame, support: int, purity: float, limit: int) -> list[st
     return [row["term"] for row in rows]
 
 
-def learn(labelled: DataFrame, max_per_class: int = 6_000, evidence: float = 14.0, purity: float = 0.97,
+def learn(docs: DataFrame, labels: DataFrame, max_per_class: int = 6_000, evidence: float = 14.0, purity: float = 0.97,
           max_terms: int = 20_000) -> ToxicityModel:
-    """Fit the lexicon and the weights on columns doc_id, text and toxic (0 or 1).
+    """Fit the lexicon and the weights on docs (doc_id, text) and labels (doc_id, toxic).
 
-    At most ``max_per_class`` documents of either class are read, those with
-    the smallest hashed ids; other labels and null texts are left out. A term
+    At most ``max_per_class`` labels of either class (0 and 1) are used, those
+    with the smallest hashed ids, so their list is small enough to broadcast
+    whatever the size of ``docs``. Null texts are left out. A term
     needs so many distinct contexts in toxic texts that finding them all there
     by chance has a log-probability below minus ``evidence``. Without usable
     documents of both classes the model scores every text near 0.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null and doc_id is not null")
+    usable = labels.where("toxic in (0, 1) and doc_id is not null")
     picked = None
     for label in (0, 1):
         ids = usable.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
         picked = ids if picked is None else picked.unionByName(ids)
-    texts = usable.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("long").alias("toxic"), "text").persist()
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("long").alias("toxic"), "text").persist()
     try:
         share = texts.agg(F.avg("toxic")).first()[0] or 1.0
         support = int(np.ceil(evidence / -np.log(min(share, 0.9))))

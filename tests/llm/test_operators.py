@@ -195,11 +195,11 @@ def test_toxicity_of_held_out_texts(spark, nothing):
         rows.append((i, " ".join(text), toxic))
     rows += [(None, "blockhead", 1), (1000, None, 0), (1001, "", 0), (1002, "fine", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.learn(table.where("doc_id is null or doc_id < 600 or doc_id >= 1000"))
+    model = toxicity.learn(table, table.where("doc_id is null or doc_id < 600 or doc_id >= 1000"))
     scores = {r.doc_id: r.score for r in table.select("doc_id", toxicity.toxicity_score(model, table.text).alias("score")).collect()}
     assert all((scores[i] >= 0.7) == (toxic == 1) for i, _, toxic in rows if i is not None and 600 <= i < 1000)
     assert scores[1000] == scores[1001] < 0.7
-    assert toxicity.learn(nothing.selectExpr("doc_id", "text", "1 AS toxic")).terms == ()
+    assert toxicity.learn(nothing, nothing.selectExpr("doc_id", "1 AS toxic")).terms == ()
 
 
 def test_lexicon_matches_terms_one_edit_away():
