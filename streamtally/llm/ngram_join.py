@@ -59,7 +59,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), slots.value
         for ids, chunk in text_chunks(batches):
-            sizes, digests, groups, prefixes = [], [], [], []
+            sizes, digests, groups, prefixes, seen = [], [], [], [], set()
             for text in chunk:
                 words = hashes.of([text.lower().split()])
                 found, at = np.unique(shingles(words, n), return_index=True)
@@ -69,7 +69,9 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 groups.append(xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(found)))
-                prefixes.append(prefix.view(np.int64))
+                # Of the texts here with the same prefix and size, the first one speaks for the group.
+                prefixes.append((found[:0] if groups[-1] in seen else prefix).view(np.int64))
+                seen.add(groups[-1])
             lengths = np.r_[0, np.cumsum([len(p) for p in prefixes])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.binary()),
@@ -80,16 +82,19 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _families(filled: DataFrame, percent: int) -> DataFrame:
-    """(doc, family): the first document of each set, chained by shared prefix shingles of like-sized groups."""
-    groups = filled.groupBy("prefix_group").agg(F.min("doc").alias("head"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
-    by_size = Window.partitionBy("shingle").orderBy("size", "head")
-    chained = groups.select("head", "size", F.explode("prefix").alias("shingle")).select(
-        F.col("head").alias("doc"), "size", F.lag("head").over(by_size).alias("before"), F.lag("size").over(by_size).alias("smaller"))
-    near = chained.where(F.lit(100) * F.col("smaller") >= F.lit(percent) * F.col("size")).select("doc", "before")
+    """(doc, family, tiles): the first document of each set, chained by shared prefix shingles of like-sized groups."""
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "doc")
+    chained = filled.select("doc", "n_shingles", F.explode("prefix").alias("shingle")).select(
+        "doc", "n_shingles", F.lag("doc").over(by_size).alias("before"), F.lag("n_shingles").over(by_size).alias("smaller"))
+    near = chained.where(F.lit(100) * F.col("smaller") >= F.lit(percent) * F.col("n_shingles")).select("doc", "before")
     heads = filled.groupBy("prefix_group").agg(F.min("doc").alias("before"))
-    members = filled.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("prefix_group").alias("prefix_group")).join(heads, "prefix_group")
-    links = members.where("doc != before").select("doc", "before").unionByName(near).distinct()
-    return connected_components(links, "doc", "before").select(F.col("id").alias("doc"), F.col("component_id").alias("family"))
+    members = filled.select("doc", "prefix_group").join(heads, "prefix_group").where("doc != before").select("doc", "before")
+    chains = connected_components(members.unionByName(near).distinct(), "doc", "before").select(
+        F.col("id").alias("doc"), F.col("component_id").alias("family"))
+    sets = filled.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
+    families = saved(chains.join(sets, "doc").select("doc", "family", "n_shingles"), "ngram-families")
+    tiles = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"), F.count("*").alias("n")).where("n > 1")
+    return families.join(tiles, "family").select("doc", "family", "tiles")
 
 
 def _forest(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
@@ -126,14 +131,13 @@ def _family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) -
         hashes = WordHashes()
         for batch in batches:
             sets = [np.unique(shingles(hashes.of([(t or "").encode().lower().split()]), n)).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) // 8 for s in sets], pa.int64()),
-                                              pa.array(sets, pa.binary())], names=["doc", "family", "size", "shingles"])
-
-    members = saved(texts.join(families.hint("shuffle_merge"), "doc").select("doc", "text", "family")
-                    .mapInArrow(read, "doc long, family long, size long, shingles binary"), "ngram-families")
-    total = members.groupBy("family").agg(F.sum("size").alias("total"))
-    tiles = F.ceil(F.col("total") / TILE_SHINGLES).cast("int")
-    dealt = members.join(total, "family").withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), pa.array(sets, pa.binary())],
+                                             names=["doc", "family", "tiles", "shingles"])
+
+    # The same join at every size: families grow with the corpus.
+    members = (texts.join(families.hint("shuffle_merge"), "doc").select("doc", "text", "family", "tiles")
+               .mapInArrow(read, "doc long, family long, tiles int, shingles binary"))
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     meets = dealt.select("doc", "family", "shingles", "tile", other).select(
         "doc", "family", "shingles", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
