@@ -84,9 +84,13 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
 def _families(filled: DataFrame, percent: int) -> DataFrame:
     """(doc, family, tiles): the first document of each set, chained by shared prefix shingles of like-sized groups."""
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "doc")
-    chained = filled.select("doc", "n_shingles", F.explode("prefix").alias("shingle")).select(
-        "doc", "n_shingles", F.lag("doc").over(by_size).alias("before"), F.lag("n_shingles").over(by_size).alias("smaller"))
-    near = chained.where(F.lit(100) * F.col("smaller") >= F.lit(percent) * F.col("n_shingles")).select("doc", "before")
+    listed = filled.select("doc", "n_shingles", F.explode("prefix").alias("shingle"))
+    smaller = F.coalesce(F.lag("n_shingles").over(by_size), F.lit(0))
+    # A chain links to its first member, so that a long one is a star at once.
+    heads_chain = F.lit(100) * smaller < F.lit(percent) * F.col("n_shingles")
+    chained = listed.withColumn("head", F.when(heads_chain, F.col("doc")))
+    near = chained.select("doc", F.last("head", ignorenulls=True).over(
+        by_size.rowsBetween(Window.unboundedPreceding, 0)).alias("before")).where("doc != before")
     heads = filled.groupBy("prefix_group").agg(F.min("doc").alias("before"))
     members = filled.select("doc", "prefix_group").join(heads, "prefix_group").where("doc != before").select("doc", "before")
     chains = connected_components(members.unionByName(near).distinct(), "doc", "before").select(
