@@ -59,6 +59,27 @@ def snapshot(changelog: DataFrame, key: str = "word", value: str = "count",
     return latest_per_key(rows, [key], [value], batch_col)
 
 
+def compacted(changelog: DataFrame, keep_batches: int = 10, key: str = "word",
+              value: str = "count", batch_col: str = "batch_id",
+              attempt_col: str = "attempt") -> DataFrame:
+    """The changelog with all but its newest batches folded into a snapshot.
+
+    The ``keep_batches`` newest batches (``part`` = tail) keep the rows of
+    their last attempt, so they can still be replayed. Of the older ones each
+    key keeps its latest row (``part`` = snapshot), with the batch and attempt
+    that wrote it. Read as a changelog, the result has the same state.
+    """
+    newest = (changelog.select(batch_col).distinct().orderBy(F.desc(batch_col))
+              .limit(keep_batches).agg(F.min(batch_col)).first()[0])
+    rows = last_attempts(changelog, batch_col, attempt_col)
+    columns = [batch_col, attempt_col, key, value]
+    tail = rows.where(F.col(batch_col) >= F.lit(newest)).select(*columns).distinct()
+    old = latest_per_key(rows.where(F.col(batch_col) < F.lit(newest)), [key],
+                         [attempt_col, value], batch_col).select(*columns)
+    return (old.select(F.lit("snapshot").alias("part"), "*")
+            .unionByName(tail.select(F.lit("tail").alias("part"), "*")))
+
+
 def replayed_batches(changelog: DataFrame, key: str = "word", value: str = "count",
                      batch_col: str = "batch_id",
                      attempt_col: str = "attempt") -> DataFrame:

@@ -2,13 +2,9 @@
 
 Redelivered copies of a record share (topic, partition, offset) and are
 identical in every column, so every operator that must count a record once
-keeps one row per record id. Two ways are used:
-
-* narrow rows (ids, keys, timestamps): a distinct, planned as a hash
-  aggregate with a map-side step that collapses copies before the shuffle;
-* rows with record values: only copied ids are shuffled, everything else
-  passes an anti join against the (usually small, broadcast) copied-id set,
-  and word counts subtract the copies' extra words instead.
+starts from a distinct over the record id and the columns it uses. That plans
+as a hash aggregate: one scan, copies collapse within each input task, and the
+rest meets in one shuffle, however many records were delivered again.
 """
 
 from __future__ import annotations
@@ -38,23 +34,6 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*keep).distinct()
 
 
-def distinct_rows(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per record id with ``columns``, shuffling only copied records.
-
-    Rows whose id occurs once pass through an anti join against the set of
-    copied ids (found with a shuffle of the id columns alone); only the rows
-    of copied ids are deduplicated with a shuffle. While copies are few the
-    id set is small and adaptive execution broadcasts it, so record values
-    of the other rows never cross the network.
-    """
-    keep = list(dict.fromkeys([*RECORD_ID, *columns]))
-    copied = copied_records(records).select(*RECORD_ID)
-    rows = records.select(*keep)
-    once = rows.join(copied, RECORD_ID, "left_anti")
-    deduped = rows.join(copied, RECORD_ID, "left_semi").distinct()
-    return once.unionByName(deduped)
-
-
 def topic_texts(records: DataFrame, topic: str | None = None,
                 text_col: str = "str") -> DataFrame:
     """Distinct records of ``topic`` with their value decoded to text.
@@ -64,7 +43,7 @@ def topic_texts(records: DataFrame, topic: str | None = None,
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return (distinct_rows(records, "value", "timestamp")
+    return (distinct_records(records, "value", "timestamp")
             .withColumn(text_col, decode_utf8("value"))
             .drop("value"))
 
@@ -76,53 +55,17 @@ def topic_words(records: DataFrame, topic: str | None = None,
     return explode_words(texts, "str", keep=keep, pos_col=pos_col)
 
 
-def copied_records(records: DataFrame) -> DataFrame:
-    """(topic, partition, offset, copies) of record ids delivered more than once.
-
-    Only the id columns are shuffled, after a map-side partial count.
-    """
-    return (records.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
-
-
-def _copied_texts(records: DataFrame) -> DataFrame:
-    """One row per redelivered record: its id, value, timestamp and copies."""
-    return (records.join(copied_records(records), RECORD_ID)
-            .select(*RECORD_ID, "value", "timestamp", "copies")
-            .distinct())
-
-
-def _words_of(rows: DataFrame, by: dict[str, Column], *extra: Column) -> DataFrame:
-    texts = rows.select(*[expr.alias(name) for name, expr in by.items()], *extra,
-                        decode_utf8("value").alias("str"))
-    kept = (*by, *[c for c in texts.columns if c not in by and c != "str"])
-    return explode_words(texts, "str", keep=kept, pos_col=None)
-
-
 def record_word_counts(records: DataFrame, topic: str | None = None,
                        by: dict[str, Column] | None = None) -> DataFrame:
     """(…by, word, count): occurrences of each word over the distinct records.
 
-    Exact, with each (topic, partition, offset) counted once, without
-    shuffling record values: the words of all rows are counted with a
-    map-side partial count, the words of the extra copies of redelivered
-    records are counted apart (their ids come from a shuffle of the id
-    columns alone), and the second count is subtracted.
-
     ``by`` maps extra grouping columns (for example the hour of the record
-    time) to expressions over the record; copies are identical, so they
-    agree on them.
+    time) to expressions over the record.
     """
-    if topic is not None:
-        records = records.where(F.col("topic") == topic)
     by = by or {}
-    keys = [*by, "word"]
-    all_counts = _words_of(records, by).groupBy(*keys).agg(F.count(F.lit(1)).alias("_all"))
-    extra = (_words_of(_copied_texts(records), by, F.col("copies"))
-             .groupBy(*keys).agg(F.sum(F.col("copies") - 1).alias("_extra")))
-    return (all_counts.join(extra, keys, "left")
-            .select(*keys, (F.col("_all") - F.coalesce(F.col("_extra"), F.lit(0)))
-                    .alias("count")))
+    texts = topic_texts(records, topic).select(*[expr.alias(name) for name, expr in by.items()], "str")
+    words = explode_words(texts, "str", keep=tuple(by), pos_col=None)
+    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def decoded_key(col: str = "key"):
@@ -153,7 +96,7 @@ def landable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_landable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`landable` over the distinct records of a table."""
-    return landable(distinct_rows(records, "key", "value", "timestamp"))
+    return landable(distinct_records(records, "key", "value", "timestamp"))
 
 
 def key_counts(records: DataFrame) -> DataFrame:

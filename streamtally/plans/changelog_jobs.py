@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators.changelog import merge_counts, replayed_batches, snapshot
+from streamtally.operators.changelog import compacted, merge_counts, replayed_batches, snapshot
 from streamtally.plans.sql_fragments import SNAPSHOT_CTES, TOPIC_COUNTS_CTES
 from streamtally.plans.topic_jobs import topic_word_counts
 from streamtally.session import new_run_dir
@@ -31,6 +31,17 @@ def replayed_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replayed_batches(count_updates(spark, tables_dir))
 
 
+def word_count_changelog_compaction(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The changelog with all batches but the ``n`` newest folded into a snapshot, written as a table.
+
+    ``snapshot`` of the written table gives the state of the whole changelog,
+    from one row per word of the old batches.
+    """
+    folder = new_run_dir(spark, "word_count_changelog_compaction")
+    compacted(count_updates(spark, tables_dir), n).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def merge_counts_into_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published snapshot plus the topic's word counts, written as a new snapshot.
 
@@ -74,6 +85,20 @@ SELECT b.batch_id, b.attempts::INTEGER AS attempts,
                EXCEPT SELECT word, count FROM firsts f WHERE f.batch_id = b.batch_id) AS changed
 FROM bounds b"""
 
+WORD_COUNT_CHANGELOG_COMPACTION_SQL = """
+WITH last_attempt AS (
+  SELECT batch_id, max(attempt) AS attempt FROM count_updates GROUP BY batch_id),
+final_rows AS (
+  SELECT DISTINCT batch_id, attempt, word, count
+  FROM count_updates JOIN last_attempt USING (batch_id, attempt)),
+newest AS (SELECT batch_id FROM last_attempt ORDER BY batch_id DESC LIMIT 10),
+old AS (
+  SELECT * FROM final_rows WHERE batch_id NOT IN (SELECT batch_id FROM newest)
+  QUALIFY row_number() OVER (PARTITION BY word ORDER BY batch_id DESC) = 1)
+SELECT 'snapshot' AS part, * FROM old
+UNION ALL
+SELECT 'tail', * FROM final_rows WHERE batch_id IN (SELECT batch_id FROM newest)"""
+
 MERGE_COUNTS_INTO_SNAPSHOT_SQL = f"""
 WITH {SNAPSHOT_CTES},
 {TOPIC_COUNTS_CTES}

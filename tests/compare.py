@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["topic_records", "sentence_lines", "word_requests", "word_ticks",
-          "number_triples", "count_updates", "phrase_pool"]
+          "number_triples", "count_updates", "phrase_pool",
+          "landing_commits"]
 
 
 def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:

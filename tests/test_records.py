@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from streamtally.operators.changelog import compacted, snapshot
+from streamtally.sources.topic import read_topic_folder
 from streamtally.operators import records as rec
 from streamtally.operators.words import count_words
 from streamtally.sources.topic import TOPIC_RECORD_SCHEMA
@@ -55,8 +57,7 @@ def test_hot_copy_group_counts_once(spark):
 def test_no_copies_passes_every_row(spark):
     rows = [_row(i, f"x{i}".encode(), partition=i % 3) for i in range(50)]
     df = _records(spark, rows)
-    assert rec.copied_records(df).count() == 0
-    assert rec.distinct_rows(df, "value").count() == 50
+    assert rec.distinct_records(df, "value").count() == 50
 
 
 def test_landing_split_and_late_records(spark):
@@ -69,3 +70,26 @@ def test_landing_split_and_late_records(spark):
         (3, "null_value"), (4, "invalid_utf8")]
     late = {r.offset: r.lateness_us for r in rec.late_records(df, bucket_offsets=2).collect()}
     assert late == {2: 7 * 60 * 1_000_000, 5: 60 * 1_000_000}
+
+
+def test_compacted_changelog_keeps_its_state_after_a_replay(spark):
+    rows = [(batch, 1, word, 10 * batch + len(word or "")) for batch in range(1, 8) for word in ("a", "", None, f"w{batch}")]
+    log = spark.createDataFrame([*rows, *rows[:3], (3, 2, "a", 99)], "batch_id long, attempt int, word string, count long")
+    short = compacted(log, keep_batches=3)
+    replay = spark.createDataFrame([(6, 2, "b", 1)], log.schema)
+    assert short.where("part = 'tail'").count() == 12
+    for one, two in [(log, short.drop("part")), (log.union(replay), short.drop("part").union(replay))]:
+        assert sorted(map(str, snapshot(one).collect())) == sorted(map(str, snapshot(two).collect()))
+    again = compacted(short.drop("part"), keep_batches=3)
+    assert sorted(map(str, again.collect())) == sorted(map(str, short.collect()))
+    assert compacted(log.limit(0)).count() == 0
+
+
+def test_word_counts_scan_the_records_once_without_broadcasts(spark, sf001):
+    records = read_topic_folder(spark, f"{sf001}/topic_records.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = rec.record_word_counts(records, "lines.raw")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
