@@ -7,10 +7,13 @@
    shingles form the prefix: two sets above the threshold share a prefix
    shingle, and their sizes differ by at most the threshold.
 3. Sets with the same prefix and size form a group. Groups that share a prefix
-   shingle are chained in order of size while the next one is near enough in
-   size, so a list of any length gives as many rows as it has members, not
-   pairs.
-4. Chained groups are expanded into families. A family is compared in tiles
+   shingle with few others pair up, and a pair stays only if it shares as many
+   prefix shingles as its sizes demand, so chance meetings go. Groups that
+   share one with many others are chained in order of size while the next one
+   is near enough in size: one row per member, not per pair. A pair that meets
+   in any long list is in one chain, so the count over short lists is exact
+   for all others.
+4. Paired and chained groups are expanded into families. A family is compared in tiles
    of bounded size, with exact intersections, and each tile returns only a
    spanning forest of its links.
 5. Links give the components.
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
@@ -30,6 +33,7 @@ from streamtally.llm.texts import WordHashes, ngram_hashes, sliding, text_chunks
 
 ORDER_SLOTS = 1 << 20
 TILE_SHINGLES = 400_000
+SHORT_LIST = 16
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -81,16 +85,40 @@ def _prefixes(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(emit, "doc long, n_shingles long, digest binary, prefix_group binary, prefix array<long>")
 
 
-def _families(filled: DataFrame, percent: int) -> DataFrame:
-    """(doc, family, tiles): the first document of each set, chained by shared prefix shingles of like-sized groups."""
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "doc")
-    listed = filled.select("doc", "n_shingles", F.explode("prefix").alias("shingle"))
-    smaller = F.coalesce(F.lag("n_shingles").over(by_size), F.lit(0))
+def _by_size() -> WindowSpec:
+    return Window.partitionBy("shingle").orderBy("n_shingles", "doc")
+
+
+def _short_list_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """(doc, before): pairs with enough common prefix shingles for the threshold.
+
+    Of the set whose prefix ends first, all but the prefix may be common:
+    size - prefix + shared >= needed overlap. The larger set asks for least.
+    """
+    smaller = F.array(*[F.lag(F.struct("doc", "n_shingles"), k).over(_by_size()) for k in range(1, SHORT_LIST)])
+    pairs = met.select("doc", "n_shingles", smaller.alias("smaller")).select(
+        "doc", "n_shingles", F.explode("smaller").alias("other")).where(f"100 * other.n_shingles >= {percent} * n_shingles")
+    shared = pairs.groupBy("doc", "n_shingles", F.col("other.doc").alias("before"), F.col("other.n_shingles").alias("size")).count()
+    overlap = F.ceil(F.lit(percent) * (F.col("n_shingles") + F.col("size")) / (100 + percent) - 1e-9)
+    return shared.where(F.col("count") > overlap - F.ceil(F.lit(percent) * F.col("n_shingles") / 100 - 1e-9)).select("doc", "before")
+
+
+def _long_list_chains(met: DataFrame, percent: int) -> DataFrame:
+    """(doc, before): each document with the first one of its chain of like-sized sets."""
+    smaller = F.coalesce(F.lag("n_shingles").over(_by_size()), F.lit(0))
     # A chain links to its first member, so that a long one is a star at once.
     heads_chain = F.lit(100) * smaller < F.lit(percent) * F.col("n_shingles")
-    chained = listed.withColumn("head", F.when(heads_chain, F.col("doc")))
-    near = chained.select("doc", F.last("head", ignorenulls=True).over(
-        by_size.rowsBetween(Window.unboundedPreceding, 0)).alias("before")).where("doc != before")
+    chained = met.withColumn("head", F.when(heads_chain, F.col("doc")))
+    return chained.select("doc", F.last("head", ignorenulls=True).over(
+        _by_size().rowsBetween(Window.unboundedPreceding, 0)).alias("before")).where("doc != before")
+
+
+def _families(filled: DataFrame, percent: int) -> DataFrame:
+    """(doc, family, tiles): the first document of each set, by groups that may reach the threshold."""
+    listed = filled.select("doc", "n_shingles", F.explode("prefix").alias("shingle"))
+    met = listed.withColumn("listed", F.count("*").over(Window.partitionBy("shingle"))).where("listed > 1")
+    near = _short_list_pairs(met.where(F.col("listed") <= SHORT_LIST), percent).unionByName(
+        _long_list_chains(met.where(F.col("listed") > SHORT_LIST), percent))
     heads = filled.groupBy("prefix_group").agg(F.min("doc").alias("before"))
     members = filled.select("doc", "prefix_group").join(heads, "prefix_group").where("doc != before").select("doc", "before")
     chains = connected_components(members.unionByName(near).distinct(), "doc", "before").select(

@@ -143,6 +143,13 @@ def test_tiles_find_every_link(spark, docs, monkeypatch):
     assert sorted(map(tuple, ngram_join.near_duplicate_classes(docs).collect())) == whole
 
 
+@pytest.mark.parametrize("longest", [2, 5])
+def test_pairs_and_chains_find_the_same_classes(docs, monkeypatch, longest):
+    whole = sorted(map(tuple, ngram_join.near_duplicate_classes(docs).collect()))
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", longest)
+    assert sorted(map(tuple, ngram_join.near_duplicate_classes(docs).collect())) == whole
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 90), (90, 80), (100, 100), (None, 3), (80, 90)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
@@ -239,6 +246,8 @@ def test_licences(spark, nothing):
     got = licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {tuple(r) for r in got} == {(1, name, True, 0), (2, "MIT", False, 1)}
     assert licence_scan.scan_licences(nothing).count() == 0
+    notice = spark.createDataFrame([(1, "Copyright (c) 2020 Someone made up\r\n" + text.upper())], "doc_id long, text string")
+    assert [(r.licence, r.whole_text) for r in licence_scan.scan_licences(notice).collect()] == [(name, True)]
 
 
 def test_packing(docs, nothing):
