@@ -43,12 +43,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
             .select(*keys, *values, batch_col))
 
 
-def snapshot(changelog: DataFrame, key: str = "word", value: str = "count",
+def snapshot(changelog: DataFrame, key: str | Sequence[str] = "word", value: str = "count",
              batch_col: str = "batch_id", attempt_col: str | None = "attempt",
              as_of_batch: int | None = None) -> DataFrame:
     """The keyed state after the last batch (or after ``as_of_batch``).
 
-    Returns (key, value, batch_id). With ``attempt_col`` the changelog may
+    Returns (key, value, batch_id); ``key`` is one column or several, whose
+    null parts compare equal. With ``attempt_col`` the changelog may
     hold replayed batches; only each batch's last attempt counts.
     """
     rows = changelog
@@ -56,7 +57,7 @@ def snapshot(changelog: DataFrame, key: str = "word", value: str = "count",
         rows = rows.where(F.col(batch_col) <= F.lit(as_of_batch))
     if attempt_col is not None:
         rows = last_attempts(rows, batch_col, attempt_col)
-    return latest_per_key(rows, [key], [value], batch_col)
+    return latest_per_key(rows, [key] if isinstance(key, str) else key, [value], batch_col)
 
 
 def compacted(changelog: DataFrame, keep_batches: int = 10, key: str = "word",

@@ -93,3 +93,10 @@ def test_word_counts_scan_the_records_once_without_broadcasts(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_snapshot_of_a_composite_key_with_null_parts(spark):
+    rows = [(0, 1, "a", None, 1), (1, 1, "a", None, 2), (0, 1, "a", "x", 5), (1, 1, None, "x", 7)]
+    changelog = spark.createDataFrame(rows, "batch_id long, attempt int, word string, lang string, count long")
+    got = {(r.word, r.lang): r["count"] for r in snapshot(changelog, key=["word", "lang"]).collect()}
+    assert got == {("a", None): 2, ("a", "x"): 5, (None, "x"): 7}
