@@ -1,13 +1,18 @@
 """Log-probabilities of whole texts under a smoothed n-gram backoff automaton.
 
-Training counts every word of the training texts exactly. N-grams that make
-up at least ``min_share`` of all tokens become arcs of the automaton; there
-are at most 1 / ``min_share`` of them per order, whatever the size of the
-corpus, so the automaton fits every task. Contexts with arcs are states, and a
-failure arc carries the weight of backing off to the next shorter context.
-Scoring walks each text once from left to right, keeps the state and adds up
-log-probabilities. Words too rare for an arc take the failure arcs down to the
-root; their exact counts come by a join on the word.
+Training counts every word of the training texts, and every n-gram that occurs
+at least ``LEAST`` times, exactly; both grow with the corpus and stay in Spark
+tables. Reading a token costs the weights of backing off from the longest
+context to the one that knows it, and then the token's log-probability there.
+Written as a sum, each n-gram of a text adds a weight of its own, whatever
+surrounds it: what it gains over its shorter form (``own``), and what backing
+off from it costs the token after it (``back``).
+
+The n-grams that make up at least ``min_share`` of all tokens form the
+automaton that every task holds; there are at most 1 / ``min_share`` of them
+per order. The weights of all others come by a join on the n-gram. A bit table
+of fixed size spares the join most n-grams that training did not keep; the
+more it holds, the more it lets through, and the result is the same.
 
 Known words have the discounted share of their count; what the discount frees
 is the probability of an unknown word.
@@ -15,6 +20,7 @@ is the probability of an unknown word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.storage import saved
-from streamtally.llm.texts import WordHashes, text_chunks
+from streamtally.llm.texts import WordHashes, ngram_hashes, text_chunks
 
 END = np.uint64(0)
 DISCOUNT = 0.5
+LEAST = 2
 _HELD_COUNTS = 3_000_000
+_SLICE_BITS, _SIEVE_BITS = 6, 28
 
 
 def _counted(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -62,98 +70,122 @@ def _token_hashes(hashes: WordHashes, chunk: list[bytes]) -> tuple[np.ndarray, n
     return np.insert(hashes.of(words), np.cumsum(lengths), END), lengths + 1
 
 
+def _grams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per size from 1 to ``order``: the hash at every position, and the positions whose n-gram is in one text.
+
+    The hash of an n-gram is made of those of its first and its last n - 1 words.
+    """
+    items, inside = tokens, np.ones(len(tokens), bool)
+    for size in range(1, order + 1):
+        yield items, np.flatnonzero(inside)
+        items, inside = ngram_hashes(items, 2), inside[:-1] & (tokens[size - 1:-1] != END)
+
+
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """words: sorted hashes of words with an arc from the root; states are numbered, 0 is the root.
+    """words: sorted hashes of the frequent words, with their counts.
 
-    arcs: (state, word) as one number -> (log10 probability, next state).
-    weights and lower: log10 weight and target of each state's failure arc.
+    items: sorted hashes of the frequent n-grams of all sizes, with the log10
+    weights ``own`` and ``back``.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    arcs: dict
-    weights: list
-    lower: list
-
-    def codes(self, tokens: np.ndarray) -> np.ndarray:
-        """Number of each token's word from 1, 0 for words without an arc from the root."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at + 1, 0)
+    items: np.ndarray
+    own: np.ndarray
+    back: np.ndarray
+    order: int
 
     def log10(self, codes: list[int]) -> float:
-        """Sum over a text's tokens; a rare word (code 0) adds its failure weights only."""
-        arcs, weights, lower, total, state = self.arcs, self.weights, self.lower, 0.0, 0
-        for code in codes:
-            arc = arcs.get(state << 24 | code)
-            while arc is None and state:
-                total += weights[state]
-                state = lower[state]
-                arc = arcs.get(state << 24 | code)
-            if arc is not None:
-                total += arc[0]
-                state = arc[1]
-        return total
-
-
-def _ngram_counts(texts: DataFrame, words: np.ndarray, kept: set, order: int, least: float) -> dict:
-    """Counts of ``order``-grams (as code tuples) whose shorter parts are kept."""
-    numbers = texts.sparkSession.sparkContext.broadcast((words, np.array(sorted(kept), np.int64).reshape(-1, order - 1)))
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        hashes, (known, shorter) = WordHashes(), numbers.value
-        automaton = BackoffAutomaton(known, known, {}, [], [])
+        """Log-probability of words by their number in ``words`` from 1; a rare word (0) adds the weights of backing off only."""
+        tokens = np.r_[np.uint64(1), self.words][np.array(codes, np.int64)]
+        total = 0.0
+        for size, (grams, inside) in enumerate(_grams(tokens, self.order), 1):
+            at = _places(self.items, grams[inside])
+            followed = inside + size < len(tokens)
+            total += self.own[at[at >= 0]].sum() + self.back[at[(at >= 0) & followed]].sum()
+        return float(total)
+
+
+def _places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Index of each value in a sorted table, -1 where it is missing."""
+    if not len(table):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[at] == values, at, -1)
+
+
+def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
+    """(size, item, first, last, n) of every n-gram of 2 to ``order`` words with at least ``LEAST`` occurrences."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for _, chunk in text_chunks(batches):
-            tokens, _ = _token_hashes(hashes, chunk)
-            # A gram is the number of its first part among the kept grams, and its last word.
-            codes = automaton.codes(tokens)
-            place = _places(shorter, codes, order)
-            yield place[place > 0].astype(np.uint64)
-
-    rows = texts.mapInArrow(lambda batches: _counted(parts(batches)), "item long, n long")
-    found = rows.groupBy("item").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-    first = sorted(kept)
-    return {(*first[(item >> 24) - 1], item & 0xFFFFFF): n for item, n in zip(found["item"].tolist(), found["n"].tolist())}
-
-
-def _places(shorter: np.ndarray, codes: np.ndarray, order: int) -> np.ndarray:
-    """Per position: (row of the gram before it in ``shorter``) << 24 | code, or 0 unless both parts are kept."""
-    def rows(start: int) -> np.ndarray:
-        gram = codes[start:len(codes) - order + 1 + start]
-        for k in range(1, order - 1):
-            gram = gram * (1 << 24) + codes[start + k:len(codes) - order + 1 + start + k]
-        keys = shorter[:, 0]
-        for k in range(1, order - 1):
-            keys = keys * (1 << 24) + shorter[:, k]
-        at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
-        return np.where(keys[at] == gram, at + 1, 0)
-
-    if len(codes) < order or not len(shorter):
-        return np.zeros(0, np.int64)
-    before, after = rows(0), rows(1)
-    return np.where((before > 0) & (after > 0), before << 24 | codes[order - 1:], 0)
+            shorter = None
+            for size, (items, inside) in enumerate(_grams(_token_hashes(hashes, chunk)[0], order), 1):
+                if shorter is not None:
+                    _, at, n = np.unique(items[inside], return_index=True, return_counts=True)
+                    at = inside[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), size, np.int32)), pa.array(shorter[at].view(np.int64)),
+                         pa.array(shorter[at + 1].view(np.int64)), pa.array(n.astype(np.int64))], names=["size", "first", "last", "n"])
+                shorter = items
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = np.stack([batch.column(name).to_numpy().view(np.uint64) for name in ("first", "last")], axis=1)
+            items = ngram_hashes(pairs.ravel(), 2)[::2]
+            yield batch.append_column("item", pa.array(items.view(np.int64), pa.int64()))
+
+    rows = texts.mapInArrow(emit, "size int, first long, last long, n long").groupBy("size", "first", "last").agg(F.sum("n").alias("n"))
+    return rows.where(F.col("n") >= LEAST).mapInArrow(named, "size int, first long, last long, n long, item long")
+
+
+def _sieve(items: DataFrame) -> np.ndarray:
+    """Bits set at the leading ``_SIEVE_BITS`` bits of each item; each slice of them is filled by one task."""
+    width = 1 << (_SIEVE_BITS - _SLICE_BITS)
+
+    def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(width, bool)
+        for batch in batches:
+            bits[batch.column("place").to_numpy() % width] = True
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["slice", "bits"])
+
+    places = items.select(F.shiftrightunsigned("item", 64 - _SIEVE_BITS).cast("int").alias("place"))
+    slices = places.withColumn("slice", F.shiftright("place", _SIEVE_BITS - _SLICE_BITS)).groupBy("slice").applyInArrow(fill, "slice int, bits binary")
+    table = np.zeros((1 << _SLICE_BITS, width // 8), np.uint8)
+    for row in slices.collect():
+        table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def _passes(sieve: np.ndarray, items: np.ndarray) -> np.ndarray:
+    place = (items >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
+    return (sieve[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """counts: exact (item, n) of every training word; tokens and distinct: their totals."""
+    """weights: (size, item, n, own, back) of every training word and every n-gram that is kept.
 
-    counts: DataFrame
+    tokens and distinct: totals of the words. sieve: bits of the n-grams
+    outside the automaton.
+    """
+
+    weights: DataFrame
     tokens: int
     distinct: int
     discount: float
     automaton: BackoffAutomaton
+    sieve: np.ndarray
 
 
-def train(texts: DataFrame, text_col: str = "text", order: int = 3, min_share: float = 1e-6,
-          context_share: float = 1e-5) -> LanguageModel:
-    """Learn from every text of ``texts`` (null: empty); ``order`` is 1, 2 or 3.
+def train(texts: DataFrame, text_col: str = "text", order: int = 3, min_share: float = 1e-6) -> LanguageModel:
+    """Learn from every text of ``texts`` (null: empty); ``order`` is the longest n-gram's number of words.
 
-    Words of at least ``min_share`` of all tokens get arcs from the root, and
-    n-grams of that share of words of at least ``context_share`` get arcs from
-    their contexts. An empty table gives a model that knows no word.
+    Words and n-grams of at least ``min_share`` of all tokens go into the
+    automaton; this decides where a weight is looked up, not what it is. An
+    empty table gives a model that knows no word.
     """
     rows = texts.select(F.lit(0).alias("row"), F.col(text_col).cast("string").alias("text"))
 
@@ -164,59 +196,32 @@ def train(texts: DataFrame, text_col: str = "text", order: int = 3, min_share: f
     counts = saved(rows.mapInArrow(words, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = max(once, 1) / (max(once, 1) + 2 * max(twice, 1))
-    frequent = counts.where(F.col("n") >= max(1.0, min_share * total)).toPandas()
-    items, n = frequent["item"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    sort = np.argsort(items)
-    items, n = items[sort], n[sort]
-    grams = [{(i + 1,): int(c) for i, c in enumerate(n)}]
-    kept = {gram for gram, c in grams[0].items() if c >= context_share * total and items[gram[0] - 1] != END}
-    last = {gram for gram, c in grams[0].items() if items[gram[0] - 1] == END}
+    weights = saved(_weights(counts, saved(_gram_counts(rows, order), "gram-counts"), order, total, discount), "gram-weights")
+    frequent = F.col("n") >= max(1.0, min_share * total)
+    table = weights.where(frequent).toPandas()
+    table["item"] = table["item"].to_numpy(np.int64).view(np.uint64)
+    table = table.sort_values("item")
+    single = table[table["size"] == 1]
+    automaton = BackoffAutomaton(single["item"].to_numpy(), single["n"].to_numpy(), *(table[name].to_numpy() for name in ("item", "own", "back")), order)
+    return LanguageModel(weights, total, distinct, discount, automaton, _sieve(weights.where(~frequent & (F.col("size") > 1))))
+
+
+def _weights(counts: DataFrame, grams: DataFrame, order: int, total: int, discount: float) -> DataFrame:
+    """(size, item, n, own, back) of words and n-grams, from the words up."""
+    shorter = counts.select("item", "n", ((F.col("n") - discount) / max(total, 1)).alias("p")).withColumn("own", F.log10("p"))
+    done = []
     for size in range(2, order + 1):
-        if not kept:
-            break
-        grams.append(_ngram_counts(rows, items, kept | last if size == 2 else set(grams[-1]), size, max(2.0, min_share * total)))
-        grams[-1] = {gram: c for gram, c in grams[-1].items() if gram[:1] not in last}
-        kept = set(grams[-1])
-    return LanguageModel(counts, total, distinct, discount, _automaton(items, n, grams, total, discount))
-
-
-def _automaton(items: np.ndarray, n: np.ndarray, grams: list[dict], total: int, discount: float) -> BackoffAutomaton:
-    contexts = {(): 0}
-    for longer in grams[1:]:
-        for gram in longer:
-            contexts.setdefault(gram[:-1], len(contexts))
-    prob = {gram: (c - discount) / total for gram, c in grams[0].items()}
-
-    def backed_off(gram: tuple) -> float:
-        weight = 1.0
-        while gram not in prob:
-            weight *= alpha.get(gram[:-1], 1.0)
-            gram = gram[1:]
-        return weight * prob[gram]
-
-    alpha: dict[tuple, float] = {}
-    for shorter, longer in zip(grams, grams[1:]):
-        mass: dict[tuple, list[float]] = {}
-        found = {gram: (c - DISCOUNT) / shorter[gram[:-1]] for gram, c in longer.items()}
-        for gram, p in found.items():
-            sums = mass.setdefault(gram[:-1], [0.0, 0.0])
-            sums[0] += p
-            sums[1] += backed_off(gram[1:])
-        prob |= found
-        alpha |= {context: max(1 - a, 1e-9) / max(1 - b, 1e-9) for context, (a, b) in mass.items()}
-
-    def state(gram: tuple) -> int:
-        while gram not in contexts:
-            gram = gram[1:]
-        return contexts[gram]
-
-    arcs = {contexts[gram[:-1]] << 24 | gram[-1]: (float(np.log10(p)), state(gram if len(gram) < len(grams) else gram[1:]))
-            for gram, p in prob.items()}
-    weights, lower = [0.0] * len(contexts), [0] * len(contexts)
-    for context, number in contexts.items():
-        if context:
-            weights[number], lower[number] = float(np.log10(alpha[context])), state(context[1:])
-    return BackoffAutomaton(items, n, arcs, weights, lower)
+        before = shorter.select(F.col("item").alias("first"), F.col("n").alias("n_first"))
+        lower = shorter.select(F.col("item").alias("last"), F.col("p").alias("p_last"))
+        longer = saved(grams.where(F.col("size") == size).join(before, "first").join(lower, "last")
+                       .select("item", "first", "n", ((F.col("n") - DISCOUNT) / F.col("n_first")).alias("p"), "p_last"), "gram-shares")
+        left = [F.greatest(1 - F.sum(p), F.lit(1e-9)) for p in ("p", "p_last")]
+        backs = saved(longer.groupBy("first").agg(F.log10(left[0] / left[1]).alias("back")), "gram-contexts")
+        done.append(shorter.join(backs.withColumnRenamed("first", "item"), "item", "left")
+                    .select(F.lit(size - 1).alias("size"), "item", "n", "own", F.coalesce("back", F.lit(0.0)).alias("back")))
+        shorter = longer.join(backs, "first").select("item", "n", "p", (F.log10(F.col("p") / F.col("p_last")) - F.col("back")).alias("own"))
+    done.append(shorter.select(F.lit(order).alias("size"), "item", "n", "own", F.lit(0.0).alias("back")))
+    return reduce(DataFrame.unionByName, done)
 
 
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -227,40 +232,47 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     0.5 added to its count, no context) and score (the automaton's log10
     probability).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
+    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, model.sieve))
     total, distinct, discount = model.tokens, model.distinct, model.discount
     norm = total + 0.5 * (distinct + 1)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, hashes = shared.value, WordHashes()
-        base = np.r_[0.0, np.log10((automaton.counts + 0.5) / norm)]
+        (automaton, sieve), hashes = shared.value, WordHashes()
+        base = np.r_[np.log10((automaton.counts + 0.5) / norm), 0.0]
+        weight = np.r_[automaton.own + automaton.back, 0.0]  # each text ends with END, which nothing follows
         for rows, chunk in text_chunks(batches):
             tokens, lengths = _token_hashes(hashes, chunk)
-            codes = automaton.codes(tokens)
-            ends = np.cumsum(lengths)
             owner = np.repeat(np.arange(len(chunk)), lengths)
-            listed = codes.tolist()
-            scores = [automaton.log10(listed[end - size:end]) for end, size in zip(ends.tolist(), lengths.tolist())]
-            rare = np.flatnonzero(codes == 0)
-            number, padding = np.array([row["number"] for row in rows], np.int64), [None] * len(rare)
-            sums = [np.bincount(owner, codes > 0, len(chunk)).astype(np.int64), np.bincount(owner, base[codes], len(chunk)), np.array(scores)]
-            # One row with each text's sums, under a key that spreads, and one for each of its rare words.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[number, number[owner[rare]]]), pa.array([row["doc_id"] for row in rows] + padding, pa.int64()), pa.array(np.r_[number, tokens[rare].view(np.int64)]),
-                 pa.array(np.r_[lengths, np.zeros(len(rare), np.int64)]),
-                 *(pa.array(np.r_[s, np.zeros(len(rare), s.dtype)]) for s in sums)],
-                names=["number", "doc_id", "item", "n_tokens", "n_known", "base", "score"])
-
+            known = _places(automaton.words, tokens)
+            scores, asked = np.zeros(len(chunk)), []
+            for size, (grams, inside) in enumerate(_grams(tokens, automaton.order), 1):
+                items = grams[inside]
+                at = _places(automaton.items, items)
+                scores += np.bincount(owner[inside], weight[at], len(chunk))
+                rare = np.flatnonzero(at < 0)
+                rare = rare if size == 1 else rare[_passes(sieve, items[rare])]
+                asked.append((owner[inside[rare]], items[rare], np.full(len(rare), size == 1)))
+            owners, items, is_word = map(np.concatenate, zip(*asked))
+            number = np.array([row["number"] for row in rows], np.int64)
+            sums = pa.StructArray.from_arrays(
+                [pa.array([row["doc_id"] for row in rows], pa.int64()), pa.array(lengths), pa.array(np.bincount(owner, known >= 0, len(chunk)).astype(np.int64)),
+                 pa.array(np.bincount(owner, base[known], len(chunk))), pa.array(scores)], names=["doc_id", "n_tokens", "n_known", "base", "score"])
+            # One row with each text's sums, under a key that spreads, and one for each n-gram to look up.
+            yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(number), pa.array(np.zeros(len(number), bool)), sums], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(number[owners]), pa.array(items.view(np.int64)), pa.array(is_word), pa.nulls(len(items), sums.type)], names=names)
+
+    names = ["number", "item", "is_word", "text"]
     # The number tells rows apart that repeat an id; texts are read once, so it need not be stable.
     numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("number"), F.col(id_col).cast("long").alias("doc_id")),
                            F.col(text_col).cast("string"))
-    walked = numbered.mapInArrow(walk, "number long, doc_id long, item long, n_tokens long, n_known long, base double, score double")
-    rare = model.counts.select("item", "n")
-    n, is_word = F.coalesce("n", F.lit(0)), F.col("n_tokens") == 0
-    unseen = F.lit(max(discount * distinct, 0.5) / max(total, 1))
-    parts = walked.join(rare, "item", "left").select(
-        "number", "doc_id", "n_tokens", (F.col("n_known") + F.when(is_word & (n > 0), 1).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.when(is_word, F.log10((n + 0.5) / F.lit(norm))).otherwise(0.0)).alias("base"),
-        (F.col("score") + F.when(is_word, F.log10(F.when(n > 0, (n - discount) / max(total, 1)).otherwise(unseen))).otherwise(0.0)).alias("score"))
+    walked = numbered.mapInArrow(walk, "number long, item long, is_word boolean, text struct<doc_id long, n_tokens long, n_known long, base double, score double>")
+    known = model.weights.select("item", (F.col("size") == 1).alias("is_word"), "n", (F.col("own") + F.col("back")).alias("weight"))
+    n, is_text = F.coalesce("n", F.lit(0)), F.col("text").isNotNull()
+    unseen = F.log10(F.lit(max(discount * distinct, 0.5) / max(total, 1)))
+    parts = walked.join(known, ["item", "is_word"], "left").select(
+        "number", "text.doc_id", "text.n_tokens",
+        F.when(is_text, F.col("text.n_known")).when(F.col("is_word") & (n > 0), 1).otherwise(0).alias("n_known"),
+        F.when(is_text, F.col("text.base")).when(F.col("is_word"), F.log10((n + 0.5) / F.lit(norm))).otherwise(0.0).alias("base"),
+        F.when(is_text, F.col("text.score")).otherwise(F.coalesce("weight", F.when(F.col("is_word"), unseen), F.lit(0.0))).alias("score"))
     return parts.groupBy("number").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                        F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("number")

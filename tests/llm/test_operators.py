@@ -189,6 +189,16 @@ def test_language_model(docs, nothing):
     assert lm_scoring.score(docs, empty).where("score < 0").count() == docs.count()
 
 
+def test_rare_ngrams_count_outside_the_automaton(docs):
+    texts = docs.where("doc_id is not null")
+    scores = []
+    for share in (1e-6, 0.02, 2.0):
+        model = lm_scoring.train(texts, min_share=share)
+        scores.append({r.doc_id: r.score for r in lm_scoring.score(texts, model).collect()})
+    assert not len(model.automaton.items)
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
 def test_toxicity_of_held_out_texts(spark, nothing):
     rng = random.Random(5)
     words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in "nrst"]
