@@ -164,10 +164,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return _with_filters(LineIndex(postings, counts, None, 1, min_docs, min_chars))
 
 
+def _shards_for(counts: DataFrame) -> int:
+    """Number of shards that gives each about ``SHARD_KEYS`` of all keys, shared or not."""
+    return 1 + counts.count() // SHARD_KEYS
+
+
 def _with_filters(index: LineIndex) -> LineIndex:
-    """Build every shard's filter from the exact counts, about ``SHARD_KEYS`` keys each."""
+    """Build every shard's filter from the exact counts."""
     shared = index.counts.where(F.col("n_docs") >= index.min_docs)
-    shards = 1 + shared.count() // SHARD_KEYS
+    shards = _shards_for(index.counts)
 
     def build(table: pa.Table) -> pa.Table:
         held = CuckooFilter.holding(table["key_lo"].to_numpy().view(np.uint64))
@@ -198,6 +203,8 @@ def _updated(index: LineIndex, postings: DataFrame, changed: DataFrame) -> LineI
     keys = changed.select(*KEY).distinct()
     recounted = saved(_counts(postings.join(keys, KEY, "left_semi")), "line-counts")
     counts = saved(index.counts.join(keys, KEY, "left_anti").unionByName(recounted), "line-counts")
+    if _shards_for(counts) > index.shards:
+        return _with_filters(replace(index, postings=postings, counts=counts))
     old = index.counts.select(*KEY, (F.col("n_docs") >= index.min_docs).alias("was"))
     new = recounted.select(*KEY, (F.col("n_docs") >= index.min_docs).alias("is"))
     moves = (keys.join(old, KEY, "left").join(new, KEY, "left").na.fill(False, ["was", "is"])
@@ -225,14 +232,24 @@ def repeated_lines(index: LineIndex, postings: DataFrame) -> DataFrame:
     The filters reject most keys; the exact counts decide on the others.
     """
 
-    def probe(key: tuple, table: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(stored):
-            return table.select(KEY)[:0]
-        held = CuckooFilter.from_bytes(stored["filter"][0].as_py())
-        return table.select(KEY).filter(pa.array(held.may_hold(table["key_lo"].to_numpy().view(np.uint64))))
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by shard, its filter first; only that filter and one batch of keys are held."""
+        held, holder = None, None
+        for batch in batches:
+            shard, stored = batch.column("shard").to_numpy(), batch.column("filter")
+            heads = np.flatnonzero(np.r_[True, np.diff(shard) != 0][:len(shard)])
+            for start, end in zip(heads, np.r_[heads[1:], len(shard)]):
+                if stored[start].is_valid:
+                    held, holder = CuckooFilter.from_bytes(stored[start].as_py()), shard[start]
+                    start += 1
+                if start < end and holder == shard[start]:
+                    keys = batch.slice(start, end - start).select(KEY)
+                    yield keys.filter(pa.array(held.may_hold(keys.column("key_lo").to_numpy().view(np.uint64))))
 
     keys = postings.select(*KEY).distinct().withColumn("shard", _shard(index.shards))
-    maybe = keys.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInArrow(probe, "key_hi long, key_lo long")
+    rows = keys.unionByName(index.filters, allowMissingColumns=True)
+    by_shard = rows.repartition("shard").sortWithinPartitions("shard", F.col("filter").isNull())
+    maybe = by_shard.mapInArrow(probe, "key_hi long, key_lo long")
     return maybe.join(index.counts.where(F.col("n_docs") >= index.min_docs), KEY).select(*KEY, "last_doc")
 
 

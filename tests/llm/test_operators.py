@@ -95,6 +95,16 @@ def test_line_index_is_reversible(docs):
     assert state(line_dedup.delete_documents(grown, new.select("doc_id"))) == state(part)
 
 
+def test_shards_follow_all_keys(spark, docs, monkeypatch):
+    whole = sorted(map(tuple, line_dedup.drop_repeated_lines(docs).select("text", "line_dedup.n_dropped").na.fill("").collect()))
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 10)
+    index = line_dedup.build_index(docs)
+    assert index.shards == 1 + index.counts.count() // 10
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(docs, index).select("text", "line_dedup.n_dropped").na.fill("").collect())) == whole
+    grown = line_dedup.insert_documents(line_dedup.build_index(docs.where("doc_id < 5")), docs.where("doc_id >= 5"))
+    assert grown.shards == index.shards
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     values = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     held = line_dedup.CuckooFilter.holding(values)
