@@ -21,8 +21,9 @@ from streamtally.llm.licence_texts import LICENCES
 #: Spellings that count as the same word, after lowering and punctuation.
 SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("organisation", "organization"), ("authoris", "authoriz"),
              ("recognis", "recogniz"), ("favour", "favor"), ("fulfil ", "fulfill "), ("judgement", "judgment"), ("whilst", "while"),
-             ("copyright owner", "copyright holder"), ("sub license", "sublicense"), ("non commercial", "noncommercial")]
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(copyright\s*(\(c\)|©|\d{4}|[<\[]year)|\(c\)\s|©|all rights reserved)"
+             ("copyright owner", "copyright holder"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
+             ("https ", "http ")]
+_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(copyright\s*(\(c\)|©|\d{4}|[<\[{]y(ear|yyy))|\(c\)\s|©|all rights reserved)"
 _COPYRIGHT_SIGNS = ("copyright", "(c)", "©", "all rights reserved")
 
 

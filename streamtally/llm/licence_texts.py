@@ -1,4 +1,12 @@
-"""Licence texts and one-line licence notices that the scan knows, by SPDX identifier."""
+"""Licence texts and one-line licence notices that the scan knows, by SPDX identifier.
+
+Long texts are files of the folder ``licences``, named by identifier. Each text
+is known with and without its title, and without the appendix that tells how to
+apply it.
+"""
+
+import re
+from importlib.resources import files
 
 _PROVIDED = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
              "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. ")
@@ -21,21 +29,23 @@ _BSD_END = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
             "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
-LICENCES = [
-    ("MIT", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+_SHORT = [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-            "and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
-            "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+            "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above "
+            "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\n"
             + _PROVIDED + "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
             "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
             "OR OTHER DEALINGS IN THE SOFTWARE."),
-    ("ISC", "ISC License\n\n" + _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all "
+    ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all "
             "copies. " + _ISC_END),
     ("0BSD", _ISC_GRANT + ". " + _ISC_END),
     ("BSD-2-Clause", _BSD_START + _BSD_END),
     ("BSD-3-Clause", _BSD_START + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
                      "endorse or promote products derived from this software without specific prior written permission. " + _BSD_END),
+]
+_NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -43,3 +53,36 @@ LICENCES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
+
+#: Titles that texts without one of their own are published under.
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License",
+                     "Modified BSD License", "BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+    "Zlib": ["zlib License", "The zlib License", "The zlib/libpng License"],
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _forms(name: str, text: str) -> set[str]:
+    """A text as it is published: with and without title, appendix and numbers of its clauses."""
+    if name in _TITLES:
+        bodies = {text, re.sub(r"(?<!\S)[1-3]\. ", "", text), text.replace("and/or distribute", "and distribute")}
+        return bodies | {f"{title}\n\n{body}" for title in _TITLES[name] for body in bodies}
+    whole = text.strip()
+    terms, end, _ = whole.partition(_TERMS_END)
+    forms = {whole, terms, terms + end}
+    return forms | {form.partition("\n\n")[2] for form in forms}
+
+
+def _known() -> list[tuple[str, str]]:
+    stored = sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files(__package__).joinpath("licences").iterdir()
+                    if file.name.endswith(".txt"))
+    return [(name, form) for name, text in _SHORT + stored for form in sorted(_forms(name, text))] + _NOTICES
+
+
+LICENCES = _known()

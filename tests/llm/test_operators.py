@@ -270,6 +270,31 @@ def test_licences(spark, nothing):
     assert [(r.licence, r.whole_text) for r in licence_scan.scan_licences(notice).collect()] == [(name, True)]
 
 
+def test_full_licence_texts(spark):
+    stored = os.path.join(os.path.dirname(licence_scan.__file__), "licences")
+    rows, want = [], set()
+
+    def add(name, text):
+        rows.append((len(rows), text))
+        want.add((len(rows) - 1, name))
+
+    for file in sorted(os.listdir(stored)):
+        with open(os.path.join(stored, file), encoding="utf-8") as lines:
+            text = lines.read()
+        add(file.removesuffix(".txt"), text)
+        if file.startswith(("Apache", "GPL", "LGPL", "MPL")):
+            add(file.removesuffix(".txt"), text.strip().partition("\n\n")[2])
+        if file.startswith("Apache"):  # the holder is made up
+            add("Apache-2.0", text.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 Someone"))
+            add("Apache-2.0", text.partition("   APPENDIX")[0])
+    short = dict(reversed([pair for pair in licence_scan.LICENCES if pair[1].startswith(("Permission is hereby", "Redistribution"))]))
+    for name, title in [("MIT", ""), ("MIT", "The MIT License (MIT)"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "")]:
+        add(name, f"{title}\n\nCopyright (c) 2020, Someone\n\n{short[name]}")
+    found = licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).where("whole_text").collect()
+    assert {(r.doc_id, r.licence) for r in found} == want
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense"} <= {r.licence for r in found}
+
+
 def test_packing(docs, nothing):
     rows = packing.pack_documents(docs, lengths=(64, 128, 1024)).collect()
     words, sequences = Counter(), defaultdict(list)
