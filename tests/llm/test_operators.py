@@ -310,6 +310,14 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_near_copies_go_by_row(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (7, one), (7, two), (9, three), (9, three), (None, three), (3, ""), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(5, one), (7, two), (9, three), (3, ""), (3, None)]))
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     docs.where("doc_id is not null").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
