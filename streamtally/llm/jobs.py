@@ -8,15 +8,19 @@ SHA-256 digests of the operator's output.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import (
+    centroids,
     embedding_dedup,
+    language_id,
     licence_scan,
     line_dedup,
     lm_scoring,
+    merkle,
     ngram_join,
     packing,
     pieces,
@@ -101,3 +105,33 @@ def licence_scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document, whole or in pieces, in sequences of 512 to 8192 words."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its hash, its language's and the table's root, and whether a copy of it still proves.
+
+    The copy of a third of the documents, by hashed id, has its letters A-Z
+    lower-cased, which the proof must catch wherever it changes the text.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.record_digest(["doc_id", "source", "lang", "n_chars", lowered]))
+    hashed = docs.select("doc_id", "lang", merkle.record_digest(["doc_id", "source", "lang", "n_chars", "text"]).alias("digest"), altered.alias("altered"))
+    proofs = merkle.with_proofs(hashed, F.col("digest"), F.col("lang"), F.col("doc_id"))
+    found = proofs.withColumn("folded_root", merkle.folded(F.coalesce("altered", "leaf"), F.col("steps")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("steps")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its cluster among 40 and its distance, after five rounds."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents, by hashed id, is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.learn(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
