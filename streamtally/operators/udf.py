@@ -54,6 +54,22 @@ def flat_map_append(df: DataFrame, fn: Callable[..., Iterable[Any]],
     return df.select("*", F.explode(emit_udf(inputs)).alias(output.name))
 
 
+def flat_map_fields(df: DataFrame, fn: Callable[..., Iterable[tuple]],
+                    input_cols: Sequence[str], output: T.StructType) -> DataFrame:
+    """Append the fields of each row that ``fn(*inputs)`` emits to its input row.
+
+    ``output`` declares the names and types of the appended fields, and ``fn``
+    yields tuples in that order: the table function of a lateral join. A row
+    for which it emits nothing is dropped. Works on tables and streams.
+    """
+    class Emit:
+        def eval(self, *inputs):
+            yield from fn(*inputs)
+
+    table_function = F.udtf(Emit, returnType=output, useArrow=True)
+    return df.lateralJoin(table_function(*[F.col(c).outer() for c in input_cols]))
+
+
 def flat_map_replace(df: DataFrame, fn: Callable[[dict, Any], Iterable[tuple]],
                      schema: T.StructType, setup: Callable[[], Any] | None = None,
                      input_cols: Sequence[str] | None = None) -> DataFrame:

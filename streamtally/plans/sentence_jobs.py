@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.hashing import string_hash_key
 from streamtally.operators.rows import drop_null
 from streamtally.operators.timeline import running_count_changelog as changelog_of
+from streamtally.operators.udf import flat_map_fields
 from streamtally.operators.words import count_words, explode_words
 from streamtally.plans.sql_fragments import java_hash_sql, split_sql
 from streamtally.sources.tables import read_table
@@ -44,6 +49,31 @@ def content_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("line_id", string_hash_key("sentence").alias("key"))
 
 
+def word_positions(sentence: str | None) -> Iterator[tuple[str, int, int, float]]:
+    """(word, times, first_pos, share) of each distinct word of a sentence, split like :func:`split_words`."""
+    words = [""] if sentence == "" else (sentence or "").rstrip(" ").split(" ") if (sentence or "").strip(" ") else []
+    first: dict[str, int] = {}
+    for pos, word in enumerate(words):
+        first.setdefault(word, pos)
+    times = Counter(words)
+    for word, pos in first.items():
+        yield word, times[word], pos, times[word] / len(words)
+
+
+WORD_POSITION_FIELDS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("times", T.IntegerType()),
+    T.StructField("first_pos", T.IntegerType()),
+    T.StructField("share", T.DoubleType()),
+])
+
+
+def sentence_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per line and distinct word: how often it occurs, where first, and its share of the line."""
+    lines = sentence_lines(spark, tables_dir).select("line_id", "source_file", "line_no", "sentence")
+    return flat_map_fields(lines, word_positions, ["sentence"], WORD_POSITION_FIELDS).drop("sentence")
+
+
 def landed_lines(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_no): the copy that landed first.
 
@@ -101,6 +131,12 @@ SPLIT_WORDS_SQL = f"""
 WITH {SENTENCE_WORDS_CTE}
 SELECT line_id, pos, word FROM line_words"""
 
+SENTENCE_WORD_INDEX_SQL = f"""
+WITH {SENTENCE_WORDS_CTE},
+found AS (SELECT line_id, word, count(*)::INTEGER AS times, min(pos)::INTEGER AS first_pos FROM line_words GROUP BY ALL)
+SELECT line_id, source_file, line_no, word, times, first_pos, times / sum(times) OVER (PARTITION BY line_id) AS share
+FROM found JOIN sentence_lines USING (line_id)"""
+
 SENTENCE_WORD_COUNT_SQL = f"""
 WITH {SENTENCE_WORDS_CTE}
 SELECT word, count(*) AS count FROM line_words GROUP BY word"""

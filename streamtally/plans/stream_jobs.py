@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.functions.hashing import string_hash_key
+from streamtally.functions.text import decode_utf8
 from streamtally.operators import requests as req
 from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.udf import Combiner
@@ -26,6 +28,7 @@ from streamtally.sources.tables import read_table, read_table_stream
 from streamtally.sources.topic import TOPIC_RECORD_SCHEMA
 from streamtally.streaming import topic_streams as ts
 from streamtally.streaming.publish import BatchFolderSink, committed_batches, write_batch
+from streamtally.streaming.relay import RelayTables, relayed_records, run_relay
 from streamtally.streaming.replay import replay_stream, spool_by_file
 from streamtally.streaming.runner import run_until_caught_up
 from streamtally.streaming.running import (
@@ -45,6 +48,9 @@ SENTENCE_FILES_PER_BATCH = 16
 # Files of stored records or ticks per micro-batch: bounds each batch's input.
 RECORD_FILES_PER_BATCH = 64
 
+# The topic that holds the text records under the hash of their text.
+KEYED_TOPIC = "lines.keyed"
+
 
 def topic_stream(spark: SparkSession, tables_dir: str,
                  files_per_batch: int = RECORD_FILES_PER_BATCH) -> DataFrame:
@@ -128,6 +134,20 @@ def topic_records_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.quarantined_records(spark, tables)
 
 
+def run_topic_rekeying(records: DataFrame, root: str, partitions: int = 8) -> RelayTables:
+    """Relay ``lines.raw`` into ``lines.keyed`` under the hash of each record's text."""
+    tables = RelayTables(root)
+    run_relay(records, TEXT_TOPIC, KEYED_TOPIC, string_hash_key(decode_utf8("value")), partitions, tables)
+    return tables
+
+
+def topic_rekey_by_text(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """The records of ``lines.keyed``: equal texts share a partition, each record is there once."""
+    tables = run_topic_rekeying(topic_stream(spark, tables_dir), new_run_dir(spark, "topic_rekey_by_text"), partitions)
+    return relayed_records(spark, tables).select(
+        "source_partition", "source_offset", decode_utf8("key").alias("key"), "value", "partition", "offset")
+
+
 # ------------------------------------------------------------------- ticks
 
 def tick_stream(spark: SparkSession, tables_dir: str,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from streamtally.session import RECOMMENDED_CONF
+
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
                         sink: Callable[[DataFrame, int], None],
@@ -32,3 +35,15 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, whatever the session uses otherwise."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
