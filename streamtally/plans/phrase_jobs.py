@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import string_hash_key
 from streamtally.functions.text import decode_utf8
+from streamtally.operators.phrases import top_phrases
+from streamtally.operators.records import topic_texts
 from streamtally.operators.sampling import sample_with_replacement as draw_rows
-from streamtally.plans.sql_fragments import java_hash_sql
+from streamtally.plans.sql_fragments import TOPIC_TEXTS_CTE, java_hash_sql, split_sql
+from streamtally.plans.topic_jobs import TEXT_TOPIC, topic_records
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
 from streamtally.sources.topic import read_written_topic, write_topic_folder
@@ -71,6 +74,16 @@ def topic_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(decode_utf8("key").alias("key"), decode_utf8("value").alias("str"))
 
 
+def phrase_candidates(spark: SparkSession, tables_dir: str, k: int = 600) -> DataFrame:
+    """(rank, phrase, records): the ``k`` phrases that most records of ``lines.raw`` hold and the list lacks."""
+    texts = topic_texts(topic_records(spark, tables_dir), TEXT_TOPIC)
+    listed = phrase_pool(spark, tables_dir).select(F.rtrim("phrase").alias("phrase"))
+    found = top_phrases(texts, ["partition", "offset"], "str", k, excluded=listed)
+    # At most k rows.
+    rank = F.row_number().over(Window.orderBy(F.desc("texts"), "phrase"))
+    return found.select(rank.alias("rank"), "phrase", F.col("texts").alias("records"))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.
 
 def _draws_sql(n: int, seed: int) -> str:
@@ -98,3 +111,22 @@ SELECT phrase_id, ({java_hash_sql('phrase')})::VARCHAR AS key, phrase AS value,
 FROM phrase_pool"""
 
 TOPIC_ROUND_TRIP_SQL = "SELECT phrase_id::VARCHAR AS key, phrase AS str FROM phrase_pool"
+
+PHRASE_CANDIDATES_SQL = f"""
+WITH {TOPIC_TEXTS_CTE},
+words AS (
+  SELECT "partition", "offset", generate_subscripts(w, 1) AS pos, unnest(w) AS word
+  FROM (SELECT "partition", "offset", {split_sql('str')} AS w FROM texts)),
+runs AS (
+  SELECT "partition", "offset", nullif(word, '') AS w1, nullif(lead(word) OVER line, '') AS w2,
+         nullif(lead(word, 2) OVER line, '') AS w3, nullif(lead(word, 3) OVER line, '') AS w4
+  FROM words WINDOW line AS (PARTITION BY "partition", "offset" ORDER BY pos)),
+phrases AS (
+  SELECT "partition", "offset", w1 || ' ' || w2 AS phrase FROM runs
+  UNION SELECT "partition", "offset", w1 || ' ' || w2 || ' ' || w3 FROM runs
+  UNION SELECT "partition", "offset", w1 || ' ' || w2 || ' ' || w3 || ' ' || w4 FROM runs),
+counts AS (
+  SELECT phrase, count(*) AS records FROM phrases
+  WHERE phrase IS NOT NULL AND phrase NOT IN (SELECT rtrim(phrase, ' ') FROM phrase_pool) GROUP BY phrase)
+SELECT row_number() OVER (ORDER BY records DESC, phrase)::INTEGER AS rank, phrase, records
+FROM counts ORDER BY rank LIMIT 600"""

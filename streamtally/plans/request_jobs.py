@@ -16,6 +16,7 @@ from streamtally.operators import requests as req
 from streamtally.operators.changelog import snapshot
 from streamtally.operators.rows import project as project_columns
 from streamtally.operators.sketches import count_min_sketch, sketch_lookup
+from streamtally.operators.suggestions import one_edit_suggestions
 from streamtally.plans.sql_fragments import (
     COUNT_REQUEST_WORDS_CTE,
     SNAPSHOT_CTES,
@@ -101,6 +102,14 @@ def sketch_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answered.select("request_id", "pos", "word", "estimate")
 
 
+def lookup_miss_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested word without a count, with the best counted word that is one edit away."""
+    state = published_counts(spark, tables_dir).select("word", "count")
+    asked = word_requests(spark, tables_dir, COUNT_WORDS).select(F.explode(F.array_distinct(split_words_expr("args"))).alias("word"))
+    missed = asked.groupBy("word").agg(F.count(F.lit(1)).alias("requests")).join(state, "word", "left_anti")
+    return one_edit_suggestions(missed, state)
+
+
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.
 
 PROJECT_SQL = "SELECT args, request_id, function FROM word_requests"
