@@ -3,39 +3,24 @@
 Draw ``i`` picks the row whose dense index equals a hash of (seed, i) modulo
 the table size. The dense index comes from the table's sort order on a unique
 key, so the draws depend only on the seed and the data, never on how the
-table or the draws are partitioned. The index is built without a
-single-partition window over the rows: keys fall into ranges of equal width,
-rows are numbered within their range, and each range starts after the rows of
-those before it. All of that depends on key values only.
+table or the draws are partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.numbering import numbered
+
 # Bits of the MD5 digest taken for each draw: 60 bits keep the modulo bias
 # below size / 2**60.
 DRAW_HASH_HEX_DIGITS = 15
 
-# Rows in a range of keys on average, when a table is numbered.
-RANGE_ROWS = 500_000
-
 
 def dense_index(df: DataFrame, order_col: str, index_col: str = "_idx") -> DataFrame:
-    """Add ``index_col`` = 0-based rank of ``order_col`` (a unique numeric key without nulls)."""
-    key = F.col(order_col)
-    low, high, rows = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if not rows:
-        return df.withColumn(index_col, F.lit(None).cast("bigint"))
-    width = max((high - low) * RANGE_ROWS / rows, 1)
-    ranged = df.withColumn("_range", F.floor((key - F.lit(low)) / F.lit(float(width))).cast("bigint"))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - 1
-    return (ranged.withColumn("_pos", place).join(offsets, "_range")
-            .select(*df.columns, (F.col("_base") + F.col("_pos")).cast("bigint").alias(index_col)))
+    """Add ``index_col`` = 0-based rank of ``order_col`` (a unique key without nulls)."""
+    return numbered(df, [order_col], rank=index_col)
 
 
 def draw_index(draw: str, seed: int, size: int):

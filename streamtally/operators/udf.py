@@ -143,66 +143,82 @@ class Combiner:
 
 _PARTIAL = "_partial"
 
+# Keys that a task holds while it folds its rows.
+MAX_KEYS = 100_000
+
 
 def _partial_schema(df: DataFrame, keys: Sequence[str]) -> T.StructType:
     fields = [df.schema[k] for k in keys]
     return T.StructType([*fields, T.StructField(_PARTIAL, T.BinaryType(), False)])
 
 
-def _fold_partitions(keys: Sequence[str], combiner: Combiner, schema: T.StructType):
-    """mapInArrow function: one pickled partial per key per partition."""
-    import pyarrow as pa
-
-    arrow_types = [_arrow_type(f.dataType) for f in schema.fields[:-1]]
-
+def _fold_partitions(keys: Sequence[str], combiner: Combiner, schema: T.StructType, max_keys: int):
+    """mapInArrow function: pickled partials, one per key until ``max_keys`` keys are held."""
     def fold(batches):
-        acc: dict = {}
+        held: dict = {}
         for batch in batches:
             for row in batch.to_pylist():
                 key = tuple(row[k] for k in keys)
                 value = combiner.init(row)
-                acc[key] = combiner.combine(acc[key] if key in acc else combiner.zero(), value)
-        key_cols = list(zip(*acc.keys())) if acc else [[] for _ in keys]
-        arrays = [pa.array(list(col), type=t) for col, t in zip(key_cols, arrow_types)]
-        arrays.append(pa.array([pickle.dumps(v) for v in acc.values()], type=pa.binary()))
-        yield pa.RecordBatch.from_arrays(arrays, names=[*keys, _PARTIAL])
+                held[key] = combiner.combine(held[key] if key in held else combiner.zero(), value)
+                if len(held) >= max_keys:
+                    yield _arrow_rows([(*k, pickle.dumps(v)) for k, v in held.items()], schema)
+                    held = {}
+        yield _arrow_rows([(*k, pickle.dumps(v)) for k, v in held.items()], schema)
 
     return fold
 
 
-def partial_combine(df: DataFrame, keys: Sequence[str], combiner: Combiner) -> DataFrame:
-    """Fold each partition to one pickled partial per key (works on streams)."""
+def _arrow_rows(rows: list[tuple], schema: T.StructType):
+    """A record batch of ``rows`` with the columns of ``schema``."""
+    import pyarrow as pa
+
+    columns = list(zip(*rows)) if rows else [[] for _ in schema.fields]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(column), type=_arrow_type(field.dataType)) for column, field in zip(columns, schema.fields)], names=schema.names)
+
+
+def partial_combine(df: DataFrame, keys: Sequence[str], combiner: Combiner, max_keys: int = MAX_KEYS) -> DataFrame:
+    """Fold each partition to pickled partials, usually one per key (works on streams).
+
+    At most ``max_keys`` keys are held at a time. When there are more, what is
+    held is sent on, and a key that comes up again starts another partial.
+    """
     schema = _partial_schema(df, keys)
-    return df.mapInArrow(_fold_partitions(keys, combiner, schema), schema)
+    return df.mapInArrow(_fold_partitions(keys, combiner, schema, max_keys), schema)
 
 
 def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner,
-                   result: T.StructType) -> DataFrame:
+                   result: T.StructType, max_keys: int = MAX_KEYS) -> DataFrame:
     """Aggregate ``df`` per key with ``combiner``; null keys form their own group.
 
     Returns the key columns followed by the ``result`` columns. Partials are
-    shuffled by key and each partition merges all of its keys in one Python
-    call, so there is no per-group call overhead.
+    shuffled and sorted by key, so the merging task holds one key at a time
+    however many there are, and Spark spills the sort where it must.
     """
-    import pyarrow as pa
-
-    partials = partial_combine(df, keys, combiner)
-    out_schema = T.StructType([*[df.schema[k] for k in keys], *result.fields])
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
+    schema = T.StructType([*[df.schema[k] for k in keys], *result.fields])
 
     def merge(batches):
-        acc: dict = {}
+        current, total = None, None
         for batch in batches:
-            key_cols = [batch.column(k).to_pylist() for k in keys]
-            blobs = batch.column(_PARTIAL).to_pylist()
-            for i, blob in enumerate(blobs):
-                key = tuple(col[i] for col in key_cols)
-                value = pickle.loads(blob)
-                acc[key] = combiner.combine(acc[key], value) if key in acc else value
-        rows = [(*key, *combiner.finish(value)) for key, value in acc.items()]
-        columns = list(zip(*rows)) if rows else [[] for _ in out_schema.fields]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(col), type=arrow_schema.field(i).type) for i, col in enumerate(columns)],
-            schema=arrow_schema)
-
-    return partials.repartition(*keys).mapInArrow(merge, out_schema)
+            done = []
+            columns = [batch.column(k).to_pylist() for k in keys]
+            for *key, blob in zip(*columns, batch.column(_PARTIAL)):
+                value = pickle.loads(blob.as_py())
+                if current is not None and _same_key(current, key):
+                    total = combiner.combine(total, value)
+                    continue
+                if current is not None:
+                    done.append((*current, *combiner.finish(total)))
+                current, total = key, value
+            yield _arrow_rows(done, schema)
+        if current is not None:
+            yield _arrow_rows([(*current, *combiner.finish(total))], schema)
+
+    partials = partial_combine(df, keys, combiner, max_keys)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, schema)
+
+
+def _same_key(a: Sequence[Any], b: Sequence[Any]) -> bool:
+    """Equality of keys as Spark groups them: NaN equals NaN."""
+    return all(x == y or (x != x and y != y) for x, y in zip(a, b))

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from streamtally.operators.changelog import compacted, merge_counts, replayed_batches, snapshot
+from pyspark.sql import functions as F
+
+from streamtally.operators.changelog import (
+    compacted,
+    latest_per_key,
+    merge_counts,
+    replayed_batches,
+    snapshot,
+)
 from streamtally.plans.sql_fragments import SNAPSHOT_CTES, TOPIC_COUNTS_CTES
 from streamtally.plans.topic_jobs import topic_word_counts
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
+from streamtally.streaming.publish import committed_batches, write_batches
+from streamtally.streaming.running import WORD_COUNT_SCHEMA
 
 
 def count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,9 +25,23 @@ def count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "count_updates")
 
 
+def upsert_attempts(changelog: DataFrame, folder: str) -> None:
+    """Write a changelog's batches to a keyed table in ``folder``, first attempts first.
+
+    Every batch has a folder of its own, and a later attempt replaces what the
+    earlier one wrote there. All batches that share an attempt number are
+    written together, so the number of writes is that of the most replayed batch.
+    """
+    attempts = sorted(row[0] for row in changelog.select("attempt").distinct().collect())
+    for attempt in attempts:
+        write_batches(changelog.where(F.col("attempt") == attempt).select("word", "count", "batch_id"), folder)
+
+
 def idempotent_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(word, count, batch_id): the keyed state where the last batch wins."""
-    return snapshot(count_updates(spark, tables_dir))
+    """(word, count, batch_id): the keyed table where the last batch wins, as its completed batches hold it."""
+    folder = new_run_dir(spark, "idempotent_upsert")
+    upsert_attempts(count_updates(spark, tables_dir), folder)
+    return latest_per_key(committed_batches(spark, folder, WORD_COUNT_SCHEMA), ["word"], ["count"])
 
 
 def snapshot_as_of_batch(spark: SparkSession, tables_dir: str, batch: int = 1000) -> DataFrame:

@@ -100,7 +100,7 @@ def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = RunningTable(new_run_dir(spark, "hourly_word_counts"))
     texts = ts.decoded_stream(topic_stream(spark, tables_dir), TEXT_TOPIC)
-    run_running_aggregate(hourly_counts(texts, "str", "timestamp"), table)
+    run_running_aggregate(hourly_counts(texts, "str", "timestamp"), table, keys=["window_start", "word"])
     return published_state(spark, table, ["window_start", "word"], ["count"])
 
 
@@ -161,7 +161,7 @@ def running_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = RunningTable(new_run_dir(spark, "running_aggregate"))
     ticks = tick_stream(spark, tables_dir).dropDuplicates(["tick_id"])
     counts = ticks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_running_aggregate(counts, table)
+    run_running_aggregate(counts, table, keys=["word"])
     return published_state(spark, table, ["word"], ["count"], WORD_COUNT_SCHEMA)
 
 

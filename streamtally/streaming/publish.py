@@ -53,6 +53,28 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
      .write.mode("append").parquet(f"{folder}/{_COMMITS}"))
 
 
+def write_batches(rows: DataFrame, folder: str) -> None:
+    """Write many batches at once, told apart by ``batch_id``, each as :func:`write_batch` would.
+
+    A batch that ``rows`` holds replaces its own folder, also rows of its
+    earlier write that are gone now; other batches stay as they are. The
+    batches are recorded as committed after all of them are written.
+    """
+    (rows.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{folder}/{_DATA}"))
+    rows.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct().write.mode("append").parquet(f"{folder}/{_COMMITS}")
+
+
+def last_committed(spark: SparkSession, folder: str) -> int | None:
+    """The largest committed batch id in ``folder``, or None."""
+    try:
+        return spark.read.schema("batch_id long").parquet(f"{folder}/{_COMMITS}").agg(F.max("batch_id")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def committed_batches(spark: SparkSession, folder: str, schema: T.StructType | None = None
                       ) -> DataFrame:
     """Rows of all committed batches in ``folder``, with their ``batch_id``.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.operators import records as rec
+from streamtally.operators.numbering import numbered
 from streamtally.operators.sampling import dense_index, sample_with_replacement
 from streamtally.operators.sketches import (
     approx_distinct_words,
@@ -104,6 +105,25 @@ def test_dense_index_is_a_rank(spark):
     assert [i for _, i in got] == list(range(1000))
 
 
+def test_an_outlying_key_does_not_crowd_a_range(spark, scratch):
+    keys = spark.range(50_000).union(spark.createDataFrame([(2**62,), (-(2**62),)], "id long")).toDF("k")
+    placed = keys.repartitionByRange(8, "k").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert placed < 20_000
+    got = sorted((row["k"], row["_idx"]) for row in dense_index(keys, "k").collect())
+    assert [i for _, i in got] == list(range(50_002))
+
+
+def test_numbers_within_groups(spark):
+    rows = [(g, v) for g in (None, "", "b", "a") for v in (3, 1, 1, None, 2)]
+    table = spark.createDataFrame(rows, "g string, v int").repartition(3)
+    found = numbered(table, ["v"], ["g"], "rank", "start", "size").collect()
+    order = sorted(found, key=lambda row: row["rank"])
+    assert [row["rank"] for row in order] == list(range(20))
+    assert [row["g"] for row in order[::5]] == [None, "", "a", "b"]
+    assert all([row["v"] for row in order[i:i + 5]] == [None, 1, 1, 2, 3] for i in range(0, 20, 5))
+    assert {(row["rank"] // 5 * 5, 5) for row in found} == {(row["start"], row["size"]) for row in found}
+
+
 def test_rebalance_spreads_rows_evenly(spark, sf001):
     ticks = read_table(spark, sf001, "word_ticks")
     spread = rebalance(ticks, 8)
@@ -127,6 +147,16 @@ def test_combiner_matches_builtin_under_any_partitioning(spark, sf001):
         assert {r.a: r.total for r in got} == want
 
 
+def test_combiner_holds_few_of_many_keys(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS k", "if(id % 2 = 0, double('NaN'), null) AS d").repartition(3)
+    count = Combiner(init=lambda r: 1, combine=lambda x, y: x + y, zero=lambda: 0)
+    result = T.StructType([T.StructField("n", T.LongType())])
+    found = combine_by_key(rows, ["k", "d"], count, result, max_keys=50).collect()
+    want = {(row["k"], str(row["d"])): row["n"] for row in rows.groupBy("k", "d").agg(F.count("*").alias("n")).collect()}
+    assert len(found) == len(want)
+    assert {(row["k"], str(row["d"])): row["n"] for row in found} == want
+
+
 def test_combiner_hot_key_sends_partials_only(spark):
     # One key holds most rows; each partition still emits one partial per key.
     rows = spark.range(20000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 7 + 100)
