@@ -1,10 +1,15 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Documents go in by descending length, each into the open sequence that it
-fills best. Where none has room, a new one is opened with the permitted length
-that costs least for what it can be expected to hold, given the words still to
-be placed. At the end each sequence shrinks to the smallest permitted length
-that holds its contents. Documents longer than every length are cut.
+fills best. Where none has room, a new one is opened. For every permitted
+length it is worked out how full the documents still to be placed would make
+it, and the length that costs least for each word placed is taken. Later
+documents may fill it differently, so at the end each sequence shrinks to the
+smallest permitted length that holds its contents. Documents longer than every
+length are cut.
+
+Looking ahead does not always pay. So the documents are also packed with the
+smallest length that holds each opening document, and the cheaper result stays.
 
 Shards of a bounded number of documents are packed side by side; each wastes
 at most a few sequences that are not full.
@@ -33,13 +38,21 @@ def sequence_cost(length: int) -> float:
 def best_fit(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarray, np.ndarray]:
     """(sequence of each piece, permitted length of each sequence); no piece exceeds the largest length."""
     lengths = sorted(lengths)
+    found = [_packed(sizes, lengths, ahead) for ahead in (True, False)]
+    return min(found, key=lambda packed: sum(map(sequence_cost, packed[1].tolist())))
+
+
+def _packed(sizes: np.ndarray, lengths: list[int], look_ahead: bool) -> tuple[np.ndarray, np.ndarray]:
     placed = np.zeros(len(sizes), np.int64)
     room_of: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     rooms, filled = 0, []  # bit r of rooms: some open sequence has room for r more
-    left = int(sizes.sum())
+    waiting = np.bincount(sizes, minlength=lengths[-1] + 1).tolist()
+    present = sum(1 << size for size, n in enumerate(waiting) if n)  # bit s: some piece of size s waits
     for at in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[at])
-        left -= size
+        waiting[size] -= 1
+        if not waiting[size]:
+            present ^= 1 << size
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -47,7 +60,8 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.nd
             if not room_of[room]:
                 rooms ^= 1 << room
         else:
-            room = min(lengths[bisect_left(lengths, size):], key=lambda n: sequence_cost(n) / min(n, size + left))
+            allowed = lengths[bisect_left(lengths, size):]
+            room = min(allowed, key=lambda n: sequence_cost(n) / (n - _room_left(n - size, waiting, present))) if look_ahead else allowed[0]
             chosen = len(filled)
             filled.append(0)
         placed[at] = chosen
@@ -58,6 +72,16 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.nd
     return placed, np.array([lengths[bisect_left(lengths, n)] for n in filled], np.int64)
 
 
+def _room_left(room: int, waiting: list[int], present: int) -> int:
+    """What stays empty of ``room`` when the largest waiting pieces that fit go in, one size after the other."""
+    below = room
+    while room and (fits := present & ((1 << min(room, below) + 1) - 1)):
+        size = fits.bit_length() - 1
+        room -= size * min(waiting[size], room // size)
+        below = size - 1
+    return room
+
+
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lengths: Sequence[int] = LENGTHS) -> DataFrame:
     """One row per piece: sequence_id, capacity, position, doc_id, first_word, n_words.
 
@@ -87,10 +111,18 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pack, "sequence_id long, capacity long, position long, doc_id long, first_word long, n_words long")
 
 
-def with_texts(packed: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add to each packed piece its ``text``: the whole text, or the piece's words of a cut one."""
-    texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
+def with_texts(packed: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               name_col: str | None = None, lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """Add to each packed piece its ``text``: the whole text, or the piece's words of a cut one.
+
+    ``id_col`` must tell the rows of ``docs`` apart, and ``packed`` must be
+    made with it and with the same ``lengths``. With ``name_col``, the result's ``doc_id`` is that column of ``docs``.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(name_col or id_col).alias("_name"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
     words = F.regexp_extract_all("_text", F.lit(_WORD), F.lit(0))
-    cut = (F.col("first_word") > 0) | (F.col("n_words") == max(LENGTHS) - 1)
+    longest = max(lengths) - 1
+    # A piece of the greatest length may be a whole text, which stays as it is.
+    cut = (F.col("first_word") > 0) | ((F.col("n_words") == longest) & (F.regexp_count("_text", F.lit(_WORD)) > longest))
     piece = F.when(cut, F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")).otherwise(F.col("_text"))
-    return packed.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("text", piece).drop("_doc", "_text")
+    return packed.join(texts, F.col("doc_id") == F.col("_doc")).withColumns({"text": piece, "doc_id": F.col("_name")}).drop("_doc", "_name", "_text")

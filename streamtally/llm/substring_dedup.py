@@ -90,11 +90,11 @@ def _lost_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = np.flatnonzero(sizes == 0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.r_[doc[row[heads]], doc[whole]]), pa.array(np.r_[place[heads], start[whole]].astype(np.int32)),
-             pa.array(np.r_[np.diff(np.r_[heads, len(row)]), run[whole]].astype(np.int32))], names=["cut_doc", "start", "run"])
+             pa.array(np.r_[np.diff(np.r_[heads, len(row)]), run[whole]].astype(np.int32))], names=["_cut_doc", "start", "run"])
 
 
 def repeated_runs(texts: DataFrame, window: int = 13, gram: int = 4) -> DataFrame:
-    """(cut_doc, starts, runs): where runs of successive edges begin that an earlier document holds.
+    """(_cut_doc, starts, runs): where runs of successive edges begin that an earlier document holds.
 
     ``texts`` has the columns doc (long) and text (string).
     """
@@ -108,8 +108,8 @@ def repeated_runs(texts: DataFrame, window: int = 13, gram: int = 4) -> DataFram
                 yield _path_rows(ids, hashes.of(words), lengths, window, gram)
 
     rows = texts.where("doc is not null").mapInArrow(paths, _PATH).repartition("anchor").sortWithinPartitions("anchor", "doc")
-    lost = rows.mapInArrow(_lost_runs, "cut_doc long, start int, run int")
-    return lost.groupBy("cut_doc").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
+    lost = rows.mapInArrow(_lost_runs, "_cut_doc long, start int, run int")
+    return lost.groupBy("_cut_doc").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
 
 
 def _cut(texts: pa.Array, runs: pa.Array, window: int) -> pa.Array:
@@ -139,15 +139,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``text_col`` holds the remaining words joined by one space, elsewhere it
     is unchanged. The column ``n_removed`` is added (a column of that name is
     replaced). Windows are judged on the input. Null and short texts lose
-    nothing, nor do rows without an id. Rows that repeat an id all lose the
-    places found in any of them.
+    nothing, nor do rows without an id. ``id_col`` must tell rows apart: rows that
+    repeat an id all lose the places found in any of them.
     """
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         return _cut(texts, runs, window)
 
     cut_udf = F.arrow_udf(cut, T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    joined = docs.join(repeated_runs(texts, window, gram).withColumnRenamed("runs", "_runs"), F.col(id_col) == F.col("cut_doc"), "left")
+    joined = docs.join(repeated_runs(texts, window, gram).withColumnRenamed("runs", "_runs"), F.col(id_col) == F.col("_cut_doc"), "left")
     rewritten = joined.withColumn("_cut", cut_udf(F.when(F.col("_runs").isNotNull(), F.col(text_col)), F.col("_runs")))
     return (rewritten.withColumn(text_col, F.coalesce("_cut.text", text_col))
-            .withColumn("n_removed", F.coalesce("_cut.n_removed", F.lit(0)).cast("long")).drop("_cut", "cut_doc", "_runs"))
+            .withColumn("n_removed", F.coalesce("_cut.n_removed", F.lit(0)).cast("long")).drop("_cut", "_cut_doc", "_runs"))

@@ -310,6 +310,61 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def _least_cost(sizes, lengths):
+    """The cheapest packing of a few pieces, by trying every grouping."""
+    if not sizes:
+        return 0.0
+    first, *rest = sizes
+    best = math.inf
+    for chosen in range(1 << len(rest)):
+        total = first + sum(s for i, s in enumerate(rest) if chosen >> i & 1)
+        if total <= lengths[-1]:
+            cost = packing.sequence_cost(min(n for n in lengths if n >= total))
+            best = min(best, cost + _least_cost([s for i, s in enumerate(rest) if not chosen >> i & 1], lengths))
+    return best
+
+
+def test_packing_costs_little_more_than_the_best():
+    def cost(sizes, lengths=packing.LENGTHS):
+        placed, capacity = packing.best_fit(np.array(sizes), lengths)
+        filled = np.bincount(placed, sizes, len(capacity))
+        assert (filled <= capacity).all()
+        return sum(map(packing.sequence_cost, capacity.tolist()))
+
+    assert cost([300, 300, 300]) == packing.sequence_cost(1024)
+    rng = random.Random(8)
+    ours = best = 0.0
+    for _ in range(60):
+        sizes = [rng.choice([rng.randint(1, 600), rng.randint(1, 4000)]) for _ in range(rng.randint(1, 7))]
+        least, single = _least_cost(sizes, packing.LENGTHS), sum(packing.sequence_cost(min(n for n in packing.LENGTHS if n >= s)) for s in sizes)
+        assert least <= cost(sizes) <= single
+        ours, best = ours + cost(sizes), best + least
+    assert ours < 1.06 * best
+
+
+def test_every_stage_keeps_rows_apart_whose_ids_repeat(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    unique = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    rows = [(1, f"{unique[0]} {passage}"), (2, passage + " x"), (2, unique[1]), (2, unique[2]), (None, unique[3]), (None, unique[4]), (None, unique[5]), (3, None)]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+
+    def texts(df):
+        return sorted((row["doc_id"] or 0, row["text"] or "") for row in df.collect())
+
+    whole = sorted((i or 0, t or "") for i, t in rows)
+    assert texts(corpus_pipeline.drop_shared_lines(spark, table, "")) == whole
+    assert texts(corpus_pipeline.drop_near_duplicates(spark, table, "")) == whole
+    assert texts(corpus_pipeline.drop_repeated_passages(spark, table, "")) == sorted([*(w for w in whole if w[1] != passage + " x"), (2, "x")])
+    assert texts(corpus_pipeline.pack_sequences(spark, table, "")) == whole
+
+
+def test_a_whole_text_of_the_greatest_length_is_not_rewritten(spark):
+    texts = ["a\n  b " * 4 + "c", "a\n  b " * 8]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = packing.with_texts(packing.pack_documents(table, lengths=(4, 10)), table, lengths=(4, 10)).collect()
+    assert sorted((row["doc_id"], row["first_word"], row["text"]) for row in found) == [(0, 0, texts[0]), (1, 0, "a b a b a b a b a"), (1, 9, "b a b a b a b")]
+
+
 def test_near_copies_go_by_row(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(5, one), (7, one), (7, two), (9, three), (9, three), (None, three), (3, ""), (3, None)]
