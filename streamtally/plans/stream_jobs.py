@@ -21,19 +21,26 @@ from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.udf import Combiner
 from streamtally.plans.request_jobs import COUNT_WORDS, word_requests
 from streamtally.plans.sentence_jobs import landed_lines
-from streamtally.plans.sql_fragments import TOPIC_TEXTS_CTE, utf8_text_sql
+from streamtally.plans.sql_fragments import TOPIC_TEXTS_CTE, split_sql, utf8_text_sql
 from streamtally.plans.topic_jobs import TEXT_TOPIC, TOPIC_WORD_COUNTS_SQL
 from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table, read_table_stream
 from streamtally.sources.topic import TOPIC_RECORD_SCHEMA
 from streamtally.streaming import topic_streams as ts
-from streamtally.streaming.publish import BatchFolderSink, committed_batches, write_batch
+from streamtally.streaming.archive import archive_manifest, archive_records, check_archive
+from streamtally.streaming.publish import (
+    BatchFolderSink,
+    committed_batches,
+    last_committed,
+    write_batch,
+)
 from streamtally.streaming.relay import RelayTables, relayed_records, run_relay
 from streamtally.streaming.replay import replay_stream, spool_by_file
 from streamtally.streaming.runner import run_until_caught_up
 from streamtally.streaming.running import (
     WORD_COUNT_SCHEMA,
     RunningTable,
+    checkpoint_state,
     published_state,
     run_running_aggregate,
     running_combiner,
@@ -148,6 +155,14 @@ def topic_rekey_by_text(spark: SparkSession, tables_dir: str, partitions: int =
         "source_partition", "source_offset", decode_utf8("key").alias("key"), "value", "partition", "offset")
 
 
+def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all topic records archived by topic, partition and day, checked against the archive."""
+    folder = new_run_dir(spark, "topic_archive")
+    archive_records(read_table(spark, tables_dir, "topic_records"), folder)
+    check_archive(spark, folder)
+    return archive_manifest(spark, folder)
+
+
 # ------------------------------------------------------------------- ticks
 
 def tick_stream(spark: SparkSession, tables_dir: str,
@@ -239,6 +254,48 @@ def sentence_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return word_count_state(spark, table)
 
 
+STATE_SIZE_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()),
+    *[T.StructField(name, T.LongType()) for name in ("words", "new_words", "single_words", "total")],
+])
+
+
+def run_daily_counts(lines: DataFrame, root: str) -> DataFrame:
+    """Count the words of ``lines`` in one batch per day, and report the state after each.
+
+    The sizes come from the state that the running count keeps in its
+    checkpoint; ``ValueError`` is raised when the published counts differ from it. A
+    run with the same ``root`` goes on after the last day reported there.
+    """
+    spark, table, report = lines.sparkSession, RunningTable(f"{root}/counts"), f"{root}/report"
+    reported = last_committed(spark, report)
+    date = F.to_date(F.date_trunc("day", F.col("landed_at")))
+    spool = new_run_dir(spark, "daily_counts")
+    (lines.select("sentence", F.unix_date(date).alias("day")).where(F.col("day") > (-1 if reported is None else reported))
+     .write.partitionBy("day").parquet(spool))
+    stored = spark.read.schema("sentence string, day int").parquet(spool)
+    known = 0 if reported is None else committed_batches(spark, report, STATE_SIZE_SCHEMA).agg(F.max("words")).first()[0]
+    for day in sorted(row["day"] for row in stored.select("day").distinct().collect()):
+        staged = last_committed(spark, f"{root}/inbox")
+        if staged is None or staged < day:
+            write_batch(stored.where(F.col("day") == day).select("sentence"), f"{root}/inbox", day)
+        inbox = spark.readStream.schema("sentence string").option("recursiveFileLookup", "true").parquet(f"{root}/inbox/batches")
+        running_word_count(inbox, "sentence", table)
+        state = checkpoint_state(spark, table)
+        sides = state.withColumn("_side", F.lit(1)).unionByName(word_count_state(spark, table).withColumn("_side", F.lit(-1)))
+        if sides.groupBy("word", "count").agg(F.sum("_side").alias("n")).where("n != 0").limit(1).count():
+            raise ValueError(f"published counts differ from the running state after day {day}")
+        size = state.agg(F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("single_words"), F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
+        write_batch(size.select(F.date_from_unix_date(F.lit(day)).alias("day"), "words", (F.col("words") - known).alias("new_words"), "single_words", "total"), report, day)
+        known = committed_batches(spark, report, STATE_SIZE_SCHEMA).agg(F.max("words")).first()[0]
+    return committed_batches(spark, report, STATE_SIZE_SCHEMA).drop("batch_id")
+
+
+def state_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how many words the running count of sentence lines holds after that day's batch."""
+    return run_daily_counts(read_table(spark, tables_dir, "sentence_lines"), new_run_dir(spark, "state_growth_report"))
+
+
 def run_sentence_landing(lines: DataFrame, root: str) -> None:
     """Land a stream of sentence files under ``root``, resuming from its checkpoint.
 
@@ -307,4 +364,24 @@ SELECT word, count(DISTINCT tick_id) AS ticks, min(emitted_at) AS first_at,
        max(emitted_at) AS last_at
 FROM word_ticks GROUP BY word"""
 
+TOPIC_ARCHIVE_SQL = """
+WITH records AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value, CAST(any_value("timestamp") AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM topic_records GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", day, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       sha256(unhex(coalesce(string_agg(hex(value), '' ORDER BY "offset"), ''))) AS checksum
+FROM records GROUP BY topic, "partition", day"""
+
+STATE_GROWTH_REPORT_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM sentence_lines),
+words AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, unnest({split_sql('sentence')}) AS word FROM sentence_lines),
+states AS (
+  SELECT d.day, w.word, count(*) AS count FROM days d JOIN words w ON w.day <= d.day GROUP BY ALL),
+sizes AS (
+  SELECT d.day, count(s.count) AS words, count(*) FILTER (s.count = 1) AS single_words, coalesce(sum(s.count), 0)::BIGINT AS total
+  FROM days d LEFT JOIN states s USING (day) GROUP BY d.day)
+SELECT day, words, words - coalesce(lag(words) OVER (ORDER BY day), 0) AS new_words, single_words, total FROM sizes"""
+
 PERSIST_BATCHES_SQL = "SELECT tick_id, word FROM word_ticks"

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from streamtally.operators.changelog import latest_per_key
 from streamtally.plans.changelog_jobs import upsert_attempts
+from streamtally.plans.stream_jobs import TOPIC_ARCHIVE_SQL, run_daily_counts
 from streamtally.sources.partition_sink import (
     ManifestFolder,
     read_manifest_folder,
     stream_partitions,
     write_partitions,
 )
+from streamtally.sources.tables import read_table
+from streamtally.streaming.archive import (
+    ARCHIVE_SCHEMA,
+    archive_manifest,
+    archive_records,
+    check_archive,
+)
 from streamtally.streaming.publish import committed_batches, last_committed
 from streamtally.streaming.running import (
     RunningTable,
@@ -22,6 +32,7 @@ from streamtally.streaming.running import (
     running_word_count,
     word_count_state,
 )
+from tests.compare import assert_same_rows, duckdb_views
 from tests.test_streaming import _withhold_commit
 
 
@@ -110,3 +121,28 @@ def test_a_replayed_batch_lets_lost_words_fall_back(spark, scratch):
     # A batch whose rows were written but not committed is not seen.
     spark.createDataFrame([("x", 1)], "word string, count long").write.parquet(f"{scratch}/batches/batch_id=9")
     assert committed_batches(spark, scratch).where("word = 'x'").count() == 0
+
+
+def test_archive_is_checked_against_its_manifest(spark, odd, scratch):
+    records = read_table(spark, odd, "topic_records")
+    con = duckdb_views(odd)
+    for _ in range(2):
+        archive_records(records, scratch)
+        check_archive(spark, scratch)
+        assert_same_rows(archive_manifest(spark, scratch), con, TOPIC_ARCHIVE_SQL)
+    archived = read_manifest_folder(spark, scratch, ARCHIVE_SCHEMA).drop("day")
+    assert archived.count() == records.select("topic", "partition", "offset").distinct().count()
+    assert archived.exceptAll(records.select(archived.columns)).count() == 0
+    # A record that the manifest does not know makes the check fail.
+    write_partitions(read_manifest_folder(spark, scratch, ARCHIVE_SCHEMA).limit(1), ManifestFolder(scratch), batch_id=7)
+    with pytest.raises(ValueError, match="differs from its manifest"):
+        check_archive(spark, scratch)
+
+
+def test_daily_counts_resume_after_the_last_day(spark, scratch):
+    lines = [("a b", 1), ("", 1), (None, 2), ("b c  d", 4)]
+    table = spark.createDataFrame([(t, dt.datetime(2026, 3, day, 23, 59)) for t, day in lines], "sentence string, landed_at timestamp")
+    want = [(1, 3, 3, 3, 3), (2, 3, 0, 3, 3), (4, 5, 2, 3, 7)]
+    for until in (2, 5, 5):
+        found = run_daily_counts(table.where(F.dayofmonth("landed_at") <= until), f"{scratch}/run").orderBy("day").collect()
+        assert [(row["day"].day, *row[1:]) for row in found] == [row for row in want if row[0] <= until]
