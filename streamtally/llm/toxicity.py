@@ -154,7 +154,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_per_class: int = 6_000, eviden
 
     At most ``max_per_class`` labels of either class (0 and 1) are used, those
     with the smallest hashed ids, so their list is small enough to broadcast
-    whatever the size of ``docs``. Null texts are left out. A term
+    whatever the size of ``docs``. Null texts are left out. The lexicon holds at
+most ``max_terms`` terms, those in most toxic texts of that sample. A term
     needs so many distinct contexts in toxic texts that finding them all there
     by chance has a log-probability below minus ``evidence``. Without usable
     documents of both classes the model scores every text near 0.

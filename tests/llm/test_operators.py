@@ -229,6 +229,23 @@ def test_toxicity_of_held_out_texts(spark, nothing):
     assert toxicity.learn(nothing, nothing.selectExpr("doc_id", "1 AS toxic")).terms == ()
 
 
+def test_a_quoted_insult_scores_lower_than_a_direct_one(spark):
+    rng = random.Random(12)
+    words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in "nrst"]
+
+    def text(*inside):
+        return " ".join([*rng.choices(words, k=20), *inside, *rng.choices(words, k=20)])
+
+    # An insult made up for the test: used in toxic texts, and now and then reported in clean ones.
+    rows = [(i, text("grumpwort"), 1) for i in range(400)] + [(i, text(), 0) for i in range(400, 800)]
+    rows += [(i, text("he", "said", '"grumpwort"'), 0) for i in range(800, 810)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table, table)
+    asked = spark.createDataFrame([(text("grumpwort"),), (text("she", "called", "him", '"grumpwort"'),), (text(),)], "text string")
+    direct, quoted, clean = (row[0] for row in asked.select(toxicity.toxicity_score(model, asked.text)).collect())
+    assert direct > 0.7 and direct - quoted > 0.1 and quoted > clean
+
+
 def test_lexicon_matches_terms_one_edit_away():
     lexicon = toxicity.Lexicon(["snotling", "oaf", "grump*"])
     assert [lexicon(w) for w in ("snotling", "snotlng", "snootling", "snotlinx", "snotl", "oaf", "oat", "grumpy!", "grampy", "grin")] == [2, 1, 1, 1, 0, 2, 0, 2, 1, 0]
