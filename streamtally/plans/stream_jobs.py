@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 from streamtally.functions.hashing import string_hash_key
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import requests as req
+from streamtally.operators.milestones import milestones
 from streamtally.operators.timeline import hourly_word_counts as hourly_counts
 from streamtally.operators.udf import Combiner
+from streamtally.operators.words import explode_words
 from streamtally.plans.request_jobs import COUNT_WORDS, word_requests
 from streamtally.plans.sentence_jobs import landed_lines
 from streamtally.plans.sql_fragments import TOPIC_TEXTS_CTE, split_sql, utf8_text_sql
@@ -111,6 +113,23 @@ def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_state(spark, table, ["window_start", "word"], ["count"])
 
 
+def word_count_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, milestone, reached_at): when each topic word had occurred 1, 10, 100 times and so on.
+
+    The stream writes how often each word occurred at each record time. The
+    totals are taken from all of that, so a late record counts at its own time.
+    """
+    root = new_run_dir(spark, "word_count_milestones")
+    texts = ts.decoded_stream(topic_stream(spark, tables_dir), TEXT_TOPIC)
+
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        return explode_words(batch, "str", keep=("timestamp",), pos_col=None).groupBy("word", "timestamp").agg(F.count(F.lit(1)).alias("count"))
+
+    run_until_caught_up(texts, f"{root}/checkpoint", BatchFolderSink(f"{root}/counts", transform=count), output_mode="append")
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("timestamp", T.TimestampType()), T.StructField("count", T.LongType())])
+    return milestones(committed_batches(spark, f"{root}/counts", schema), "word", "timestamp", "count")
+
+
 # ---------------------------------------------------------- topic landing
 
 def kafka_read_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +383,13 @@ SELECT word, count(DISTINCT tick_id) AS ticks, min(emitted_at) AS first_at,
        max(emitted_at) AS last_at
 FROM word_ticks GROUP BY word"""
 
+WORD_COUNT_MILESTONES_SQL = f"""
+WITH {TOPIC_TEXTS_CTE},
+words AS (SELECT unnest({split_sql('str')}) AS word, ts FROM texts),
+totals AS (SELECT word, ts, row_number() OVER (PARTITION BY word ORDER BY ts) AS total FROM words)
+SELECT word, total AS milestone, ts AS reached_at FROM totals
+WHERE total IN (SELECT (10 ** n)::BIGINT FROM range(19) powers(n))"""
+
 TOPIC_ARCHIVE_SQL = """
 WITH records AS (
   SELECT topic, "partition", "offset", any_value(value) AS value, CAST(any_value("timestamp") AT TIME ZONE 'UTC' AS DATE) AS day

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.forms import word_form
 from streamtally.operators import records as rec
 from streamtally.operators.sketches import approx_distinct_words as approx_distinct
 from streamtally.operators.sketches import heavy_hitters
@@ -96,6 +97,13 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct(words, "topic", "word")
 
 
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(form, spelling, spellings, count): topic words merged over case, outer punctuation and Unicode form."""
+    spelled = topic_word_counts(spark, tables_dir).select(word_form(F.col("word")).alias("form"), "word", "count")
+    commonest = F.min_by("word", F.struct(-F.col("count"), "word"))
+    return spelled.groupBy("form").agg(commonest.alias("spelling"), F.count(F.lit(1)).alias("spellings"), F.sum("count").alias("count"))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.
 
 TOPIC_WORD_COUNTS_SQL = f"""
