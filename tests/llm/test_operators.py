@@ -199,6 +199,46 @@ def test_language_model(docs, nothing):
     assert lm_scoring.score(docs, empty).where("score < 0").count() == docs.count()
 
 
+def _backoff_score(texts: list[str], order: int = 3):
+    """A plain backoff model over tuples of words, as a function from a text to its log10 probability."""
+    split = [[*_lower(t).encode().split(), None] for t in texts]
+    counts = [Counter(tuple(words[i:i + n]) for words in split for i in range(len(words) - n + 1)) for n in range(1, order + 1)]
+    total, once, twice = sum(counts[0].values()), *(sum(n == k for n in counts[0].values()) for k in (1, 2))
+    discount = max(once, 1) / (max(once, 1) + 2 * max(twice, 1))
+    share = {gram: (n - discount) / total for gram, n in counts[0].items()}
+    for longer, shorter in zip(counts[1:], counts):
+        share |= {gram: (n - lm_scoring.DISCOUNT) / shorter[gram[:-1]] for gram, n in longer.items() if n >= lm_scoring.LEAST}
+    used, lower = defaultdict(float), defaultdict(float)
+    for gram in share:
+        if len(gram) > 1:
+            used[gram[:-1]] += share[gram]
+            lower[gram[:-1]] += share[gram[1:]]
+    back = {context: max(1 - used[context], 1e-9) / max(1 - lower[context], 1e-9) for context in used}
+
+    def chance(context: tuple, word: bytes | None) -> float:
+        if (*context, word) in share:
+            return share[*context, word]
+        return back.get(context, 1.0) * chance(context[1:], word) if context else max(discount * len(counts[0]), 0.5) / total
+
+    def score(text: str) -> float:
+        words = [*_lower(text).encode().split(), None]
+        return sum(math.log10(chance(tuple(words[max(0, i - order + 1):i]), word)) for i, word in enumerate(words))
+
+    return score
+
+
+@pytest.mark.parametrize("min_share", [1e-6, 0.01])
+def test_scores_equal_a_plain_backoff_model(spark, min_share):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("a b c d e f g h".split(), weights=[9, 7, 5, 4, 3, 2, 1, 1], k=rng.randint(0, 25))) for _ in range(60)]
+    asked = texts[:10] + ["", "never seen", "a b never c a b", "A B a b A"]
+    schema = "doc_id long, text string"
+    model = lm_scoring.train(spark.createDataFrame(list(enumerate(texts)), schema).repartition(3), min_share=min_share)
+    plain = _backoff_score(texts)
+    found = lm_scoring.score(spark.createDataFrame(list(enumerate(asked)), schema), model).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain(text) for i, text in enumerate(asked)})
+
+
 def test_rare_ngrams_count_outside_the_automaton(docs):
     texts = docs.where("doc_id is not null")
     scores = []
