@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # Lookups of one key that are answered in one task; a key with more is split.
 LOOKUPS_PER_TASK = 200_000
@@ -59,18 +60,44 @@ def lookup_as_of(rows: DataFrame, changelog: DataFrame, key: str, time: str, val
     return rows.join(found, match, "left").select(*[rows[c] for c in rows.columns if c != value], F.col("_held.value").alias(value))
 
 
-def _still_held(asked: DataFrame, history: DataFrame, lookups_per_task: int) -> DataFrame:
-    """The largest batch written up to each lookup, among rows that were never replaced."""
+def next_change(rows: DataFrame, changelog: DataFrame, key: str, time: str, found: str,
+                time_col: str = "committed_at", lookups_per_task: int = LOOKUPS_PER_TASK) -> DataFrame:
+    """Append ``found``: the first time after ``time`` at which a change of the row's ``key`` was written, or null."""
+    asked = (rows.select(F.col(key).alias("_key"), F.unix_micros(time).alias("_at"))
+             .where("_key is not null and _at is not null").distinct())
+    changes = (changelog.select(F.col(key).alias("_key"), F.unix_micros(time_col).alias("_at")).distinct()
+               .join(asked.select("_key").distinct(), "_key", "left_semi").withColumn("_change", F.col("_at")))
+    later = _parts("_at").rangeBetween(1, Window.unboundedFollowing)
+    times = (_dealt(asked, changes, lookups_per_task).withColumn("_next", F.min("_change").over(later))
+             .where("_asks and _next is not null").select("_key", "_at", "_next"))
+    match = (rows[key] == times["_key"]) & (F.unix_micros(rows[time]) == times["_at"])
+    return rows.join(times, match, "left").select(*[rows[c] for c in rows.columns if c != found], F.timestamp_micros("_next").alias(found))
+
+
+def _parts(order: str) -> WindowSpec:
+    return Window.partitionBy("_key", "_part").orderBy(order)
+
+
+def _dealt(asked: DataFrame, changes: DataFrame, lookups_per_task: int) -> DataFrame:
+    """Lookups (``_asks``) and changes of the same keys in one table, to be met in time order.
+
+    The lookups of a key with very many are dealt to several parts, and each part gets the key's changes.
+    """
     # A key is listed here once for every ``lookups_per_task`` lookups or less, so the list is short.
     split = (asked.groupBy("_key").agg(F.ceil(F.count("*") / lookups_per_task).cast("int").alias("_parts"))
              .where("_parts > 1"))
     parts = F.coalesce("_parts", F.lit(1))
-    asked = (asked.join(F.broadcast(split), "_key", "left")
-             .select("_key", "_at", F.pmod(F.xxhash64("_at"), parts).cast("int").alias("_part"), F.lit(True).alias("_asks")))
-    copies = (history.join(F.broadcast(split), "_key", "left")
-              .select("_key", F.col("_from").alias("_at"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"), "_held"))
-    so_far = Window.partitionBy("_key", "_part").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (asked.unionByName(copies, allowMissingColumns=True)
+    lookups = (asked.join(F.broadcast(split), "_key", "left")
+               .select("_key", "_at", F.pmod(F.xxhash64("_at"), parts).cast("int").alias("_part"), F.lit(True).alias("_asks")))
+    copies = (changes.join(F.broadcast(split), "_key", "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+    return lookups.unionByName(copies, allowMissingColumns=True)
+
+
+def _still_held(asked: DataFrame, history: DataFrame, lookups_per_task: int) -> DataFrame:
+    """The largest batch written up to each lookup, among rows that were never replaced."""
+    so_far = _parts("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_dealt(asked, history.withColumnRenamed("_from", "_at"), lookups_per_task)
             .withColumn("_held", F.max("_held").over(so_far))
             .where("_asks and _held is not null").select("_key", "_at", "_held"))
 

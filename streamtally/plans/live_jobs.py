@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from streamtally.functions.text import split_words
 from streamtally.operators.requests import requests_for
-from streamtally.operators.temporal import lookup_as_of, validity
+from streamtally.operators.temporal import lookup_as_of, next_change, validity
 from streamtally.operators.words import explode_words
 from streamtally.plans.request_jobs import COUNT_WORDS
 from streamtally.plans.sql_fragments import split_sql
@@ -26,7 +26,12 @@ from streamtally.streaming.occurrences import (
     numbered_occurrences,
     run_occurrences,
 )
-from streamtally.streaming.publish import BatchFolderSink, committed_batches
+from streamtally.streaming.publish import (
+    BatchFolderSink,
+    committed_batches,
+    last_committed,
+    write_batch,
+)
 from streamtally.streaming.runner import run_until_caught_up
 
 # Request files per micro-batch: bounds each batch's input.
@@ -75,6 +80,56 @@ def live_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_answers(spark, root)
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("client", T.StringType()),
+    T.StructField("found_at", T.TimestampType()),
+    T.StructField("count", T.LongType()),
+])
+
+
+def run_missed_lookup_alerts(requests: DataFrame, changes: DataFrame, root: str) -> None:
+    """Write an alert for each missed word of ``requests`` that ``changes`` give a count later.
+
+    Both are streams. Changes are taken first, so that requests meet all that was
+    committed before them. Words missed so far stay in a table under ``root``, and
+    every run looks for those that have no alert yet. An alert is never taken
+    back, also when a later attempt of its batch drops the word.
+    """
+    spark = requests.sparkSession
+    # The table names its own micro-batches batch_id, so the changelog's column gets another name.
+    changes = changes.withColumnRenamed("batch_id", "counted_in")
+    run_until_caught_up(changes, f"{root}/changes-checkpoint", BatchFolderSink(f"{root}/changes"), output_mode="append")
+    changelog = validity(committed_batches(spark, f"{root}/changes", changes.schema), batch_col="counted_in")
+
+    def missed(batch: DataFrame, batch_id: int) -> DataFrame:
+        words = batch.select("request_id", "client", "requested_at", F.explode(F.array_distinct(split_words("args"))).alias("word"))
+        # Every change has a count, so null means that the state lacked the word.
+        return lookup_as_of(words, changelog, "word", "requested_at", batch_col="counted_in").where("count is null").drop("count")
+
+    run_until_caught_up(requests, f"{root}/requests-checkpoint", BatchFolderSink(f"{root}/missed", transform=missed), output_mode="append")
+    schema = T.StructType([*[requests.schema[c] for c in ("request_id", "client", "requested_at")], T.StructField("word", T.StringType())])
+    alerts = lookup_alerts(spark, root).select("request_id", "word")
+    waiting = committed_batches(spark, f"{root}/missed", schema).drop("batch_id").join(alerts, ["request_id", "word"], "left_anti")
+    found = next_change(waiting, changelog, "word", "requested_at", "found_at").where("found_at is not null")
+    last = last_committed(spark, f"{root}/alerts")
+    write_batch(lookup_as_of(found, changelog, "word", "found_at", batch_col="counted_in").select(*ALERT_SCHEMA.names), f"{root}/alerts", 0 if last is None else last + 1)
+
+
+def lookup_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """(request_id, word, client, found_at, count): all alerts written under ``root``."""
+    return committed_batches(spark, f"{root}/alerts", ALERT_SCHEMA).drop("batch_id")
+
+
+def missed_lookup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a request missed and that got a count later, with that time and count."""
+    root = new_run_dir(spark, "missed_lookup_alerts")
+    changes = read_table_stream(spark, tables_dir, "count_updates", max_files_per_trigger=REQUEST_FILES_PER_BATCH)
+    run_missed_lookup_alerts(request_stream(spark, tables_dir), changes, root)
+    return lookup_alerts(spark, root)
+
+
 def run_client_lookups(requests: DataFrame, root: str) -> OccurrenceTables:
     """Keep how often and when each client asked for each word, from a stream of requests."""
     asked = requests.select("request_id", "client", "requested_at", F.explode(F.array_distinct(split_words("args"))).alias("word"))
@@ -109,6 +164,24 @@ found AS (
   GROUP BY ALL)
 SELECT a.request_id, a.pos, a.word, f.count FROM asked a LEFT JOIN found f USING (request_id, pos)"""
 
+MISSED_LOOKUP_ALERTS_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT request_id, client, requested_at, unnest({split_sql('args')}) AS word
+  FROM word_requests WHERE function = 'count-words'),
+attempts AS (SELECT batch_id, attempt, min(committed_at) AS written FROM count_updates GROUP BY ALL),
+held AS (
+  SELECT DISTINCT u.word, u.count, u.batch_id, u.committed_at,
+         (SELECT min(written) FROM attempts a WHERE a.batch_id = u.batch_id AND a.attempt > u.attempt) AS replaced_at
+  FROM count_updates u),
+missed AS (
+  SELECT * FROM asked a WHERE NOT EXISTS (
+    SELECT 1 FROM held h WHERE h.word = a.word AND h.committed_at <= a.requested_at
+    AND (h.replaced_at IS NULL OR h.replaced_at > a.requested_at)))
+SELECT m.request_id, m.word, m.client, min(h.committed_at) AS found_at,
+       arg_min(h.count, (h.committed_at, -h.batch_id)) AS count
+FROM missed m JOIN held h ON h.word = m.word AND h.committed_at > m.requested_at
+GROUP BY m.request_id, m.word, m.client"""
+
 REPEATED_WORD_LOOKUPS_SQL = f"""
 WITH asked AS (
   SELECT DISTINCT request_id, client, requested_at, unnest({split_sql('args')}) AS word

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.operators.temporal import lookup_as_of, validity
+from streamtally.operators.temporal import lookup_as_of, next_change, validity
 from streamtally.operators.udf import flat_map_fields
 from streamtally.plans import live_jobs, stream_jobs
 from streamtally.plans.sentence_jobs import WORD_POSITION_FIELDS, word_positions
@@ -109,6 +109,34 @@ def test_answers_survive_replay_and_later_commits(spark, odd, scratch):
     assert run(changelog.unionByName(later)) == want
 
 
+def test_alerts_are_written_once_as_changes_arrive(spark, odd, scratch):
+    requests = pq.read_table(os.path.join(odd, "word_requests.parquet"))
+    changes = pq.read_table(os.path.join(odd, "count_updates.parquet")).sort_by("committed_at")
+    _stage(requests, f"{scratch}/requests", chunks=2)
+    want = normalized(duckdb_views(odd).sql(live_jobs.MISSED_LOOKUP_ALERTS_SQL).fetchall())
+    assert want
+
+    def run():
+        schema = read_table(spark, odd, "count_updates").schema
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/changes")
+        live_jobs.run_missed_lookup_alerts(_request_stream(spark, f"{scratch}/requests", odd), stream, f"{scratch}/run")
+        return normalized([tuple(row) for row in live_jobs.lookup_alerts(spark, f"{scratch}/run").collect()])
+
+    _stage(changes, f"{scratch}/changes", chunks=2)
+    assert run() == want
+    _withhold_commit(f"{scratch}/run/requests-checkpoint")
+    assert run() == want
+
+
+def test_next_change_is_the_first_one_after(spark):
+    changes = spark.createDataFrame([(w, _at(m)) for w, m in [("a", 5), ("a", 9), ("a", 9), ("b", 1), (None, 2)]], "word string, committed_at timestamp")
+    asked = [("a", 0, 5), ("a", 5, 9), ("a", 8, 9), ("a", 9, None), ("b", 0, 1), ("c", 0, None), (None, 0, None)]
+    table = spark.createDataFrame([(i, w, _at(m)) for i, (w, m, _) in enumerate(asked)], "id int, word string, at timestamp")
+    for lookups_per_task in (1, 100):
+        found = next_change(table, changes, "word", "at", "next", lookups_per_task=lookups_per_task).collect()
+        assert {row["id"]: row["next"] for row in found} == {i: None if m is None else _at(m) for i, (_, _, m) in enumerate(asked)}
+
+
 def test_lookup_history_counts_late_requests_in_their_place(spark, odd, scratch):
     inbox = os.path.join(scratch, "inbox")
     _request_files(odd, inbox)
