@@ -115,17 +115,14 @@ def replayed_batches(changelog: DataFrame, key: str = "word", value: str = "coun
                  F.max(F.col("_in_first") != F.col("_in_last")).alias("changed")))
 
 
-def merge_counts(state: DataFrame, new_counts: DataFrame, key: str = "word",
+def merge_counts(state: DataFrame, new_counts: DataFrame, key: str | Sequence[str] = "word",
                  count_col: str = "count") -> DataFrame:
     """Add new counts to a keyed count state: one row per key of either side.
 
-    Absent sides count as 0. A null key of the state is kept with its count
-    and joins a null key of the new counts (keys are compared null-safely).
+    A key is one column or several; nulls in it compare equal. Where a side
+    lacks a key it counts as 0.
     """
-    s = state.select(F.col(key).alias("_k"), F.col(count_col).alias("_old"))
-    n = new_counts.select(F.col(key).alias("_kn"), F.col(count_col).alias("_new"))
-    merged = s.join(n, s["_k"].eqNullSafe(n["_kn"]), "full_outer")
-    return merged.select(
-        F.coalesce(F.col("_k"), F.col("_kn")).alias(key),
-        (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-        .cast("bigint").alias(count_col))
+    keys = [key] if isinstance(key, str) else list(key)
+    both = state.select(*keys, count_col).unionByName(new_counts.select(*keys, count_col))
+    total = F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint")
+    return both.groupBy(*keys).agg(total.alias(count_col))

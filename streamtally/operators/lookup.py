@@ -9,28 +9,36 @@ against the distinct row keys), so only matching state rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def state_lookup(rows: DataFrame, state: DataFrame, key: str, value: str,
-                 state_key: str | None = None, null_keys_match: bool = True,
+def state_lookup(rows: DataFrame, state: DataFrame, key: str | Sequence[str], value: str,
+                 state_key: str | Sequence[str] | None = None, null_keys_match: bool = True,
                  prune_state: bool = False) -> DataFrame:
     """Append ``value`` of the state row whose key equals ``rows[key]``.
 
-    ``null_keys_match`` makes a null row key find a null state key (keys are
-    compared null-safely); otherwise a null key is always a miss.
-    ``prune_state`` semi-joins the state with the distinct row keys first.
-    The state must hold one row per key.
+    A key is one column or several. ``null_keys_match`` makes a null in a row's
+    key find a null in the state's (keys are compared null-safely); otherwise
+    a key with a null is always a miss. ``prune_state`` semi-joins the state
+    with the distinct row keys first. The state must hold one row per key.
     """
-    state_key = state_key or key
-    s = state.select(F.col(state_key).alias("_skey"), F.col(value).alias("_sval"))
+    keys = [key] if isinstance(key, str) else list(key)
+    state_keys = keys if state_key is None else [state_key] if isinstance(state_key, str) else list(state_key)
+    names = [f"_skey{i}" for i in range(len(keys))]
+    s = state.select(*[F.col(k).alias(n) for k, n in zip(state_keys, names)], F.col(value).alias("_sval"))
+
+    def same(left: DataFrame, left_keys: list[str], right: DataFrame) -> Column:
+        pairs = [(left[k], right[n]) for k, n in zip(left_keys, names)]
+        return reduce(and_, [a.eqNullSafe(b) if null_keys_match else a == b for a, b in pairs])
+
     if prune_state:
-        wanted = rows.select(F.col(key).alias("_skey")).distinct()
-        cond = s["_skey"].eqNullSafe(wanted["_skey"]) if null_keys_match \
-            else s["_skey"] == wanted["_skey"]
-        s = s.join(wanted, cond, "left_semi")
-    cond = rows[key].eqNullSafe(s["_skey"]) if null_keys_match else rows[key] == s["_skey"]
-    return (rows.join(s, cond, "left")
-            .drop("_skey")
+        wanted = rows.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).distinct()
+        s = s.join(wanted, same(s, names, wanted), "left_semi")
+    return (rows.join(s, same(rows, keys, s), "left")
+            .drop(*names)
             .withColumnRenamed("_sval", value))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from streamtally.operators.changelog import compacted, snapshot
+from streamtally.operators.changelog import compacted, merge_counts, snapshot
+from streamtally.operators.lookup import state_lookup
 from streamtally.sources.topic import read_topic_folder
 from streamtally.operators import records as rec
 from streamtally.operators.words import count_words
@@ -100,3 +101,16 @@ def test_snapshot_of_a_composite_key_with_null_parts(spark):
     changelog = spark.createDataFrame(rows, "batch_id long, attempt int, word string, lang string, count long")
     got = {(r.word, r.lang): r["count"] for r in snapshot(changelog, key=["word", "lang"]).collect()}
     assert got == {("a", None): 2, ("a", "x"): 5, (None, "x"): 7}
+
+
+def test_lookups_and_merges_take_composite_keys(spark):
+    state = spark.createDataFrame([("x", "a", 1), ("x", None, 2), (None, "a", 3), ("y", "a", 4)], "client string, word string, count long")
+    rows = spark.createDataFrame([(1, "x", "a"), (2, "x", None), (3, None, "a"), (4, "y", "b"), (5, "x", "a")], "id int, client string, word string")
+    for prune in (False, True):
+        found = state_lookup(rows, state, ["client", "word"], "count", prune_state=prune)
+        assert {row["id"]: row["count"] for row in found.collect()} == {1: 1, 2: 2, 3: 3, 4: None, 5: 1}
+    strict = state_lookup(rows, state, ["client", "word"], "count", null_keys_match=False, prune_state=True)
+    assert {row["id"]: row["count"] for row in strict.collect()} == {1: 1, 2: None, 3: None, 4: None, 5: 1}
+    merged = merge_counts(state, state.where("client is null").unionByName(spark.createDataFrame([("z", "a", 9)], state.schema)), ["client", "word"])
+    assert {(row["client"], row["word"]): row["count"] for row in merged.collect()} == {
+        ("x", "a"): 1, ("x", None): 2, (None, "a"): 6, ("y", "a"): 4, ("z", "a"): 9}
