@@ -438,3 +438,13 @@ def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     classes = ngram_join.near_duplicate_classes(docs).where("n_shingles > 0")
     assert kept and kept <= {i for i, _ in _with_ids()}
     assert classes.select("component_id").distinct().count() <= len(kept) + 10
+
+
+def test_copies_do_not_lengthen_shingle_lists(spark):
+    # Many copies of one text, read in different tasks, and a text that shares one shingle with it.
+    rows = [(i, 30, b"a", b"a", [1, 2, 3]) for i in range(20)] + [(20, 30, b"b", b"b", [1, 8, 9])]
+    filled = spark.createDataFrame(rows, "doc long, n_shingles long, digest binary, prefix_group binary, prefix array<long>")
+    assert ngram_join._families(filled, 80).count() == 0
+    alike = spark.createDataFrame([(21, 30, b"c", b"a", []), (22, 30, b"d", b"d", [1, 2, 3, 4])], filled.schema)
+    found = {r.doc for r in ngram_join._families(filled.unionByName(alike), 80).collect()}
+    assert found == {0, 21}
