@@ -19,7 +19,7 @@ from streamtally.plans.sentence_jobs import landed_lines
 from streamtally.sources.topic import read_topic_folder, read_topic_folder_stream
 from streamtally.streaming import topic_streams as ts
 from streamtally.streaming.publish import BatchFolderSink, committed_batches
-from streamtally.streaming.replay import replay_stream, spool_by_file
+from streamtally.streaming.replay import replay_stream, spool_by_file, with_replay_batch
 from streamtally.streaming.runner import run_until_caught_up
 from streamtally.streaming.running import RunningTable, word_count_state
 
@@ -161,6 +161,21 @@ def test_replay_table_batches_whole_files(spark, scratch):
         assert ids == list(range(len(ids)))
 
 
+def test_many_small_landing_files_share_spool_files_and_batches(spark, scratch):
+    lines = spark.range(600).select(F.col("id").alias("line_id"), F.concat(F.lit("inbox/f"), F.col("id") % 150).alias("source_file"))
+    dealt = with_replay_batch(lines, "source_file", 4, "batch")
+    spool, out = os.path.join(scratch, "spool"), os.path.join(scratch, "out")
+    spool_by_file(dealt, "source_file", spool, rows_per_file=200)
+    assert len([name for name in os.listdir(spool) if name.endswith(".parquet")]) <= 3
+    run_until_caught_up(replay_stream(spark, spool, dealt.schema, 2), os.path.join(scratch, "ck"), BatchFolderSink(out), output_mode="append")
+    got = committed_batches(spark, out)
+    assert sorted(r.line_id for r in got.collect()) == list(range(600))
+    assert got.select("batch_id").distinct().count() <= 2
+    assert got.groupBy("source_file").agg(F.countDistinct("batch_id", "batch").alias("n")).where("n > 1").count() == 0
+    files = {r.batch: r.n for r in got.groupBy("batch").agg(F.countDistinct("source_file").alias("n")).collect()}
+    assert sorted(files) == list(range(38)) and max(files.values()) == 4
+
+
 def test_sentence_landing_keeps_first_arrival(spark, scratch):
     # File f1 arrived twice; the second copy has new line ids and later times.
     rows = [(1, "a b", "inbox/1/f1", 1, "2026-03-02 01:00:00"),
