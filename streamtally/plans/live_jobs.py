@@ -101,7 +101,8 @@ def run_missed_lookup_alerts(requests: DataFrame, changes: DataFrame, root: str)
     # The table names its own micro-batches batch_id, so the changelog's column gets another name.
     changes = changes.withColumnRenamed("batch_id", "counted_in")
     run_until_caught_up(changes, f"{root}/changes-checkpoint", BatchFolderSink(f"{root}/changes"), output_mode="append")
-    changelog = validity(committed_batches(spark, f"{root}/changes", changes.schema), batch_col="counted_in")
+    # What is read several times is written once, instead of being worked out at every read.
+    changelog = _stored(validity(committed_batches(spark, f"{root}/changes", changes.schema), batch_col="counted_in"))
 
     def missed(batch: DataFrame, batch_id: int) -> DataFrame:
         words = batch.select("request_id", "client", "requested_at", F.explode(F.array_distinct(split_words("args"))).alias("word"))
@@ -112,11 +113,18 @@ def run_missed_lookup_alerts(requests: DataFrame, changes: DataFrame, root: str)
     schema = T.StructType([*[requests.schema[c] for c in ("request_id", "client", "requested_at")], T.StructField("word", T.StringType())])
     alerts = lookup_alerts(spark, root).select("request_id", "word")
     waiting = committed_batches(spark, f"{root}/missed", schema).drop("batch_id").join(alerts, ["request_id", "word"], "left_anti")
-    found = next_change(waiting, changelog, "word", "requested_at", "found_at").where("found_at is not null")
+    found = _stored(next_change(_stored(waiting), changelog, "word", "requested_at", "found_at").where("found_at is not null"))
     last = last_committed(spark, f"{root}/alerts")
     write_batch(lookup_as_of(found, changelog, "word", "found_at", batch_col="counted_in").select(*ALERT_SCHEMA.names), f"{root}/alerts", 0 if last is None else last + 1)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a folder of its own and read back."""
+    folder = new_run_dir(df.sparkSession, "missed_lookups")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def lookup_alerts(spark: SparkSession, root: str) -> DataFrame:
     """(request_id, word, client, found_at, count): all alerts written under ``root``."""
     return committed_batches(spark, f"{root}/alerts", ALERT_SCHEMA).drop("batch_id")
