@@ -448,3 +448,36 @@ def test_copies_do_not_lengthen_shingle_lists(spark):
     alike = spark.createDataFrame([(21, 30, b"c", b"a", []), (22, 30, b"d", b"d", [1, 2, 3, 4])], filled.schema)
     found = {r.doc for r in ngram_join._families(filled.unionByName(alike), 80).collect()}
     assert found == {0, 21}
+
+
+def test_long_texts_that_share_phrases_are_not_compared(spark):
+    # Made-up texts; each holds three phrases of rare words that many others hold too.
+    rng = random.Random(4)
+    phrases = [" ".join(f"rare{k}x{i}" for i in range(8)) for k in range(6)]
+    texts = []
+    for i in range(40):
+        parts = rng.choices([f"w{i}" for i in range(400)], k=1500)
+        for phrase in rng.sample(phrases, 3):
+            parts.insert(rng.randrange(len(parts)), phrase)
+        texts.append((i, " ".join(parts)))
+    found = ngram_join._prefixes(spark.createDataFrame(texts, "doc long, text string"), 5, 80)
+    assert ngram_join._families(found, 80).count() == 0
+
+
+@pytest.mark.parametrize("percent", [75, 80, 90])
+def test_long_near_copies_are_compared(spark, percent):
+    rng = np.random.default_rng(percent)
+    rows = []
+    for size in (780, 900, 1000, 1023, 1024, 1300, 2047, 2048, 2500, 5000):
+        least = -(-percent * size // 100)
+        middle = (size - least) // 2
+        # As far apart as the threshold allows: a part of the whole, and two parts that differ both ways.
+        for one, other in ((slice(None), slice(least)), (slice(middle, None), slice(least + middle))):
+            whole = rng.integers(0, 1 << 63, size, np.uint64)
+            for items in (np.unique(whole[one]), np.unique(whole[other])):
+                prefix = ngram_join._prefix(items, items % np.uint64(1000), percent)
+                name = str(len(rows)).encode()
+                rows.append((len(rows), len(items), name, name, prefix.view(np.int64).tolist()))
+    filled = spark.createDataFrame(rows, "doc long, n_shingles long, digest binary, prefix_group binary, prefix array<long>")
+    family = {r.doc: r.family for r in ngram_join._families(filled, percent).collect()}
+    assert all(family[i] == family[i + 1] for i in range(0, len(rows), 2))
