@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.session import new_run_dir
 
@@ -22,6 +22,40 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Saved tables of one run that are removed when their last reader is done, and the shuffle files of each write with it."""
+
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[tuple[DataFrame, str]] = []
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """As :func:`saved`."""
+        path = new_run_dir(self._spark, name)
+        before = self._spark.conf.get(self._CLEANUP, None)
+        self._spark.conf.set(self._CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self._spark.conf.unset(self._CLEANUP)
+            else:
+                self._spark.conf.set(self._CLEANUP, before)
+        table = self._spark.read.schema(df.schema).parquet(path)
+        self._folders.append((table, path))
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Remove the folders of ``tables``, which this object saved."""
+        for table, path in self._folders:
+            if any(table is gone for gone in tables):
+                folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folders = [(table, path) for table, path in self._folders if not any(table is gone for gone in tables)]
+
+
 _SLICES = 16
 
 

@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from streamtally.llm import (
     toxicity,
 )
 from streamtally.llm.components import connected_components
+from streamtally.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -249,6 +251,14 @@ def test_rare_ngrams_count_outside_the_automaton(docs):
     assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
 
 
+def test_training_leaves_only_the_weights_on_disk(spark, docs):
+    root = Path(checkpoint_root(spark).removeprefix("file:"), "streamtally")
+    before = set(root.glob("*/*"))
+    model = lm_scoring.train(docs.where("doc_id is not null"))
+    assert {path.parent.name for path in set(root.glob("*/*")) - before} == {"gram-weights"}
+    assert model.weights.where("size = 3").count() > 0
+
+
 def test_toxicity_of_held_out_texts(spark, nothing):
     rng = random.Random(5)
     words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in "nrst"]
